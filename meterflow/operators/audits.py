@@ -159,3 +159,28 @@ def unmatched_zone_trips(raw: DataFrame, zones: DataFrame) -> DataFrame:
         F.col("location_id").isNotNull()
     ).distinct()
     return counts.join(known, "location_id", "left_anti")
+
+
+def reupload_conflicts(raw: DataFrame, landing_rows: DataFrame) -> DataFrame:
+    """Files loaded under a name whose landing copy holds different rows.
+
+    ``landing_rows`` are landing rows conformed to the raw columns. Only
+    names present on both sides are compared. Each row of a side adds +1
+    (raw) or -1 (landing) to its whole-row group; the two sides hold equal
+    bags exactly when every group of the file sums to zero. One shuffle by
+    the whole row, then a small per-file aggregation.
+    """
+    names = raw.select("source_file").where(F.col("source_file").isNotNull()).distinct().join(
+        landing_rows.select("source_file").distinct(), "source_file", "inner"
+    )
+    left = raw.join(names, "source_file", "left_semi").select(*RAW_NAMES, F.lit(1).alias("__side"))
+    right = landing_rows.join(names, "source_file", "left_semi").select(*RAW_NAMES, F.lit(-1).alias("__side"))
+    per_row = left.unionByName(right).groupBy(*RAW_NAMES).agg(
+        F.sum(F.when(F.col("__side") > 0, 1).otherwise(0)).alias("__raw"),
+        F.sum(F.when(F.col("__side") < 0, 1).otherwise(0)).alias("__landing"),
+    )
+    return per_row.groupBy("source_file").agg(
+        F.sum("__raw").cast("long").alias("loaded_rows"),
+        F.sum("__landing").cast("long").alias("landing_rows"),
+        F.bool_and(F.col("__raw") == F.col("__landing")).alias("same_content"),
+    )
