@@ -54,21 +54,20 @@ def pct_half_even_expr(num: str, den: str) -> Column:
 
     ``num`` and ``den`` are non-negative row counts.
     """
-    q = f"((`{num}` * 10000) div `{den}`)"
-    r = f"(`{num}` * 10000 - {q} * `{den}`)"
-    up = f"CASE WHEN 2 * {r} > `{den}` OR (2 * {r} = `{den}` AND {q} % 2 = 1) THEN 1 ELSE 0 END"
+    n, d = f"CAST(`{num}` AS BIGINT)", f"CAST(`{den}` AS BIGINT)"
+    q = f"(({n} * 10000) div {d})"
+    r = f"({n} * 10000 - {q} * {d})"
+    up = f"CASE WHEN 2 * {r} > {d} OR (2 * {r} = {d} AND {q} % 2 = 1) THEN 1 ELSE 0 END"
     return F.expr(
-        f"CASE WHEN `{den}` = 0 OR `{den}` IS NULL THEN 0.0D "
+        f"CASE WHEN {d} = 0 OR {d} IS NULL THEN 0.0D "
         f"ELSE CAST({q} + {up} AS DOUBLE) / 100 END"
     )
 
 
 def pct_half_away_expr(num: str, den: str) -> Column:
     """``num * 100 / den`` rounded half away from zero to 2 places (non-negative counts)."""
-    return F.expr(
-        f"CASE WHEN `{den}` > 0 THEN "
-        f"CAST((`{num}` * 20000 + `{den}`) div (2 * `{den}`) AS DOUBLE) / 100 END"
-    )
+    n, d = f"CAST(`{num}` AS BIGINT)", f"CAST(`{den}` AS BIGINT)"
+    return F.expr(f"CASE WHEN {d} > 0 THEN CAST(({n} * 20000 + {d}) div (2 * {d}) AS DOUBLE) / 100 END")
 
 
 @dataclass(frozen=True)
