@@ -43,11 +43,16 @@ def rule_passes(rule: Column) -> Column:
 
 
 def passes_cleaning() -> Column:
-    """All four cleaning rules hold (NULL or NaN in any of them fails)."""
+    """All four cleaning rules hold (NULL or NaN in any of them fails).
+
+    Meant for ``where`` and ``count_if``, which treat NULL as false; kept
+    as a plain conjunction of comparisons so the comparisons reach the
+    Parquet scan as pushed filters. Negate ``rule_passes`` of it instead.
+    """
     cond = None
     for _, rule in clean_rules():
         cond = rule if cond is None else (cond & rule)
-    return rule_passes(cond)
+    return cond
 
 
 ML_SINCE = "2024-11-01 00:00:00"
