@@ -41,7 +41,7 @@ SPLIT_SEED = 20240601
 class GbtSettings:
     """Untuned starting settings of the boosted trees."""
 
-    max_iter: int = 30
+    max_iter: int = 20
     max_depth: int = 6
     step_size: float = 0.3
     max_bins: int = 128

@@ -2,10 +2,12 @@
 
 The mart is kept with a companion state table holding, per mart group, the
 exact decimal sums and counts behind its rounded measures. Both tables are
-partitioned by (year, month). An incremental refresh aggregates only the
-newly loaded rows, adds their states to the stored states of the groups
-they touch, and rewrites only the (year, month) partitions those groups
-live in; every other partition is left as it was. Because the states are
+partitioned by pickup year: a year of mart groups is a few million rows
+even for the full trip history, so rewriting one is cheap next to scanning
+trips. An incremental refresh aggregates only the newly loaded rows, adds
+their states to the stored states of the groups they touch, and rewrites
+only the year partitions those groups live in; every other partition is
+left as it was. Because the states are
 exact, an updated group equals a recomputation from all its rows.
 """
 
@@ -35,7 +37,7 @@ from meterflow.sources.tables import (
     table_exists,
 )
 
-MART_PARTITIONS = ["year", "month"]
+MART_PARTITIONS = ["year"]
 
 
 @dataclass(frozen=True)
@@ -67,7 +69,9 @@ def rebuild_cleaned(spark: SparkSession, raw_table: str, cleaned_table: str) ->
     Returns the cleaning audit (raw, kept and removed counts and share).
     """
     raw = spark.table(raw_table)
-    replace_table(clean_trips(raw), cleaned_table, partition_by=["source_file"])
+    # The raw table is partitioned by source_file, so its scan is already
+    # grouped by file and needs no shuffle before the partitioned write.
+    replace_table(clean_trips(raw), cleaned_table, partition_by=["source_file"], rebalance=False)
     return clean_audit(raw)
 
 
@@ -120,7 +124,7 @@ def upsert_mart(spark: SparkSession, new_stg: DataFrame, zones: DataFrame, mart_
 
     Only the new rows are aggregated. Their states are merged with the
     stored states of the same groups (NULL keys match NULL keys), and the
-    (year, month) partitions holding touched groups are rewritten with the
+    year partitions holding touched groups are rewritten with the
     merged groups plus their untouched neighbours.
     """
     checkpoint_root(spark)
@@ -137,10 +141,10 @@ def upsert_mart(spark: SparkSession, new_stg: DataFrame, zones: DataFrame, mart_
 
 
 def _old_in_parts(spark: SparkSession, state_table: str, parts: DataFrame) -> DataFrame:
-    """Stored states in the (year, month) partitions listed in ``parts``.
+    """Stored states in the year partitions listed in ``parts``.
 
-    ``parts`` has at most one row per calendar month a timestamp can hold,
-    so broadcasting it is bounded; the semi-join lets Spark prune the state
+    ``parts`` has at most one row per year a timestamp can hold, so
+    broadcasting it is bounded; the semi-join lets Spark prune the state
     table to those partitions at run time.
     """
     old = spark.table(state_table).alias("o")

@@ -88,16 +88,34 @@ def spark_table_columns(spark: SparkSession, table: str) -> list[str]:
     return spark.table(table).columns
 
 
-def append_raw(df: DataFrame, table: str) -> None:
-    """Append conformed trip rows to the raw table; never overwrites."""
-    df.select(*RAW_NAMES).write.insertInto(table)
+def append_raw(df: DataFrame, table: str, rebalance: bool = False) -> None:
+    """Append conformed trip rows to the raw table; never overwrites.
+
+    Rows read from monthly files arrive split by file, so each task writes
+    into one ``source_file`` partition and no shuffle is needed. Pass
+    ``rebalance`` when the rows of many files are mixed in every task.
+    """
+    rows = df.select(*RAW_NAMES)
+    if rebalance:
+        rows = rows.hint("rebalance", "source_file")
+    rows.write.insertInto(table)
 
 
-def replace_table(df: DataFrame, table: str, partition_by: list[str] | None = None) -> None:
+def replace_table(
+    df: DataFrame, table: str, partition_by: list[str] | None = None, rebalance: bool = True
+) -> None:
     """Full refresh of ``table`` from ``df``.
 
+    With ``partition_by``, rows are first rebalanced on the partition
+    columns: adaptive execution then cuts the shuffle into evenly sized
+    tasks, splitting a partition that holds a large share of the rows and
+    merging small ones, so each table partition gets a few well-sized files
+    instead of one small file per task. Skip it (``rebalance=False``) when
+    ``df`` already arrives grouped by the partition columns.
     ``df`` must not read ``table`` itself; checkpoint it first if it does.
     """
+    if partition_by and rebalance:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -126,8 +144,17 @@ def overwrite_partitions(df: DataFrame, table: str) -> None:
     catalog table, so it is not used. ``df`` must not read ``table``.
     """
     cols = spark_table_columns(df.sparkSession, table)
+    parts = [c for c in df.sparkSession.table(table).columns if c in _partition_columns(df.sparkSession, table)]
+    rows = df.select(*[f"`{c}`" for c in cols])
+    if parts:
+        rows = rows.hint("rebalance", *parts)
     with _dynamic_partition_overwrite(df.sparkSession):
-        df.select(*[f"`{c}`" for c in cols]).write.insertInto(table, overwrite=True)
+        rows.write.insertInto(table, overwrite=True)
+
+
+def _partition_columns(spark: SparkSession, table: str) -> list[str]:
+    name = table.replace("`", "")
+    return [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
 
 
 def drop_file_partition(spark: SparkSession, table: str, source_file: str) -> None:

@@ -39,7 +39,7 @@ from meterflow.sources.tables import (
 )
 
 DEMAND_MEASURES = [M.count(), M.money_avg("avg_fare", "total_amount"), M.money_sum("total_revenue", "total_amount")]
-MART_PARTITIONS = ["year", "month"]
+MART_PARTITIONS = ["year"]
 
 
 def read_raw_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -112,7 +112,7 @@ def start_mart_trips_summary(raw_stream: DataFrame, zones: DataFrame, table: str
     Staged rows join the static zone lookup (broadcast) and are aggregated
     into exact states per mart group. In update mode each micro-batch
     carries the full state of every group it changed; those groups replace
-    their rows in the mart, and only the (year, month) partitions holding
+    their rows in the mart, and only the year partitions holding
     them are rewritten. Replaying a batch after a failure writes the same
     rows again.
     """
