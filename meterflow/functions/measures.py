@@ -1,12 +1,12 @@
 """Exact money measures and shares.
 
 Report sums, averages and shares are computed on values taken to six
-decimals and rounded once, at the end, to two places. Doubles are cast to
-``decimal(18,6)`` before aggregation, so the partial and final aggregates
-Spark splits across tasks add exactly and results do not depend on
-partitioning, task order or retries. An average is rounded in integer
-arithmetic from the exact decimal sum and the count, so no intermediate
-quotient is ever rounded first.
+decimals and rounded once, at the end, to two places. Each double is cast to
+``decimal(18,6)`` and summed as whole units and millionths in two bigint
+sums, so the partial and final aggregates Spark splits across tasks add
+exactly and results do not depend on partitioning, task order or retries.
+An average is rounded in integer arithmetic from the exact sum and the
+count, so no intermediate quotient is ever rounded first.
 
 ``aggregate`` turns a list of measure specs into one ``groupBy().agg()``
 (one partial aggregate per task, one shuffle of small partial states) and a
@@ -30,22 +30,42 @@ def to_money(col: str | Column) -> Column:
     return c.try_cast(MONEY)
 
 
-def rounded_sum_expr(s: str) -> Column:
-    """Round the exact decimal sum in column ``s`` half away from zero to 2 places."""
-    return F.expr(f"CAST(round(`{s}`, 2) AS DOUBLE)")
+def whole_units(col: str | Column) -> Column:
+    """Whole units of the six-decimal value, truncated toward zero, as bigint."""
+    return to_money(col).cast("long")
 
 
-def rounded_avg_expr(s: str, n: str) -> Column:
-    """``s / n`` rounded half away from zero to 2 places, as double.
+def micro_remainder(col: str | Column) -> Column:
+    """The six-decimal value's part below one unit, in millionths, as bigint."""
+    d = to_money(col)
+    return ((d - d.cast("long")) * F.lit(1000000)).cast("long")
 
-    ``floor(|s| * 200 + n) div 2n`` equals ``floor(|s| / n * 100 + 1/2)``
-    for a decimal ``s`` and a positive integer ``n``, without any inexact
-    division. NULL when ``n`` is 0.
+
+def _micros_sql(hi: str, lo: str) -> str:
+    """Exact total in millionths from summed whole units and remainders."""
+    return f"(CAST(`{hi}` AS DECIMAL(38,0)) * 1000000 + `{lo}`)"
+
+
+def rounded_sum_expr(hi: str, lo: str) -> Column:
+    """The exact sum rounded half away from zero to 2 places, as double."""
+    m = _micros_sql(hi, lo)
+    q = f"((abs({m}) + 5000) div 10000)"
+    return F.expr(f"CASE WHEN `{hi}` IS NOT NULL THEN CAST(CASE WHEN {m} < 0 THEN -{q} ELSE {q} END AS DOUBLE) / 100 END")
+
+
+def rounded_avg_expr(hi: str, lo: str, n: str) -> Column:
+    """The exact mean rounded half away from zero to 2 places, as double.
+
+    With the sum ``m`` in millionths and ``n`` values, ``(2|m| + 10000n) div
+    20000n`` equals ``floor(|m| / n / 10000 + 1/2)``: the mean in cents,
+    rounded half up, computed without any inexact division. NULL when
+    ``n`` is 0.
     """
-    q = f"((floor(abs(`{s}`) * 200) + `{n}`) div (2 * `{n}`))"
+    m = _micros_sql(hi, lo)
+    q = f"((2 * abs({m}) + 10000 * `{n}`) div (20000 * `{n}`))"
     return F.expr(
         f"CASE WHEN `{n}` > 0 THEN "
-        f"CAST(CASE WHEN `{s}` < 0 THEN -{q} ELSE {q} END AS DOUBLE) / 100 END"
+        f"CAST(CASE WHEN {m} < 0 THEN -{q} ELSE {q} END AS DOUBLE) / 100 END"
     )
 
 
@@ -91,28 +111,47 @@ def money_avg(name: str, column: str) -> Measure:
     return Measure(name, "avg", column)
 
 
+def state_columns(measures: Sequence[Measure]) -> list[str]:
+    """Names of the exact aggregate states behind ``measures``."""
+    out: list[str] = []
+    for m in measures:
+        if m.kind == "count":
+            out.append(m.name)
+        elif m.kind == "sum":
+            out += [f"{m.name}__hi", f"{m.name}__lo"]
+        elif m.kind == "avg":
+            out += [f"{m.name}__hi", f"{m.name}__lo", f"{m.name}__n"]
+        else:
+            raise ValueError(f"unknown measure kind {m.kind!r}")
+    return out
+
+
 def partial_aggs(measures: Sequence[Measure]) -> list[Column]:
     """Exact, mergeable aggregate states for ``measures``.
 
-    Sums are decimal sums and averages keep their sum and non-NULL count,
-    so states can be added (for incremental or streaming refresh) and
-    finished later.
+    A sum is kept as two bigint sums, of whole units and of millionths
+    below one unit: exact, cheap to update in the aggregation hash map, and
+    safe from overflow up to 9.2e18 units or 9.2e12 rows per group. An
+    average adds its non-NULL count. States of the same group add up, so
+    they can be merged later (incremental and streaming refreshes).
     """
     out: list[Column] = []
     for m in measures:
         if m.kind == "count":
             out.append(F.count(F.lit(1)).alias(m.name))
-        elif m.kind == "sum":
-            out.append(F.sum(to_money(m.column)).alias(f"{m.name}__sum"))
-        elif m.kind == "avg":
-            v = to_money(m.column)
-            out.append(F.sum(v).alias(f"{m.name}__sum"))
-            out.append(F.count(v).alias(f"{m.name}__n"))
-        else:
-            raise ValueError(f"unknown measure kind {m.kind!r}")
+            continue
+        out.append(F.sum(whole_units(m.column)).alias(f"{m.name}__hi"))
+        out.append(F.sum(micro_remainder(m.column)).alias(f"{m.name}__lo"))
+        if m.kind == "avg":
+            out.append(F.count(to_money(m.column)).alias(f"{m.name}__n"))
     return out
 
 
+def merge_aggs(measures: Sequence[Measure]) -> list[Column]:
+    """Aggregations that add up states of ``partial_aggs`` group by group."""
+    return [F.sum(c).alias(c) for c in state_columns(measures)]
+
+
 def finish(measures: Sequence[Measure]) -> list[Column]:
     """Rounded output columns from the states of ``partial_aggs``."""
     out: list[Column] = []
@@ -120,9 +159,9 @@ def finish(measures: Sequence[Measure]) -> list[Column]:
         if m.kind == "count":
             out.append(F.col(m.name).cast("long").alias(m.name))
         elif m.kind == "sum":
-            out.append(rounded_sum_expr(f"{m.name}__sum").alias(m.name))
+            out.append(rounded_sum_expr(f"{m.name}__hi", f"{m.name}__lo").alias(m.name))
         else:
-            out.append(rounded_avg_expr(f"{m.name}__sum", f"{m.name}__n").alias(m.name))
+            out.append(rounded_avg_expr(f"{m.name}__hi", f"{m.name}__lo", f"{m.name}__n").alias(m.name))
     return out
 
 

@@ -97,15 +97,7 @@ def append_cleaned_files(spark: SparkSession, raw_table: str, cleaned_table: str
 
 
 def _state_columns() -> list[str]:
-    cols = []
-    for m in MART_MEASURES:
-        if m.kind == "count":
-            cols.append(m.name)
-        elif m.kind == "sum":
-            cols.append(f"{m.name}__sum")
-        else:
-            cols += [f"{m.name}__sum", f"{m.name}__n"]
-    return cols
+    return M.state_columns(MART_MEASURES)
 
 
 def build_mart(spark: SparkSession, stg: DataFrame, zones: DataFrame, mart_table: str, state_table: str) -> None:
@@ -161,7 +153,7 @@ def _merge_states(old: DataFrame, delta: DataFrame) -> DataFrame:
     treats NULL keys as equal and keeps every group of either side."""
     cols = _state_columns()
     both = old.select(*MART_KEYS, *cols).unionByName(delta.select(*MART_KEYS, *cols))
-    return both.groupBy(*MART_KEYS).agg(*[F.sum(c).alias(c) for c in cols])
+    return both.groupBy(*MART_KEYS).agg(*M.merge_aggs(MART_MEASURES))
 
 
 def publish_dashboard_views(clean: DataFrame, zones: DataFrame) -> dict[str, DataFrame]:

@@ -90,18 +90,6 @@ def start_demand_over_time(raw_stream: DataFrame, table: str, checkpoint: str) -
     )
 
 
-def _state_names() -> list[str]:
-    out = []
-    for m in MART_MEASURES:
-        if m.kind == "count":
-            out.append(m.name)
-        elif m.kind == "sum":
-            out.append(f"{m.name}__sum")
-        else:
-            out += [f"{m.name}__sum", f"{m.name}__n"]
-    return out
-
-
 def _mart_columns() -> list[str]:
     return [c for c in MART_KEYS if c not in MART_PARTITIONS] + [m.name for m in MART_MEASURES] + MART_PARTITIONS
 

@@ -69,3 +69,34 @@ def test_half_even_exact_tie(spark):
         M.pct_half_even_expr("p", "w").alias("even")
     ).first()
     assert row.even == 0.12
+
+
+micro_money = st.one_of(st.none(), st.integers(-10**12, 10**12).map(lambda c: c / 10**6))
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(micro_money, min_size=1, max_size=30))
+def test_six_decimal_values_mixed_signs(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    out = M.aggregate(df, [], [M.money_avg("a", "x"), M.money_sum("s", "x")]).first()
+    present = [Decimal(str(v)).quantize(Decimal("0.000001"), rounding=ROUND_HALF_UP) for v in values if v is not None]
+    if not present:
+        assert out.a is None and out.s is None
+        return
+    total = sum(present)
+    mean = total / len(present)
+    sign = -1 if mean < 0 else 1
+    assert out.a == sign * float(abs(mean).quantize(CENT, rounding=ROUND_HALF_UP))
+    sign = -1 if total < 0 else 1
+    assert out.s == sign * float(abs(total).quantize(CENT, rounding=ROUND_HALF_UP))
+
+
+def test_states_merge_to_the_same_result(spark):
+    rows = [(i % 3, (i * 7919 % 10007) / 100 - 40) for i in range(500)]
+    df = spark.createDataFrame(rows, "k int, x double")
+    ms = [M.money_avg("a", "x"), M.money_sum("s", "x"), M.count("n")]
+    direct = M.aggregate(df, ["k"], ms).orderBy("k").collect()
+    halves = [df.where(F.col("x") < 0), df.where(~(F.col("x") < 0))]
+    states = halves[0].groupBy("k").agg(*M.partial_aggs(ms)).unionByName(halves[1].groupBy("k").agg(*M.partial_aggs(ms)))
+    merged = states.groupBy("k").agg(*M.merge_aggs(ms)).select("k", *M.finish(ms)).orderBy("k").collect()
+    assert merged == direct
