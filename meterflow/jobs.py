@@ -84,7 +84,7 @@ def clean_trips(spark: SparkSession, root: str) -> DataFrame:
     t = TripTables(spark, root)
     wh = Warehouse.for_application(spark).ensure(spark)
     table = wh.table("cleaned_trips")
-    replace_table(clean.clean_trips(t.raw_trips), table, partition_by=["source_file"])
+    replace_table(clean.clean_trips(t.raw_trips), table, partition_by=["source_file"], rebalance=True)
     return spark.table(table).select(*RAW_NAMES)
 
 
@@ -311,8 +311,7 @@ def prediction_errors(spark: SparkSession, root: str, as_of: dt.date | str | Non
 def model_error_by_borough(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
     t = TripTables(spark, root)
     scored = predict_trip_totals(spark, root, as_of)
-    return model.model_error_by_borough(enrich._left_borough(scored, enrich.zone_boroughs(t.taxi_zones),
-                                                             "PULocationID", "pickup_borough"))
+    return model.model_error_by_borough(enrich.with_pickup_borough(scored, t.taxi_zones))
 
 
 def score_landing_trips(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:

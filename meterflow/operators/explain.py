@@ -40,16 +40,17 @@ from meterflow.schema import FEATURES
 # feature).
 
 
-def read_trees(spark: SparkSession, model_path: str) -> tuple[list[float], dict[int, dict[int, tuple]]]:
+def read_trees(spark: SparkSession, model_path: str, model: PipelineModel | None = None
+               ) -> tuple[list[float], dict[int, dict[int, tuple]]]:
     """Tree weights and node records of the boosted-tree stage of a saved pipeline.
 
     The node data is a small table (at most ``trees * 2^(depth+1)`` rows).
     """
-    stage = PipelineModel.load(model_path).stages[-1]
+    model = model if model is not None else PipelineModel.load(model_path)
+    index = len(model.stages) - 1
+    stage = model.stages[index]
     weights = list(stage.treeWeights)
-    stages_dir = f"{model_path.rstrip('/')}/stages"
-    index = len(PipelineModel.load(model_path).stages) - 1
-    data_path = f"{stages_dir}/{index}_{stage.uid}/data"
+    data_path = f"{model_path.rstrip('/')}/stages/{index}_{stage.uid}/data"
     rows = spark.read.parquet(data_path).select(
         "treeID",
         "nodeData.id",
@@ -156,7 +157,7 @@ def _imputed(model: PipelineModel, df: DataFrame) -> DataFrame:
 def shap_values(spark: SparkSession, model: PipelineModel, model_path: str, df: DataFrame) -> DataFrame:
     """Per-row contributions (one column per feature, prefixed ``phi_``) and
     ``base_value``; contributions plus base equal the model's prediction."""
-    tables = spark.sparkContext.broadcast(build_tables(*read_trees(spark, model_path)))
+    tables = spark.sparkContext.broadcast(build_tables(*read_trees(spark, model_path, model)))
     base = base_value(tables.value)
     schema = ", ".join(f"phi_{c} double" for c in FEATURES) + ", base_value double"
 
@@ -177,7 +178,7 @@ def shap_values(spark: SparkSession, model: PipelineModel, model_path: str, df:
 def global_explain(spark: SparkSession, model: PipelineModel, model_path: str, df: DataFrame) -> DataFrame:
     """Mean absolute contribution per feature over the rows of ``df``,
     one row per feature, largest first."""
-    tables = spark.sparkContext.broadcast(build_tables(*read_trees(spark, model_path)))
+    tables = spark.sparkContext.broadcast(build_tables(*read_trees(spark, model_path, model)))
     schema = ", ".join(f"{c} double" for c in FEATURES) + ", n long"
 
     contributions = make_contributions()

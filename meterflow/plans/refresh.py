@@ -20,21 +20,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions import measures as M
-from meterflow.functions.rules import ml_window
 from meterflow.operators.audits import clean_audit, gate_passed, quality_gate
 from meterflow.operators.clean import clean_trips, ml_dataset, stg_trips
 from meterflow.operators.reports import DASHBOARD_VIEWS, MART_KEYS, MART_MEASURES, finish_mart, mart_states
-from meterflow.plans.load import load_new_files, loaded_in_log, log_table_for, write_log
+from meterflow.plans.load import load_new_files, loaded_in_log, write_log
 from meterflow.schema import RAW_NAMES
 from meterflow.sources.tables import (
     Warehouse,
     append,
-    checkpoint_root,
     drop_file_partition,
     overwrite_partitions,
+    overwrite_partitions_staged,
     replace_table,
     replace_view,
-    table_exists,
 )
 
 MART_PARTITIONS = ["year"]
@@ -71,7 +69,7 @@ def rebuild_cleaned(spark: SparkSession, raw_table: str, cleaned_table: str) ->
     raw = spark.table(raw_table)
     # The raw table is partitioned by source_file, so its scan is already
     # grouped by file and needs no shuffle before the partitioned write.
-    replace_table(clean_trips(raw), cleaned_table, partition_by=["source_file"], rebalance=False)
+    replace_table(clean_trips(raw), cleaned_table, partition_by=["source_file"])
     return clean_audit(raw)
 
 
@@ -119,33 +117,44 @@ def upsert_mart(spark: SparkSession, new_stg: DataFrame, zones: DataFrame, mart_
     year partitions holding touched groups are rewritten with the
     merged groups plus their untouched neighbours.
     """
-    checkpoint_root(spark)
-    delta = mart_states(new_stg, zones).checkpoint()
-    touched = delta.count()
-    if touched == 0:
-        return 0
-    parts = delta.select(*MART_PARTITIONS).distinct()
-    merged = _merge_states(_old_in_parts(spark, state_table, parts), delta).checkpoint()
-    ordered = [c for c in MART_KEYS if c not in MART_PARTITIONS] + _state_columns() + MART_PARTITIONS
-    overwrite_partitions(merged.select(*ordered), state_table)
-    overwrite_partitions(finish_mart(merged), mart_table)
-    return touched
+    delta = mart_states(new_stg, zones).persist()
+    try:
+        touched = delta.count()
+        if touched == 0:
+            return 0
+        years = touched_years(delta)
+        merged = _merge_states(_old_in_parts(spark, state_table, years), delta)
+        ordered = [c for c in MART_KEYS if c not in MART_PARTITIONS] + _state_columns() + MART_PARTITIONS
+        overwrite_partitions_staged(merged.select(*ordered), state_table, _staging(state_table))
+        overwrite_partitions(finish_mart(in_years(spark.table(state_table), years)), mart_table)
+        return touched
+    finally:
+        delta.unpersist()
 
 
-def _old_in_parts(spark: SparkSession, state_table: str, parts: DataFrame) -> DataFrame:
-    """Stored states in the year partitions listed in ``parts``.
+def _staging(table: str) -> str:
+    return table[:-1] + "_staging`" if table.endswith("`") else table + "_staging"
+
+
+def touched_years(delta: DataFrame) -> list:
+    """Distinct pickup years of ``delta``: at most one per calendar year a
+    timestamp can hold, so the list brought to the driver is small."""
+    return [r[0] for r in delta.select("year").distinct().collect()]
 
-    ``parts`` has at most one row per year a timestamp can hold, so
-    broadcasting it is bounded; the semi-join lets Spark prune the state
-    table to those partitions at run time.
-    """
-    old = spark.table(state_table).alias("o")
-    p = F.broadcast(parts).alias("p")
-    cond = None
-    for c in MART_PARTITIONS:
-        e = F.col(f"o.{c}").eqNullSafe(F.col(f"p.{c}"))
-        cond = e if cond is None else cond & e
-    return old.join(p, cond, "left_semi")
+
+def in_years(df: DataFrame, years: list) -> DataFrame:
+    """Rows of ``df`` in the given years (NULL included if listed); on a
+    table partitioned by year this prunes the scan to those partitions."""
+    known = [y for y in years if y is not None]
+    cond = F.col("year").isin(known) if known else F.lit(False)
+    if any(y is None for y in years):
+        cond = cond | F.col("year").isNull()
+    return df.where(cond)
+
+
+def _old_in_parts(spark: SparkSession, state_table: str, parts: list) -> DataFrame:
+    """Stored states in the year partitions listed in ``parts``."""
+    return in_years(spark.table(state_table), parts)
 
 
 def _merge_states(old: DataFrame, delta: DataFrame) -> DataFrame:
@@ -206,11 +215,9 @@ def load_and_append_cleaned(spark: SparkSession, landing, tables: TripTableNames
 def load_and_upsert_mart(spark: SparkSession, landing, zones: DataFrame, tables: TripTableNames) -> DataFrame:
     """Load pending files into the raw table, then upsert the mart groups
     their rows touch. Returns the mart."""
-    from meterflow.operators.clean import stg_trips as _stg
-
     report = load_new_files(spark, landing, tables.raw, tables.log)
     new_files = [r[0] for r in report.where(F.col("status") == "loaded").select("source_file").collect()]
     if new_files:
         new_rows = spark.table(tables.raw).where(F.col("source_file").isin(new_files))
-        upsert_mart(spark, _stg(new_rows), zones, tables.mart, tables.mart_state)
+        upsert_mart(spark, stg_trips(new_rows), zones, tables.mart, tables.mart_state)
     return spark.table(tables.mart).select(*MART_KEYS, *[m.name for m in MART_MEASURES])

@@ -102,16 +102,17 @@ def append_raw(df: DataFrame, table: str, rebalance: bool = False) -> None:
 
 
 def replace_table(
-    df: DataFrame, table: str, partition_by: list[str] | None = None, rebalance: bool = True
+    df: DataFrame, table: str, partition_by: list[str] | None = None, rebalance: bool = False
 ) -> None:
     """Full refresh of ``table`` from ``df``.
 
-    With ``partition_by``, rows are first rebalanced on the partition
-    columns: adaptive execution then cuts the shuffle into evenly sized
-    tasks, splitting a partition that holds a large share of the rows and
-    merging small ones, so each table partition gets a few well-sized files
-    instead of one small file per task. Skip it (``rebalance=False``) when
-    ``df`` already arrives grouped by the partition columns.
+    With ``partition_by`` and ``rebalance``, rows are first rebalanced on
+    the partition columns: adaptive execution then cuts the shuffle into
+    evenly sized tasks, splitting a partition that holds a large share of
+    the rows and merging small ones, so each table partition gets a few
+    well-sized files instead of one small file per task. It costs a shuffle,
+    so use it for large inputs whose tasks mix many partitions; leave it off
+    when ``df`` already arrives grouped by the partition columns or is small.
     ``df`` must not read ``table`` itself; checkpoint it first if it does.
     """
     if partition_by and rebalance:
@@ -144,17 +145,20 @@ def overwrite_partitions(df: DataFrame, table: str) -> None:
     catalog table, so it is not used. ``df`` must not read ``table``.
     """
     cols = spark_table_columns(df.sparkSession, table)
-    parts = [c for c in df.sparkSession.table(table).columns if c in _partition_columns(df.sparkSession, table)]
-    rows = df.select(*[f"`{c}`" for c in cols])
-    if parts:
-        rows = rows.hint("rebalance", *parts)
     with _dynamic_partition_overwrite(df.sparkSession):
-        rows.write.insertInto(table, overwrite=True)
+        df.select(*[f"`{c}`" for c in cols]).write.insertInto(table, overwrite=True)
 
 
-def _partition_columns(spark: SparkSession, table: str) -> list[str]:
-    name = table.replace("`", "")
-    return [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
+def overwrite_partitions_staged(df: DataFrame, table: str, staging_table: str) -> None:
+    """``overwrite_partitions`` for a ``df`` that reads ``table`` itself.
+
+    The rows are first written to ``staging_table`` (a scratch table this
+    job owns, replaced on every call), which cuts the lineage to ``table``
+    with a plain Parquet write, then the touched partitions are replaced
+    from it.
+    """
+    replace_table(df, staging_table)
+    overwrite_partitions(df.sparkSession.table(staging_table), table)
 
 
 def drop_file_partition(spark: SparkSession, table: str, source_file: str) -> None:

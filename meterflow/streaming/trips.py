@@ -22,6 +22,7 @@ from meterflow.functions import measures as M
 from meterflow.operators.clean import clean_trips, stg_trips
 from meterflow.operators.enrich import with_route_boroughs
 from meterflow.operators.reports import MART_KEYS, MART_MEASURES, mart_keys
+from meterflow.plans.refresh import in_years, touched_years
 from meterflow.plans.load import (
     ensure_log,
     repair_partial_loads,
@@ -31,9 +32,8 @@ from meterflow.schema import RAW_NAMES, RAW_SCHEMA
 from meterflow.sources.conform import MissingColumns, conform_trips
 from meterflow.sources.tables import (
     append_raw,
-    checkpoint_root,
     ensure_raw_table,
-    overwrite_partitions,
+    overwrite_partitions_staged,
     replace_table,
     table_exists,
 )
@@ -108,20 +108,20 @@ def start_mart_trips_summary(raw_stream: DataFrame, zones: DataFrame, table: str
     keyed = mart_keys(with_route_boroughs(stg_trips(raw_stream), zones))
     states = keyed.groupBy(*MART_KEYS).agg(*M.partial_aggs(MART_MEASURES))
     cols = _mart_columns()
+    staging = table[:-1] + "_staging`" if table.endswith("`") else table + "_staging"
     if not table_exists(spark, table):
         empty = spark.createDataFrame([], states.select(*MART_KEYS, *M.finish(MART_MEASURES)).schema)
         replace_table(empty.select(*cols), table, partition_by=MART_PARTITIONS)
-    checkpoint_root(spark)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select(*MART_KEYS, *M.finish(MART_MEASURES)).checkpoint()
-        parts = changed.select(*MART_PARTITIONS).distinct()
-        current = batch.sparkSession.table(table).alias("m")
-        p = F.broadcast(parts).alias("p")
-        in_parts = current.join(p, _null_safe("m", "p", MART_PARTITIONS), "left_semi")
-        kept = in_parts.alias("m").join(changed.alias("c"), _null_safe("m", "c", MART_KEYS), "left_anti")
-        merged = kept.select(*cols).unionByName(changed.select(*cols)).checkpoint()
-        overwrite_partitions(merged, table)
+        changed = batch.select(*MART_KEYS, *M.finish(MART_MEASURES)).persist()
+        try:
+            in_parts = in_years(batch.sparkSession.table(table), touched_years(changed))
+            kept = in_parts.alias("m").join(changed.alias("c"), _null_safe("m", "c", MART_KEYS), "left_anti")
+            merged = kept.select(*cols).unionByName(changed.select(*cols))
+            overwrite_partitions_staged(merged, table, staging)
+        finally:
+            changed.unpersist()
 
     return (
         states.writeStream.outputMode("update")
