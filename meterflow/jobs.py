@@ -314,6 +314,17 @@ def model_error_by_borough(spark: SparkSession, root: str, as_of: dt.date | str
     return model.model_error_by_borough(enrich.with_pickup_borough(scored, t.taxi_zones))
 
 
+def model_error_by_hour(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Mean absolute error of the stored model per pickup hour over the ML rows."""
+    return model.model_error_by_hour(predict_trip_totals(spark, root, as_of))
+
+
+def landing_bytes_per_row(spark: SparkSession, root: str) -> DataFrame:
+    """Landing size against loaded rows per loaded monthly file."""
+    t = TripTables(spark, root)
+    return landing.landing_bytes_per_row(t.raw_trips, t.landing_objects)
+
+
 def score_landing_trips(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Score the clean rows of pending landing files before they are loaded."""
     t = TripTables(spark, root)

@@ -205,6 +205,16 @@ def prediction_errors(model: PipelineModel, ml: DataFrame, n: int = 100) -> Data
     ).orderBy(F.desc("absolute_error"), F.desc("actual_total"))
 
 
+def model_error_by_hour(predicted: DataFrame) -> DataFrame:
+    """Trips scored and mean absolute prediction error per pickup hour, by hour."""
+    err = F.abs(F.col(LABEL) - F.col(PREDICTION))
+    return (
+        predicted.groupBy(F.hour("tpep_pickup_datetime").cast("long").alias("pickup_hour"))
+        .agg(F.count(F.lit(1)).alias("total_trips"), F.avg(err).alias("mae"))
+        .orderBy("pickup_hour")
+    )
+
+
 def model_error_by_borough(predicted_with_borough: DataFrame) -> DataFrame:
     """Trips scored and mean absolute prediction error per pickup borough."""
     err = F.abs(F.col(LABEL) - F.col(PREDICTION))

@@ -87,3 +87,26 @@ def load_status_by_month(
         (F.coalesce(F.col("loaded_rows"), F.lit(0)) > 0).alias("loaded"),
         F.coalesce(F.col("loaded_rows"), F.lit(0)).cast("long").alias("loaded_rows"),
     )
+
+
+def landing_bytes_per_row(raw: DataFrame, objects: DataFrame) -> DataFrame:
+    """Per loaded monthly file: its landing size, raw rows and bytes per row.
+
+    A landing copy much smaller or larger per row than its neighbours points
+    at a truncated upload or a re-export. Files listed under several
+    prefixes use the largest copy; files without raw rows are left out.
+    """
+    sizes = (
+        objects.select(basename("object_name").alias("source_file"), "size_bytes")
+        .where(is_parquet_name("source_file"))
+        .groupBy("source_file")
+        .agg(F.max("size_bytes").alias("size_bytes"))
+    )
+    rows = raw.where(F.col("source_file").isNotNull()).groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("loaded_rows")
+    )
+    joined = sizes.join(rows, "source_file", "inner")
+    return joined.select(
+        "source_file", "size_bytes", "loaded_rows",
+        F.round(F.col("size_bytes") / F.col("loaded_rows"), 1).alias("bytes_per_row"),
+    )

@@ -153,3 +153,14 @@ SELECT loaded.n AS files_loaded, raw_count, transformed_count, raw_count - trans
          AS kept_pct
 FROM loaded, counts, gate, ml
 """
+
+LANDING_BYTES_PER_ROW_SQL = f"""
+WITH sizes AS (
+  SELECT {_BASENAME} AS source_file, MAX(size_bytes) AS size_bytes FROM landing_objects
+  WHERE ends_with({_BASENAME}, '.parquet') GROUP BY 1
+), r AS (
+  SELECT source_file, COUNT(*) AS loaded_rows FROM raw_trips WHERE source_file IS NOT NULL GROUP BY 1
+)
+SELECT s.source_file, s.size_bytes, r.loaded_rows, round(s.size_bytes / r.loaded_rows, 1) AS bytes_per_row
+FROM sizes s JOIN r ON s.source_file = r.source_file
+"""
