@@ -39,12 +39,18 @@ SPLIT_SEED = 20240601
 
 @dataclass(frozen=True)
 class GbtSettings:
-    """Untuned starting settings of the boosted trees."""
+    """Starting settings of the boosted trees.
+
+    ``outlier_mads`` sets where training rows start to lose influence (see
+    ``robust_weight``).
+    """
 
     max_iter: int = 20
     max_depth: int = 6
     step_size: float = 0.3
     max_bins: int = 128
+    min_instances_per_node: int = 1
+    outlier_mads: float = 25.0
     seed: int = 7
 
 
@@ -77,12 +83,35 @@ def imputer_for(train: DataFrame) -> SQLTransformer:
     return SQLTransformer(statement="SELECT *, " + ", ".join(parts) + " FROM __THIS__")
 
 
+def robust_weight(train: DataFrame, mads: float) -> Column:
+    """Training weight of a row: 1 near the bulk of totals, then falling with
+    the square of the distance.
+
+    Squared loss lets a handful of absurd trips (thousands of miles, fares
+    in the thousands) pull up every leaf they share with ordinary trips, and
+    quantile split points cannot isolate a few rows among millions. Rows
+    whose total lies more than ``mads`` median absolute deviations from the
+    median keep a weight of ``(limit / distance)^2``: every row still trains
+    the model, but gross outliers cannot dominate it. The median and the
+    deviation come from two approximate-percentile aggregations.
+    """
+    y = F.col(LABEL)
+    center = train.agg(F.percentile_approx(y, 0.5, 10000)).first()[0]
+    spread = train.agg(F.percentile_approx(F.abs(y - F.lit(center)), 0.5, 10000)).first()[0]
+    limit = mads * max(float(spread or 0.0), 0.01)
+    distance = F.abs(y - F.lit(float(center)))
+    return F.when(distance <= limit, F.lit(1.0)).otherwise(F.pow(F.lit(limit) / distance, 2))
+
+
 def fit(train: DataFrame, settings: GbtSettings = GbtSettings()) -> PipelineModel:
     """Fit the imputing, assembling and boosted-tree stages on ``train``.
 
     The input is persisted for the many passes the tree learner makes.
     """
-    cached = train.select(*FEATURES, LABEL).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = train.select(*FEATURES, LABEL)
+    cached = rows.withColumn("__weight", robust_weight(rows, settings.outlier_mads)).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
     try:
         pipeline = Pipeline(
             stages=[
@@ -91,11 +120,13 @@ def fit(train: DataFrame, settings: GbtSettings = GbtSettings()) -> PipelineMode
                 GBTRegressor(
                     featuresCol="__features",
                     labelCol=LABEL,
+                    weightCol="__weight",
                     predictionCol="__prediction",
                     maxIter=settings.max_iter,
                     maxDepth=settings.max_depth,
                     stepSize=settings.step_size,
                     maxBins=settings.max_bins,
+                    minInstancesPerNode=settings.min_instances_per_node,
                     seed=settings.seed,
                 ),
             ]
