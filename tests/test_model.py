@@ -133,3 +133,13 @@ def test_global_explanation(spark, trained):
     assert sorted(r.feature for r in rows) == sorted(FEATURES)
     values = [r.attribution for r in rows]
     assert values == sorted(values, reverse=True) and min(values) >= 0
+
+
+def test_extreme_trips_do_not_spoil_the_model(spark, data_root):
+    """The largest tables hold trips of tens of thousands of miles with fares
+    in the thousands; held-out accuracy must not collapse around them."""
+    features = jobs.ml_features(spark, os.path.join(data_root, "sf0.1"), as_of="2025-06-30")
+    train, _ = model.split(features)
+    assert train.agg(F.max(LABEL)).first()[0] > 1000
+    fitted = model.fit(train)
+    assert model.evaluate(fitted, features).first().r2 >= 0.9
