@@ -36,6 +36,27 @@ def list_objects(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_zones(spark: SparkSession, path: str) -> DataFrame:
+    """The zone lookup from Parquet or from a CSV file with a header.
+
+    Only ``LocationID`` (bigint) and ``Borough`` (string) are used; other
+    columns are kept as read. Text is kept exactly, blanks included, since
+    boroughs are grouped as stored.
+    """
+    if path.lower().endswith(".csv"):
+        zones = (
+            spark.read.option("header", "true")
+            .option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false")
+            .csv(path)
+        )
+    else:
+        zones = spark.read.parquet(path)
+    return zones.withColumn("LocationID", F.col("LocationID").cast("long")).withColumn(
+        "Borough", F.col("Borough").cast("string")
+    )
+
+
 def landing_files(objects: DataFrame) -> DataFrame:
     """Distinct basenames of listed objects that end in '.parquet' exactly."""
     names = objects.select(basename("object_name").alias("source_file"))
