@@ -20,6 +20,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meterflow.functions.names import basename, is_parquet_name
 from meterflow.schema import RAW_NAMES
@@ -92,43 +93,54 @@ class DirectoryLanding:
         return best
 
     def read(self, names: Sequence[str]) -> FileRows:
-        out = FileRows(None)
-        paths = self.paths(names)
-        groups: dict[str, tuple[object, list[str]]] = {}
-        for name, path in sorted(paths.items()):
-            try:
-                schema = self._spark.read.parquet(path).schema
-            except Exception as exc:
-                out.failures[name] = f"unreadable: {type(exc).__name__}: {str(exc)[:500]}"
-                continue
-            groups.setdefault(schema.json(), (schema, []))[1].append(path)
-        for schema, group_paths in groups.values():
-            df = self._spark.read.schema(schema).parquet(*group_paths)
-            file_name = F.col("_metadata.file_name")
-            try:
-                conformed = conform_trips(df, source_file=file_name)
-            except MissingColumns as exc:
-                for p in group_paths:
-                    out.failures[p.rsplit("/", 1)[-1]] = str(exc)
+        return read_parquet_files(self._spark, self.paths(names))
+
+
+def _unreadable(exc: Exception) -> str:
+    return f"unreadable: {type(exc).__name__}: {str(exc)[:500]}"
+
+
+def read_parquet_files(spark: SparkSession, paths: dict[str, str]) -> FileRows:
+    """Rows of Parquet files (basename -> path) conformed to the raw columns.
+
+    Files are grouped by their own schema and each group is read in one
+    scan, with the file's basename as ``source_file``. Unreadable files and
+    layouts missing required columns are reported as failures; if a group's
+    scan fails, its files are counted one by one to find the bad ones.
+    """
+    out = FileRows(None)
+    groups: dict[str, tuple[T.StructType, list[str]]] = {}
+    for name, path in sorted(paths.items()):
+        try:
+            schema = spark.read.parquet(path).schema
+        except Exception as exc:
+            out.failures[name] = _unreadable(exc)
+            continue
+        groups.setdefault(schema.json(), (schema, []))[1].append(path)
+    file_name = F.col("_metadata.file_name")
+    for schema, group_paths in groups.values():
+        try:
+            conformed = conform_trips(spark.read.schema(schema).parquet(*group_paths), source_file=file_name)
+        except MissingColumns as exc:
+            out.failures.update({p.rsplit("/", 1)[-1]: str(exc) for p in group_paths})
+            continue
+        try:
+            counts = {r[0]: r[1] for r in conformed.groupBy("source_file").count().collect()}
+            readable = group_paths
+        except Exception:
+            counts, readable = {}, []
+            for p in group_paths:
+                try:
+                    single = conform_trips(spark.read.schema(schema).parquet(p), source_file=file_name)
+                    counts[p.rsplit("/", 1)[-1]] = single.count()
+                    readable.append(p)
+                except Exception as exc:
+                    out.failures[p.rsplit("/", 1)[-1]] = _unreadable(exc)
+            if not readable:
                 continue
-            try:
-                counts = {r[0]: r[1] for r in conformed.groupBy("source_file").count().collect()}
-                readable = group_paths
-            except Exception:
-                counts, readable = {}, []
-                for p in group_paths:
-                    try:
-                        single = conform_trips(self._spark.read.schema(schema).parquet(p), source_file=file_name)
-                        counts[p.rsplit("/", 1)[-1]] = single.count()
-                        readable.append(p)
-                    except Exception as exc:
-                        out.failures[p.rsplit("/", 1)[-1]] = f"unreadable: {type(exc).__name__}: {str(exc)[:500]}"
-                if not readable:
-                    continue
-                conformed = conform_trips(self._spark.read.schema(schema).parquet(*readable), source_file=file_name)
-            for p in readable:
-                n = p.rsplit("/", 1)[-1]
-                out.counts[n] = counts.get(n, 0)
-            conformed = conformed.select(*RAW_NAMES)
-            out.rows = conformed if out.rows is None else out.rows.unionByName(conformed)
-        return out
+            conformed = conform_trips(spark.read.schema(schema).parquet(*readable), source_file=file_name)
+        for p in readable:
+            out.counts[p.rsplit("/", 1)[-1]] = counts.get(p.rsplit("/", 1)[-1], 0)
+        conformed = conformed.select(*RAW_NAMES)
+        out.rows = conformed if out.rows is None else out.rows.unionByName(conformed)
+    return out

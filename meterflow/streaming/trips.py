@@ -30,6 +30,7 @@ from meterflow.plans.load import (
 )
 from meterflow.schema import RAW_NAMES, RAW_SCHEMA
 from meterflow.sources.conform import MissingColumns, conform_trips
+from meterflow.sources.landing_area import read_parquet_files
 from meterflow.sources.tables import (
     append_raw,
     ensure_raw_table,
@@ -196,3 +197,63 @@ def start_trip_load(layout_streams: Sequence[DataFrame], raw_table: str, log_tab
         .start()
     )
     return StreamingLoad(query, rejected)
+
+
+def start_directory_load(
+    spark: SparkSession,
+    landing_path: str,
+    raw_table: str,
+    log_table: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Load monthly Parquet files as they land under ``landing_path``.
+
+    The stream reads the folder's listing only (paths, never file content);
+    in each micro-batch the new files whose basename the raw table does not
+    hold yet are read each with its own schema, conformed and appended under
+    the load log, so drifting layouts in one folder are handled and a
+    restart neither skips nor repeats a file. Files that cannot be read or
+    lack required columns add nothing and are logged as ``failed``; files
+    without rows are logged as ``empty``.
+    """
+    reader = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.parquet")
+    )
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    listing = reader.load(landing_path).select("path")
+    ensure_raw_table(spark, raw_table)
+    ensure_log(spark, log_table)
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        s = batch.sparkSession
+        repair_partial_loads(s, raw_table, log_table)
+        paths: dict[str, str] = {}
+        for (path,) in batch.collect():
+            name = path.rsplit("/", 1)[-1]
+            if name not in paths or (path.count("/"), path) < (paths[name].count("/"), paths[name]):
+                paths[name] = path
+        if not paths:
+            return
+        present = s.table(raw_table).where(F.col("source_file").isin(list(paths))).select("source_file").distinct()
+        loaded = {r[0] for r in present.collect()}
+        read = read_parquet_files(s, {n: p for n, p in paths.items() if n not in loaded})
+        write_log(s, log_table, [(n, "failed", 0, e) for n, e in sorted(read.failures.items())])
+        new = sorted(n for n, c in read.counts.items() if c > 0)
+        write_log(s, log_table, [(n, "empty", 0, None) for n, c in sorted(read.counts.items()) if c == 0])
+        if not new:
+            return
+        write_log(s, log_table, [(n, "started", read.counts[n], None) for n in new])
+        append_raw(read.rows.where(F.col("source_file").isin(new)), raw_table)
+        write_log(s, log_table, [(n, "loaded", read.counts[n], None) for n in new])
+
+    return (
+        listing.writeStream.foreachBatch(load)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )

@@ -59,3 +59,29 @@ def test_streaming_mart(spark, data_root):
     cols = reports.MART_KEYS + [m.name for m in reports.MART_MEASURES]
     expected = reports.mart_trips_summary(clean.stg_trips(t.raw_trips), zones)
     assert normalize(spark.table(table).select(*cols).collect()) == normalize(expected.collect())
+
+
+def test_streaming_directory_load(spark):
+    import pyarrow.parquet as pq
+
+    from tests.test_loading import _file_table
+
+    folder = tempfile.mkdtemp(prefix="landing-stream-")
+    pq.write_table(_file_table(5, 1), f"{folder}/yellow_tripdata_2020-01.parquet")
+    pq.write_table(_file_table(3, 3, fee_name="Airport_fee", extra=True), f"{folder}/yellow_tripdata_2020-03.parquet")
+    pq.write_table(_file_table(2, 6, drop="total_amount"), f"{folder}/yellow_tripdata_2020-06.parquet")
+    wh = Warehouse.fresh(spark).ensure(spark)
+    raw, log = wh.table("trips"), wh.table("trips_load_log")
+    ckpt = tempfile.mkdtemp(prefix="ckpt-")
+    trips.start_directory_load(spark, folder, raw, log, ckpt).awaitTermination()
+    assert dict(spark.table(raw).groupBy("source_file").count().collect()) == {
+        "yellow_tripdata_2020-01.parquet": 5, "yellow_tripdata_2020-03.parquet": 3}
+    failed = spark.table(log).where(F.col("event") == "failed").select("source_file").collect()
+    assert [r[0] for r in failed] == ["yellow_tripdata_2020-06.parquet"]
+    # A new month arrives in a subfolder with the older integer layout; restart.
+    os.makedirs(f"{folder}/2020")
+    pq.write_table(_file_table(4, 2), f"{folder}/2020/yellow_tripdata_2020-02.parquet")
+    trips.start_directory_load(spark, folder, raw, log, ckpt).awaitTermination()
+    counts = dict(spark.table(raw).groupBy("source_file").count().collect())
+    assert counts["yellow_tripdata_2020-02.parquet"] == 4 and sum(counts.values()) == 12
+    assert spark.table(raw).columns == RAW_NAMES
