@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import logging
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,9 @@ from meterflow.sources.landing_area import TableLanding
 from meterflow.sources.tables import Warehouse, replace_table, replace_view
 
 
+log = logging.getLogger("meterflow")
+
+
 class TripTables:
     """Readers for the tables under ``root``."""
 
@@ -80,11 +84,15 @@ def _as_of(t: TripTables, as_of: dt.date | str | None) -> dt.date | str:
 # ----------------------------------------------------------- cleaning
 
 def clean_trips(spark: SparkSession, root: str) -> DataFrame:
-    """Overwrite the cleaned table (grouped by source_file) from the raw rows."""
+    """Overwrite the cleaned table (grouped by source_file) from the raw rows
+    and log the raw, kept and removed counts."""
     t = TripTables(spark, root)
     wh = Warehouse.for_application(spark).ensure(spark)
     table = wh.table("cleaned_trips")
     replace_table(clean.clean_trips(t.raw_trips), table, partition_by=["source_file"], rebalance=True)
+    a = audits.clean_audit(t.raw_trips).first()
+    log.info("cleaned %s: raw=%d kept=%d removed=%d (%.2f%%)", table, a.raw_count, a.transformed_count,
+             a.filtered_out, a.filter_pct)
     return spark.table(table).select(*RAW_NAMES)
 
 
@@ -93,14 +101,26 @@ def stg_trips(spark: SparkSession, root: str) -> DataFrame:
     return replace_view(clean.stg_trips(TripTables(spark, root).raw_trips), "stg_trips")
 
 
-def ml_dataset(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
-    """Recent card and cash trips of the cleaned rows."""
+def _ml_rows(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
     t = TripTables(spark, root)
     return clean.ml_dataset(clean.clean_trips(t.raw_trips), _as_of(t, as_of))
 
 
+def ml_dataset(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Overwrite the ML table with recent card and cash trips of the cleaned
+    rows and log the cleaned and kept counts."""
+    t = TripTables(spark, root)
+    when = _as_of(t, as_of)
+    wh = Warehouse.for_application(spark).ensure(spark)
+    table = wh.table("trips_ml_data")
+    replace_table(_ml_rows(spark, root, when), table)
+    a = audits.ml_audit(clean.clean_trips(t.raw_trips), ml_window(when)).first()
+    log.info("ML table %s: cleaned=%d kept=%d (%.2f%%)", table, a.source_count, a.ml_count, a.kept_pct)
+    return spark.table(table)
+
+
 def ml_features(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
-    return clean.ml_features(ml_dataset(spark, root, as_of))
+    return clean.ml_features(_ml_rows(spark, root, as_of))
 
 
 def with_pickup_borough(spark: SparkSession, root: str) -> DataFrame:
@@ -300,12 +320,12 @@ def explain_trip_total_model(spark: SparkSession, root: str, as_of: dt.date | st
 
 def predict_trip_totals(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
     fitted, _ = stored_model(spark, root, as_of)
-    return model.predict(fitted, ml_dataset(spark, root, as_of))
+    return model.predict(fitted, _ml_rows(spark, root, as_of))
 
 
 def prediction_errors(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
     fitted, _ = stored_model(spark, root, as_of)
-    return model.prediction_errors(fitted, ml_dataset(spark, root, as_of), 100)
+    return model.prediction_errors(fitted, _ml_rows(spark, root, as_of), 100)
 
 
 def model_error_by_borough(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
