@@ -127,7 +127,8 @@ def landing_bytes_per_row(raw: DataFrame, objects: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("loaded_rows")
     )
     joined = sizes.join(rows, "source_file", "inner")
+    # Rounded half up to one decimal in integer arithmetic.
+    tenths = F.expr("(CAST(size_bytes AS BIGINT) * 20 + loaded_rows) div (2 * loaded_rows)")
     return joined.select(
-        "source_file", "size_bytes", "loaded_rows",
-        F.round(F.col("size_bytes") / F.col("loaded_rows"), 1).alias("bytes_per_row"),
+        "source_file", "size_bytes", "loaded_rows", (tenths.cast("double") / 10).alias("bytes_per_row")
     )

@@ -161,6 +161,7 @@ WITH sizes AS (
 ), r AS (
   SELECT source_file, COUNT(*) AS loaded_rows FROM raw_trips WHERE source_file IS NOT NULL GROUP BY 1
 )
-SELECT s.source_file, s.size_bytes, r.loaded_rows, round(s.size_bytes / r.loaded_rows, 1) AS bytes_per_row
+SELECT s.source_file, s.size_bytes, r.loaded_rows,
+       CAST((s.size_bytes * 20 + r.loaded_rows) // (2 * r.loaded_rows) AS DOUBLE) / 10 AS bytes_per_row
 FROM sizes s JOIN r ON s.source_file = r.source_file
 """
