@@ -1,14 +1,14 @@
 """Table refreshes: cleaned table, summary mart, dashboard views, weekly run.
 
 The mart is kept with a companion state table holding, per mart group, the
-exact decimal sums and counts behind its rounded measures. Both tables are
-partitioned by pickup year: a year of mart groups is a few million rows
-even for the full trip history, so rewriting one is cheap next to scanning
-trips. An incremental refresh aggregates only the newly loaded rows, adds
-their states to the stored states of the groups they touch, and rewrites
-only the year partitions those groups live in; every other partition is
-left as it was. Because the states are
-exact, an updated group equals a recomputation from all its rows.
+exact sums (whole units and millionths) and counts behind its rounded
+measures. Both tables are partitioned by pickup year: a year of mart groups
+is a few million rows even for the full trip history, so rewriting one is
+cheap next to scanning trips. An incremental refresh aggregates only the
+newly loaded rows, adds their states to the stored states of the groups
+they touch, and rewrites only the year partitions those groups live in;
+every other partition is left as it was. Because the states are exact, an
+updated group equals a recomputation from all its rows.
 """
 
 from __future__ import annotations
