@@ -2,8 +2,8 @@
 
 Report sums, averages and shares are computed on values taken to six
 decimals and rounded once, at the end, to two places. Each double is cast to
-``decimal(18,6)`` and summed as whole units and millionths in two bigint
-sums, so the partial and final aggregates Spark splits across tasks add
+a six-decimal value (``decimal(18,6)``, or ``decimal(28,6)`` from 10^11 up)
+and summed as whole units and millionths in two bigint sums, so the partial and final aggregates Spark splits across tasks add
 exactly and results do not depend on partitioning, task order or retries.
 An average is rounded in integer arithmetic from the exact sum and the
 count, so no intermediate quotient is ever rounded first.
@@ -21,36 +21,64 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MONEY = "decimal(18,6)"
+MONEY = "decimal(28,6)"
+# Values below this size fit ``decimal(18,6)``, whose arithmetic runs on longs.
+FAST_MONEY = "decimal(18,6)"
+FAST_LIMIT = 100_000_000_000
 
 
-def to_money(col: str | Column) -> Column:
-    """The value taken to six decimals; NULL for NULL, NaN or infinity."""
-    c = F.col(col) if isinstance(col, str) else col
-    return c.try_cast(MONEY)
+def _col(col: str | Column) -> Column:
+    return F.col(col) if isinstance(col, str) else col
+
+
+def _by_size(col: str | Column, fn) -> Column:
+    """``fn`` of the six-decimal value, on the long-backed decimal when the
+    value is small enough (NaN compares false and takes the wide branch)."""
+    c = _col(col)
+    return F.when(F.abs(c) < FAST_LIMIT, fn(c.try_cast(FAST_MONEY))).otherwise(fn(c.try_cast(MONEY)))
 
 
 def whole_units(col: str | Column) -> Column:
     """Whole units of the six-decimal value, truncated toward zero, as bigint."""
-    return to_money(col).cast("long")
+    return _by_size(col, lambda d: d.cast("long"))
 
 
 def micro_remainder(col: str | Column) -> Column:
     """The six-decimal value's part below one unit, in millionths, as bigint."""
-    d = to_money(col)
-    return ((d - d.cast("long")) * F.lit(1000000)).cast("long")
+    return _by_size(col, lambda d: ((d - d.cast("long")) * F.lit(1000000)).cast("long"))
+
+
+def has_money(col: str | Column) -> Column:
+    """True when the value can be taken to six decimals (finite, not NULL)."""
+    return _by_size(col, lambda d: d.isNotNull())
+
+
+# Below this many whole units a sum in millionths, doubled, still fits a
+# bigint, so the rounding can run in long arithmetic; above it, in decimals.
+LONG_SAFE_UNITS = 4_000_000_000_000
 
 
-def _micros_sql(hi: str, lo: str) -> str:
+def _micros(hi: str, lo: str, wide: bool) -> str:
     """Exact total in millionths from summed whole units and remainders."""
-    return f"(CAST(`{hi}` AS DECIMAL(38,0)) * 1000000 + `{lo}`)"
+    if wide:
+        return f"(CAST(`{hi}` AS DECIMAL(38,0)) * 1000000 + `{lo}`)"
+    return f"(`{hi}` * 1000000 + `{lo}`)"
+
+
+def _signed(m: str, q: str) -> str:
+    return f"CAST(CASE WHEN {m} < 0 THEN -{q} ELSE {q} END AS DOUBLE) / 100"
 
 
 def rounded_sum_expr(hi: str, lo: str) -> Column:
     """The exact sum rounded half away from zero to 2 places, as double."""
-    m = _micros_sql(hi, lo)
-    q = f"((abs({m}) + 5000) div 10000)"
-    return F.expr(f"CASE WHEN `{hi}` IS NOT NULL THEN CAST(CASE WHEN {m} < 0 THEN -{q} ELSE {q} END AS DOUBLE) / 100 END")
+    def cents(wide: bool) -> str:
+        m = _micros(hi, lo, wide)
+        return _signed(m, f"((abs({m}) + 5000) div 10000)")
+
+    return F.expr(
+        f"CASE WHEN `{hi}` IS NULL THEN NULL WHEN abs(`{hi}`) < {LONG_SAFE_UNITS} THEN {cents(False)} "
+        f"ELSE {cents(True)} END"
+    )
 
 
 def rounded_avg_expr(hi: str, lo: str, n: str) -> Column:
@@ -61,11 +89,13 @@ def rounded_avg_expr(hi: str, lo: str, n: str) -> Column:
     rounded half up, computed without any inexact division. NULL when
     ``n`` is 0.
     """
-    m = _micros_sql(hi, lo)
-    q = f"((2 * abs({m}) + 10000 * `{n}`) div (20000 * `{n}`))"
+    def cents(wide: bool) -> str:
+        m = _micros(hi, lo, wide)
+        return _signed(m, f"((2 * abs({m}) + 10000 * `{n}`) div (20000 * `{n}`))")
+
     return F.expr(
-        f"CASE WHEN `{n}` > 0 THEN "
-        f"CAST(CASE WHEN {m} < 0 THEN -{q} ELSE {q} END AS DOUBLE) / 100 END"
+        f"CASE WHEN `{n}` IS NULL OR `{n}` = 0 THEN NULL WHEN abs(`{hi}`) < {LONG_SAFE_UNITS} THEN {cents(False)} "
+        f"ELSE {cents(True)} END"
     )
 
 
@@ -143,7 +173,7 @@ def partial_aggs(measures: Sequence[Measure]) -> list[Column]:
         out.append(F.sum(whole_units(m.column)).alias(f"{m.name}__hi"))
         out.append(F.sum(micro_remainder(m.column)).alias(f"{m.name}__lo"))
         if m.kind == "avg":
-            out.append(F.count(to_money(m.column)).alias(f"{m.name}__n"))
+            out.append(F.count_if(has_money(m.column)).alias(f"{m.name}__n"))
     return out
 
 

@@ -100,3 +100,13 @@ def test_states_merge_to_the_same_result(spark):
     states = halves[0].groupBy("k").agg(*M.partial_aggs(ms)).unionByName(halves[1].groupBy("k").agg(*M.partial_aggs(ms)))
     merged = states.groupBy("k").agg(*M.merge_aggs(ms)).select("k", *M.finish(ms)).orderBy("k").collect()
     assert merged == direct
+
+
+def test_huge_sums_take_the_decimal_path(spark):
+    # Whole-unit sums above the bigint-safe bound round in decimals.
+    big = 3_000_000_000_000.25
+    df = spark.createDataFrame([(big,), (big,), (0.01,)], "x double")
+    out = M.aggregate(df, [], [M.money_sum("s", "x"), M.money_avg("a", "x")]).first()
+    total = Decimal("6000000000000.51")
+    assert out.s == float(total)
+    assert out.a == float((total / 3).quantize(CENT, rounding=ROUND_HALF_UP))
