@@ -199,7 +199,10 @@ def global_explain(spark: SparkSession, model: PipelineModel, model_path: str, d
         row["n"] = [n]
         yield pd_.DataFrame(row)
 
-    totals = _imputed(model, df).mapInPandas(partial, schema).agg(
+    # Scoring costs far more per row than moving a row's eleven doubles, so
+    # the rows are spread evenly over the cluster's cores before scoring.
+    spread = _imputed(model, df).repartition(2 * spark.sparkContext.defaultParallelism)
+    totals = spread.mapInPandas(partial, schema).agg(
         *[F.sum(c).alias(c) for c in FEATURES], F.sum("n").alias("n")
     )
     stacked = totals.select(

@@ -42,7 +42,11 @@ class GbtSettings:
     """Starting settings of the boosted trees.
 
     ``outlier_mads`` sets where training rows start to lose influence (see
-    ``robust_weight``).
+    ``robust_weight``). ``min_weight_fraction_per_node`` makes every leaf
+    hold that share of the total training weight, so down-weighted rows can
+    never form a leaf of their own (a leaf of outliers alone would predict
+    their totals whatever their weights); with at most 2^depth leaves a
+    share of 0.1% constrains nothing else.
     """
 
     max_iter: int = 20
@@ -50,6 +54,7 @@ class GbtSettings:
     step_size: float = 0.3
     max_bins: int = 128
     min_instances_per_node: int = 1
+    min_weight_fraction_per_node: float = 0.001
     outlier_mads: float = 25.0
     seed: int = 7
 
@@ -106,10 +111,13 @@ def robust_weight(train: DataFrame, mads: float) -> Column:
 def fit(train: DataFrame, settings: GbtSettings = GbtSettings()) -> PipelineModel:
     """Fit the imputing, assembling and boosted-tree stages on ``train``.
 
-    The input is persisted for the many passes the tree learner makes.
+    The tree learner makes several passes per tree over its input, so the
+    rows are first spread evenly over the cluster's cores (one shuffle of
+    twelve numbers per row) and persisted.
     """
     rows = train.select(*FEATURES, LABEL)
-    cached = rows.withColumn("__weight", robust_weight(rows, settings.outlier_mads)).persist(
+    balanced = rows.repartition(2 * train.sparkSession.sparkContext.defaultParallelism)
+    cached = balanced.withColumn("__weight", robust_weight(rows, settings.outlier_mads)).persist(
         StorageLevel.MEMORY_AND_DISK
     )
     try:
@@ -127,6 +135,7 @@ def fit(train: DataFrame, settings: GbtSettings = GbtSettings()) -> PipelineMode
                     stepSize=settings.step_size,
                     maxBins=settings.max_bins,
                     minInstancesPerNode=settings.min_instances_per_node,
+                    minWeightFractionPerNode=settings.min_weight_fraction_per_node,
                     seed=settings.seed,
                 ),
             ]
