@@ -31,6 +31,8 @@ CASES = {
     "late_rows_by_file": R.LATE_ROWS_BY_FILE_SQL,
     "duplicate_trip_rows": R.DUPLICATE_TRIP_ROWS_SQL,
     "unmatched_zone_trips": R.UNMATCHED_ZONE_TRIPS_SQL,
+    "publish_dashboard_views": R.DASHBOARD_VIEW_ROWS_SQL,
+    "landing_bytes_per_row": L.LANDING_BYTES_PER_ROW_SQL,
     "landing_files": L.LANDING_FILES_SQL,
     "loaded_files": L.LOADED_FILES_SQL,
     "pending_files": L.PENDING_FILES_SQL,
