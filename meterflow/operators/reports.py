@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions import measures as M
-from meterflow.operators.clean import clean_trips, stg_trips
 from meterflow.operators.enrich import with_pickup_borough, with_route_boroughs
 from meterflow.schema import PAYMENT_LABELS
 
@@ -192,8 +191,3 @@ DASHBOARD_VIEWS = {
     "payment_type_breakdown": lambda clean, zones: payment_type_breakdown(clean),
     "avg_fare_by_borough": avg_fare_by_borough,
 }
-
-
-def reports_from_raw(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Cleaned and staged views of the same raw rows."""
-    return clean_trips(raw), stg_trips(raw)
