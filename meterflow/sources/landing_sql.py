@@ -165,3 +165,40 @@ SELECT s.source_file, s.size_bytes, r.loaded_rows,
        CAST((s.size_bytes * 20 + r.loaded_rows) // (2 * r.loaded_rows) AS DOUBLE) / 10 AS bytes_per_row
 FROM sizes s JOIN r ON s.source_file = r.source_file
 """
+
+# The 19 required file columns with their DuckDB types, in the raw table's order.
+_REQUIRED = [
+    ("VendorID", "BIGINT"), ("tpep_pickup_datetime", "TIMESTAMP"), ("tpep_dropoff_datetime", "TIMESTAMP"),
+    ("passenger_count", "DOUBLE"), ("trip_distance", "DOUBLE"), ("RatecodeID", "DOUBLE"),
+    ("store_and_fwd_flag", "VARCHAR"), ("PULocationID", "BIGINT"), ("DOLocationID", "BIGINT"),
+    ("payment_type", "BIGINT"), ("fare_amount", "DOUBLE"), ("extra", "DOUBLE"), ("mta_tax", "DOUBLE"),
+    ("tip_amount", "DOUBLE"), ("tolls_amount", "DOUBLE"), ("improvement_surcharge", "DOUBLE"),
+    ("total_amount", "DOUBLE"), ("congestion_surcharge", "DOUBLE"), ("airport_fee", "DOUBLE"),
+]
+
+_REQUIRED_VALUES = ", ".join(f"('{n}', '{t}')" for n, t in _REQUIRED)
+
+
+def _layout_report(table: str) -> str:
+    return f"""
+SELECT f.source_file,
+       coalesce((SELECT list_sort(list(r.name)) FROM req r WHERE NOT EXISTS (
+                   SELECT 1 FROM (DESCRIBE {table}) d WHERE lower(d.column_name) = lower(r.name))),
+                []::VARCHAR[]) AS missing_columns,
+       coalesce((SELECT list_sort(list(d.column_name)) FROM (DESCRIBE {table}) d
+                 WHERE lower(d.column_name) <> 'source_file'
+                   AND NOT EXISTS (SELECT 1 FROM req r WHERE lower(r.name) = lower(d.column_name))),
+                []::VARCHAR[]) AS extra_columns,
+       coalesce((SELECT list_sort(list(r.name)) FROM req r JOIN (DESCRIBE {table}) d
+                   ON lower(d.column_name) = lower(r.name) WHERE d.column_type <> r.typ),
+                []::VARCHAR[]) AS cast_columns
+FROM (SELECT DISTINCT source_file FROM {table}) f
+"""
+
+
+LANDING_SCHEMA_REPORT_SQL = f"""
+WITH req(name, typ) AS (VALUES {_REQUIRED_VALUES}),
+     reports AS ({_layout_report('landing_trips')} UNION ALL {_layout_report('legacy_trips')})
+SELECT source_file, missing_columns, extra_columns, cast_columns, len(missing_columns) = 0 AS loadable
+FROM reports
+"""

@@ -33,6 +33,7 @@ CASES = {
     "unmatched_zone_trips": R.UNMATCHED_ZONE_TRIPS_SQL,
     "publish_dashboard_views": R.DASHBOARD_VIEW_ROWS_SQL,
     "landing_bytes_per_row": L.LANDING_BYTES_PER_ROW_SQL,
+    "landing_schema_report": L.LANDING_SCHEMA_REPORT_SQL,
     "landing_files": L.LANDING_FILES_SQL,
     "loaded_files": L.LOADED_FILES_SQL,
     "pending_files": L.PENDING_FILES_SQL,
