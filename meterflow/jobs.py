@@ -5,12 +5,11 @@ holding the tables as ``<root>/<name>.parquet``: ``raw_trips``,
 ``taxi_zones``, ``landing_objects`` (the landing-area listing) and
 ``landing_trips`` / ``legacy_trips`` (rows of the landing files, one table
 per file layout). Jobs return a DataFrame; those that maintain tables or
-models write them to the application's warehouse under the session's
+models write them to the warehouse of ``root`` under the session's
 ``spark.checkpoint.dir``.
 
-The as-of date of a run defaults to the last day of the newest monthly
-file loaded into the raw table, so reruns over the same data give the same
-answer; pass ``as_of`` to pin another date.
+The as-of date of a run, which sets the expected months and the model's
+window, defaults to the current date; pass ``as_of`` to pin another.
 """
 
 from __future__ import annotations
@@ -26,10 +25,10 @@ from pyspark.sql import functions as F
 from meterflow.functions.rules import ml_window
 from meterflow.operators import audits, clean, enrich, explain, model, reports
 from meterflow.plans import refresh
-from meterflow.schema import MONTHLY_FILE_PATTERN, RAW_NAMES
+from meterflow.schema import RAW_NAMES
 from meterflow.sources import conform, landing
 from meterflow.sources.landing_area import TableLanding
-from meterflow.sources.tables import Warehouse, replace_table, replace_view
+from meterflow.sources.tables import Warehouse, checkpoint_root, replace_table, replace_view
 
 
 log = logging.getLogger("meterflow")
@@ -65,20 +64,8 @@ class TripTables:
         return TableLanding(self.landing_objects, self.layouts)
 
 
-def default_as_of(raw: DataFrame) -> dt.date:
-    """Last day of the newest monthly file named in ``raw.source_file``."""
-    newest = (
-        raw.select("source_file").where(F.col("source_file").rlike(MONTHLY_FILE_PATTERN)).agg(F.max("source_file")).first()[0]
-    )
-    if newest is None:
-        return dt.date.today()
-    year, month = int(newest[16:20]), int(newest[21:23])
-    first_next = dt.date(year + month // 12, month % 12 + 1, 1)
-    return first_next - dt.timedelta(days=1)
-
-
-def _as_of(t: TripTables, as_of: dt.date | str | None) -> dt.date | str:
-    return as_of if as_of is not None else default_as_of(t.raw_trips)
+def _as_of(as_of: dt.date | str | None) -> dt.date | str:
+    return as_of if as_of is not None else dt.date.today()
 
 
 # ----------------------------------------------------------- cleaning
@@ -87,9 +74,9 @@ def clean_trips(spark: SparkSession, root: str) -> DataFrame:
     """Overwrite the cleaned table (grouped by source_file) from the raw rows
     and log the raw, kept and removed counts."""
     t = TripTables(spark, root)
-    wh = Warehouse.for_application(spark).ensure(spark)
+    wh = Warehouse.for_root(spark, root).ensure(spark)
     table = wh.table("cleaned_trips")
-    replace_table(clean.clean_trips(t.raw_trips), table, partition_by=["source_file"], rebalance=True)
+    replace_table(clean.clean_trips(t.raw_trips), table, partition_by=["source_file"], rebalance=True, path=wh.path("cleaned_trips"))
     a = audits.clean_audit(t.raw_trips).first()
     log.info("cleaned %s: raw=%d kept=%d removed=%d (%.2f%%)", table, a.raw_count, a.transformed_count,
              a.filtered_out, a.filter_pct)
@@ -103,17 +90,17 @@ def stg_trips(spark: SparkSession, root: str) -> DataFrame:
 
 def _ml_rows(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
     t = TripTables(spark, root)
-    return clean.ml_dataset(clean.clean_trips(t.raw_trips), _as_of(t, as_of))
+    return clean.ml_dataset(clean.clean_trips(t.raw_trips), _as_of(as_of))
 
 
 def ml_dataset(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Overwrite the ML table with recent card and cash trips of the cleaned
     rows and log the cleaned and kept counts."""
     t = TripTables(spark, root)
-    when = _as_of(t, as_of)
-    wh = Warehouse.for_application(spark).ensure(spark)
+    when = _as_of(as_of)
+    wh = Warehouse.for_root(spark, root).ensure(spark)
     table = wh.table("trips_ml_data")
-    replace_table(_ml_rows(spark, root, when), table)
+    replace_table(_ml_rows(spark, root, when), table, path=wh.path("trips_ml_data"))
     a = audits.ml_audit(clean.clean_trips(t.raw_trips), ml_window(when)).first()
     log.info("ML table %s: cleaned=%d kept=%d (%.2f%%)", table, a.source_count, a.ml_count, a.kept_pct)
     return spark.table(table)
@@ -172,9 +159,9 @@ def avg_fare_by_borough(spark: SparkSession, root: str) -> DataFrame:
 def mart_trips_summary(spark: SparkSession, root: str) -> DataFrame:
     """Overwrite the hourly summary mart (and its exact state table)."""
     t = TripTables(spark, root)
-    wh = Warehouse.for_application(spark).ensure(spark)
+    wh = Warehouse.for_root(spark, root).ensure(spark)
     mart, state = wh.table("mart_trips_summary"), wh.table("mart_trips_summary_state")
-    refresh.build_mart(spark, clean.stg_trips(t.raw_trips), t.taxi_zones, mart, state)
+    refresh.build_mart(spark, clean.stg_trips(t.raw_trips), t.taxi_zones, mart, state, wh.location)
     return spark.table(mart).select(*reports.MART_KEYS, *[m.name for m in reports.MART_MEASURES])
 
 
@@ -207,7 +194,7 @@ def clean_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def ml_audit(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
     t = TripTables(spark, root)
-    return audits.ml_audit(clean.clean_trips(t.raw_trips), ml_window(_as_of(t, as_of)))
+    return audits.ml_audit(clean.clean_trips(t.raw_trips), ml_window(_as_of(as_of)))
 
 
 def table_row_count(spark: SparkSession, root: str) -> DataFrame:
@@ -257,17 +244,17 @@ def pending_files(spark: SparkSession, root: str) -> DataFrame:
 
 def missing_months(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
     t = TripTables(spark, root)
-    return landing.missing_months(t.raw_trips, _as_of(t, as_of))
+    return landing.missing_months(t.raw_trips, _as_of(as_of))
 
 
 def missing_landing_months(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
     t = TripTables(spark, root)
-    return landing.missing_landing_months(t.landing_objects, _as_of(t, as_of))
+    return landing.missing_landing_months(t.landing_objects, _as_of(as_of))
 
 
 def load_status_by_month(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
     t = TripTables(spark, root)
-    return landing.load_status_by_month(t.raw_trips, t.landing_objects, _as_of(t, as_of))
+    return landing.load_status_by_month(t.raw_trips, t.landing_objects, _as_of(as_of))
 
 
 def conform_trips(spark: SparkSession, root: str) -> DataFrame:
@@ -288,7 +275,7 @@ def reupload_conflicts(spark: SparkSession, root: str) -> DataFrame:
 def model_dir_for(spark: SparkSession, root: str) -> str:
     """Default model folder for the data under ``root``."""
     key = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
-    return f"{Warehouse.for_application(spark).location}/models/trip_total_{key}"
+    return f"{checkpoint_root(spark)}/meterflow_models/trip_total_{key}"
 
 
 def stored_model(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> tuple[PipelineModel, str]:

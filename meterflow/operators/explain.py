@@ -27,7 +27,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.operators.model import IMPUTED_PREFIX
+from meterflow.operators.model import IMPUTED_PREFIX, PARTITION_ROWS
 from meterflow.schema import FEATURES
 
 
@@ -200,8 +200,8 @@ def global_explain(spark: SparkSession, model: PipelineModel, model_path: str, d
         yield pd_.DataFrame(row)
 
     # Scoring costs far more per row than moving a row's eleven doubles, so
-    # the rows are spread evenly over the cluster's cores before scoring.
-    spread = _imputed(model, df).repartition(2 * spark.sparkContext.defaultParallelism)
+    # the rows are spread into even partitions before scoring.
+    spread = _imputed(model, df).repartition(max(1, math.ceil(df.count() / PARTITION_ROWS)))
     totals = spread.mapInPandas(partial, schema).agg(
         *[F.sum(c).alias(c) for c in FEATURES], F.sum("n").alias("n")
     )

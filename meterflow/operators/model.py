@@ -20,6 +20,8 @@ kept rather than deleted.
 from __future__ import annotations
 
 import datetime as dt
+import logging
+import math
 import uuid
 from dataclasses import dataclass
 
@@ -33,9 +35,13 @@ from pyspark.sql import functions as F
 from meterflow.schema import FEATURES, LABEL, PREDICTION, RAW_NAMES
 
 IMPUTED_PREFIX = "__imputed_"
+#: Rows in one partition of a model's input: about 10 MB.
+PARTITION_ROWS = 100_000
 HOLDOUT_PERCENT = 20
 SPLIT_SEED = 20240601
 
+log = logging.getLogger("meterflow")
+
 
 @dataclass(frozen=True)
 class GbtSettings:
@@ -108,19 +114,29 @@ def robust_weight(train: DataFrame, mads: float) -> Column:
     return F.when(distance <= limit, F.lit(1.0)).otherwise(F.pow(F.lit(limit) / distance, 2))
 
 
+def spread_rows(rows: DataFrame) -> DataFrame:
+    """``rows`` in partitions of about ``PARTITION_ROWS``, the same on any cluster.
+
+    Neither the number of partitions nor the order within them depends on
+    cores or on how the input was split, so equal rows give equal models.
+    """
+    parts = max(1, math.ceil(rows.count() / PARTITION_ROWS))
+    return rows.repartition(parts, *rows.columns).sortWithinPartitions(*rows.columns)
+
+
 def fit(train: DataFrame, settings: GbtSettings = GbtSettings()) -> PipelineModel:
     """Fit the imputing, assembling and boosted-tree stages on ``train``.
 
     The tree learner makes several passes per tree over its input, so the
-    rows are first spread evenly over the cluster's cores (one shuffle of
-    twelve numbers per row) and persisted.
+    rows are first spread into even partitions (one shuffle of twelve numbers
+    per row) and persisted. Raises ValueError if there are no rows.
     """
-    rows = train.select(*FEATURES, LABEL)
-    balanced = rows.repartition(2 * train.sparkSession.sparkContext.defaultParallelism)
-    cached = balanced.withColumn("__weight", robust_weight(rows, settings.outlier_mads)).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    spread = spread_rows(train.select(*FEATURES, LABEL)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        if spread.isEmpty():
+            raise ValueError("no trips to train on: the training window holds no rows")
+        cached = spread.withColumn("__weight", robust_weight(spread, settings.outlier_mads))
+        log.info("training rows with less weight: %d", cached.where("__weight < 1").count())
         pipeline = Pipeline(
             stages=[
                 imputer_for(cached),
@@ -142,7 +158,7 @@ def fit(train: DataFrame, settings: GbtSettings = GbtSettings()) -> PipelineMode
         )
         return pipeline.fit(cached)
     finally:
-        cached.unpersist()
+        spread.unpersist()
 
 
 def predict(model: PipelineModel, df: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ partition.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -128,9 +130,9 @@ def avg_fare_by_borough(clean: DataFrame, zones: DataFrame) -> DataFrame:
     return out.orderBy(F.desc("avg_fare"), F.asc("pickup_borough"))
 
 
-def mart_keys(routed: DataFrame) -> DataFrame:
-    """Staged trips with both boroughs, projected to the mart's grouping keys
-    and the measured columns."""
+def mart_keys(routed: DataFrame, more: Sequence[str] = ()) -> DataFrame:
+    """Staged trips with both boroughs, projected to the mart's grouping keys,
+    the measured columns and ``more``."""
     ts = F.col("pickup_datetime")
     return routed.select(
         F.to_date(ts).alias("trip_date"),
@@ -143,13 +145,14 @@ def mart_keys(routed: DataFrame) -> DataFrame:
         "total_amount",
         "trip_distance",
         "tip_amount",
+        *more,
     )
 
 
-def mart_states(stg: DataFrame, zones: DataFrame) -> DataFrame:
-    """Exact, mergeable mart states (sums and counts) per mart group."""
-    keyed = mart_keys(with_route_boroughs(stg, zones))
-    return keyed.groupBy(*MART_KEYS).agg(*M.partial_aggs(MART_MEASURES))
+def mart_states(stg: DataFrame, zones: DataFrame, more_keys: Sequence[str] = ()) -> DataFrame:
+    """Exact, mergeable mart states (sums and counts) per mart group and ``more_keys``."""
+    keyed = mart_keys(with_route_boroughs(stg, zones), more_keys)
+    return keyed.groupBy(*MART_KEYS, *more_keys).agg(*M.partial_aggs(MART_MEASURES))
 
 
 def finish_mart(states: DataFrame) -> DataFrame:

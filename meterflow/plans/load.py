@@ -123,7 +123,7 @@ def _append_files(spark: SparkSession, raw_table: str, log_table: str, read: Fil
     except Exception as exc:
         if len(names) == 1:
             repair_partial_loads(spark, raw_table, log_table)
-            return {names[0]: f"{type(exc).__name__}: {str(exc)[:500]}"}
+            return {names[0]: f"{type(exc).__name__}: {exc}"}
     # A failed batch left no committed rows or will be repaired; retry singly.
     repair_partial_loads(spark, raw_table, log_table)
     failures: dict[str, str] = {}

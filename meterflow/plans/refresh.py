@@ -1,14 +1,14 @@
 """Table refreshes: cleaned table, summary mart, dashboard views, weekly run.
 
-The mart is kept with a companion state table holding, per mart group, the
-exact sums (whole units and millionths) and counts behind its rounded
-measures. Both tables are partitioned by pickup year: a year of mart groups
-is a few million rows even for the full trip history, so rewriting one is
-cheap next to scanning trips. An incremental refresh aggregates only the
-newly loaded rows, adds their states to the stored states of the groups
-they touch, and rewrites only the year partitions those groups live in;
-every other partition is left as it was. Because the states are exact, an
-updated group equals a recomputation from all its rows.
+The mart is kept with a companion state table holding, per monthly file and
+mart group, the exact sums (whole units and millionths) and counts behind its
+rounded measures. The mart is partitioned by pickup year: a year of groups is
+a few million rows even for the full trip history, so rewriting one is cheap
+next to scanning trips. An incremental refresh aggregates only the newly
+loaded files, stores their states as partitions of their own, and rewrites
+only the year partitions of the mart that they touch. Because the states are
+exact, an updated group equals a recomputation from all its rows; because a
+file's states replace whatever is stored for it, a refresh can be repeated.
 """
 
 from __future__ import annotations
@@ -30,12 +30,13 @@ from meterflow.sources.tables import (
     append,
     drop_file_partition,
     overwrite_partitions,
-    overwrite_partitions_staged,
     replace_table,
     replace_view,
+    table_exists,
 )
 
 MART_PARTITIONS = ["year"]
+STATE_PARTITION = "source_file"
 
 
 @dataclass(frozen=True)
@@ -61,15 +62,30 @@ class TripTableNames:
         )
 
 
-def rebuild_cleaned(spark: SparkSession, raw_table: str, cleaned_table: str) -> DataFrame:
+def _log_done(spark: SparkSession, log_table: str | None, event: str) -> None:
+    """Log that all loaded files have been through ``event``."""
+    if log_table and table_exists(spark, log_table):
+        write_log(spark, log_table, [(n, event, None, None) for n in _files_without(spark, log_table, event)])
+
+
+def _files_without(spark: SparkSession, log_table: str, event: str) -> list[str]:
+    """Loaded files that the log does not show to have been through ``event``."""
+    log = spark.table(log_table)
+    done = {r[0] for r in log.where(F.col("event") == event).select("source_file").distinct().collect()}
+    return sorted(set(loaded_in_log(spark, log_table)) - done)
+
+
+def rebuild_cleaned(spark: SparkSession, raw_table: str, cleaned_table: str, log_table: str | None = None) -> DataFrame:
     """Overwrite the cleaned table from the raw table, grouped by source_file.
 
+    The files are logged as cleaned, so a later append leaves them alone.
     Returns the cleaning audit (raw, kept and removed counts and share).
     """
     raw = spark.table(raw_table)
     # The raw table is partitioned by source_file, so its scan is already
     # grouped by file and needs no shuffle before the partitioned write.
     replace_table(clean_trips(raw), cleaned_table, partition_by=["source_file"])
+    _log_done(spark, log_table, "cleaned")
     return clean_audit(raw)
 
 
@@ -80,10 +96,7 @@ def append_cleaned_files(spark: SparkSession, raw_table: str, cleaned_table: str
     their raw partitions only. A partition left by an interrupted clean
     append is dropped first, so each file's cleaned rows land once.
     """
-    loaded = set(loaded_in_log(spark, log_table))
-    log = spark.table(log_table)
-    cleaned = {r[0] for r in log.where(F.col("event") == "cleaned").select("source_file").distinct().collect()}
-    todo = sorted(loaded - cleaned)
+    todo = _files_without(spark, log_table, "cleaned")
     if not todo:
         return []
     for name in todo:
@@ -98,44 +111,39 @@ def _state_columns() -> list[str]:
     return M.state_columns(MART_MEASURES)
 
 
-def build_mart(spark: SparkSession, stg: DataFrame, zones: DataFrame, mart_table: str, state_table: str) -> None:
-    """Overwrite the mart and its state table from staged trips."""
-    states = mart_states(stg, zones)
-    ordered = [c for c in MART_KEYS if c not in MART_PARTITIONS] + _state_columns() + MART_PARTITIONS
-    replace_table(states.select(*ordered), state_table, partition_by=MART_PARTITIONS)
-    stored = spark.table(state_table)
-    mart = finish_mart(stored)
+def build_mart(
+    spark: SparkSession, stg: DataFrame, zones: DataFrame, mart_table: str, state_table: str, location: str | None = None
+) -> None:
+    """Overwrite the mart and its state table from staged trips, under ``location`` if given."""
+    states = mart_states(stg, zones, [STATE_PARTITION])
+    at = {name: f"{location}/{name}" if location else None for name in ("mart_state", "mart")}
+    replace_table(states.select(*MART_KEYS, *_state_columns(), STATE_PARTITION), state_table, partition_by=[STATE_PARTITION], path=at["mart_state"])
+    mart = finish_mart(_all_states(spark.table(state_table)))
     mart_cols = [c for c in mart.columns if c not in MART_PARTITIONS] + MART_PARTITIONS
-    replace_table(mart.select(*mart_cols), mart_table, partition_by=MART_PARTITIONS)
+    replace_table(mart.select(*mart_cols), mart_table, partition_by=MART_PARTITIONS, path=at["mart"])
 
 
 def upsert_mart(spark: SparkSession, new_stg: DataFrame, zones: DataFrame, mart_table: str, state_table: str) -> int:
-    """Add newly loaded staged rows to the mart; returns the groups touched.
+    """Bring the mart up to date with newly loaded files; returns the groups touched.
 
-    Only the new rows are aggregated. Their states are merged with the
-    stored states of the same groups (NULL keys match NULL keys), and the
-    year partitions holding touched groups are rewritten with the
-    merged groups plus their untouched neighbours.
+    ``new_stg`` holds all staged rows of those files. Only they are
+    aggregated. Their states replace the files' own state partitions, and the
+    mart's year partitions with touched groups are rewritten from the states
+    of all files, so a repeat after a stop at any point gives the same mart.
     """
-    delta = mart_states(new_stg, zones).persist()
+    delta = mart_states(new_stg, zones, [STATE_PARTITION]).persist()
     try:
-        touched = delta.count()
+        touched = delta.select(*MART_KEYS).distinct().count()
         if touched == 0:
             return 0
         years = touched_years(delta)
-        merged = _merge_states(_old_in_parts(spark, state_table, years), delta)
-        ordered = [c for c in MART_KEYS if c not in MART_PARTITIONS] + _state_columns() + MART_PARTITIONS
-        overwrite_partitions_staged(merged.select(*ordered), state_table, _staging(state_table))
-        overwrite_partitions(finish_mart(in_years(spark.table(state_table), years)), mart_table)
+        overwrite_partitions(delta.select(*MART_KEYS, *_state_columns(), STATE_PARTITION), state_table)
+        overwrite_partitions(finish_mart(_all_states(in_years(spark.table(state_table), years))), mart_table)
         return touched
     finally:
         delta.unpersist()
 
 
-def _staging(table: str) -> str:
-    return table[:-1] + "_staging`" if table.endswith("`") else table + "_staging"
-
-
 def touched_years(delta: DataFrame) -> list:
     """Distinct pickup years of ``delta``: at most one per calendar year a
     timestamp can hold, so the list brought to the driver is small."""
@@ -152,17 +160,9 @@ def in_years(df: DataFrame, years: list) -> DataFrame:
     return df.where(cond)
 
 
-def _old_in_parts(spark: SparkSession, state_table: str, parts: list) -> DataFrame:
-    """Stored states in the year partitions listed in ``parts``."""
-    return in_years(spark.table(state_table), parts)
-
-
-def _merge_states(old: DataFrame, delta: DataFrame) -> DataFrame:
-    """Add states group by group: a union followed by a re-aggregation, which
-    treats NULL keys as equal and keeps every group of either side."""
-    cols = _state_columns()
-    both = old.select(*MART_KEYS, *cols).unionByName(delta.select(*MART_KEYS, *cols))
-    return both.groupBy(*MART_KEYS).agg(*M.merge_aggs(MART_MEASURES))
+def _all_states(states: DataFrame) -> DataFrame:
+    """One state for each group, added up over the files that have rows of it."""
+    return states.groupBy(*MART_KEYS).agg(*M.merge_aggs(MART_MEASURES))
 
 
 def publish_dashboard_views(clean: DataFrame, zones: DataFrame) -> dict[str, DataFrame]:
@@ -183,10 +183,11 @@ def weekly_refresh(
     """
     report = load_new_files(spark, landing, tables.raw, tables.log)
     files_loaded = report.where(F.col("status") == "loaded").count()
-    audit = rebuild_cleaned(spark, tables.raw, tables.cleaned).first()
+    audit = rebuild_cleaned(spark, tables.raw, tables.cleaned, tables.log).first()
     cleaned = spark.table(tables.cleaned)
     stg = replace_view(stg_trips(spark.table(tables.raw)), "stg_trips")
     build_mart(spark, stg, zones, tables.mart, tables.mart_state)
+    _log_done(spark, tables.log, "merged")
     publish_dashboard_views(cleaned, zones)
     passed = gate_passed(quality_gate(cleaned, zones))
     ml_count = None
@@ -214,10 +215,12 @@ def load_and_append_cleaned(spark: SparkSession, landing, tables: TripTableNames
 
 def load_and_upsert_mart(spark: SparkSession, landing, zones: DataFrame, tables: TripTableNames) -> DataFrame:
     """Load pending files into the raw table, then upsert the mart groups
-    their rows touch. Returns the mart."""
-    report = load_new_files(spark, landing, tables.raw, tables.log)
-    new_files = [r[0] for r in report.where(F.col("status") == "loaded").select("source_file").collect()]
+    their rows touch, those of files a stopped run had left out included.
+    Returns the mart."""
+    load_new_files(spark, landing, tables.raw, tables.log)
+    new_files = _files_without(spark, tables.log, "merged")
     if new_files:
         new_rows = spark.table(tables.raw).where(F.col("source_file").isin(new_files))
         upsert_mart(spark, stg_trips(new_rows), zones, tables.mart, tables.mart_state)
+        write_log(spark, tables.log, [(n, "merged", None, None) for n in new_files])
     return spark.table(tables.mart).select(*MART_KEYS, *[m.name for m in MART_MEASURES])

@@ -81,4 +81,4 @@ PAYMENT_LABELS: dict[int, str] = {
 # Monthly files are named after the month of trips they publish.
 MONTHLY_FILE_PREFIX = "yellow_tripdata_"
 MONTHLY_FILE_SUFFIX = ".parquet"
-MONTHLY_FILE_PATTERN = r"^yellow_tripdata_(\d{4})-(\d{2})\.parquet$"
+MONTHLY_FILE_PATTERN = r"^yellow_tripdata_(\d{4})-(0[1-9]|1[0-2])\.parquet$"

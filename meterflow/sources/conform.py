@@ -37,8 +37,10 @@ def _by_lower_name(schema: T.StructType) -> dict[str, T.StructField]:
 def _convert(field: T.StructField, target: T.DataType, session_tz: str) -> Column:
     col = F.col(f"`{field.name}`")
     if isinstance(field.dataType, T.TimestampType) and isinstance(target, T.TimestampNTZType):
-        # An instant becomes its UTC wall-clock time, whatever the session zone.
-        return F.convert_timezone(F.lit(session_tz), F.lit("UTC"), col.cast("timestamp_ntz"))
+        # An instant becomes its UTC wall-clock time, counted from the epoch: going
+        # through local time would merge the two hours of an autumn clock change.
+        seconds = (F.unix_micros(col).cast("decimal(24,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+        return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
     if field.dataType == target:
         return col
     return col.cast(target)

@@ -97,7 +97,7 @@ class DirectoryLanding:
 
 
 def _unreadable(exc: Exception) -> str:
-    return f"unreadable: {type(exc).__name__}: {str(exc)[:500]}"
+    return f"unreadable: {type(exc).__name__}: {exc}"
 
 
 def read_parquet_files(spark: SparkSession, paths: dict[str, str]) -> FileRows:

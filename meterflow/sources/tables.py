@@ -9,6 +9,7 @@ written file can be dropped as a unit.
 from __future__ import annotations
 
 import contextlib
+import hashlib
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -45,12 +46,11 @@ class Warehouse:
     location: str
 
     @classmethod
-    def for_application(cls, spark: SparkSession, prefix: str = "meterflow") -> Warehouse:
-        """The warehouse of this Spark application: repeated jobs in one
-        application refresh the same tables, and no application reuses the
-        folders of another."""
-        app = "".join(ch if ch.isalnum() else "_" for ch in spark.sparkContext.applicationId)
-        name = f"{prefix}_{app}".lower()
+    def for_root(cls, spark: SparkSession, root: str, prefix: str = "meterflow") -> Warehouse:
+        """The lasting warehouse of the data under ``root``: every application
+        that runs a job over it replaces the same tables and finds the same
+        stored model, and other data has tables of its own."""
+        name = f"{prefix}_{hashlib.sha1(root.rstrip('/').encode()).hexdigest()[:12]}"
         return cls(name, f"{checkpoint_root(spark)}/{name}.db")
 
     @classmethod
@@ -102,7 +102,7 @@ def append_raw(df: DataFrame, table: str, rebalance: bool = False) -> None:
 
 
 def replace_table(
-    df: DataFrame, table: str, partition_by: list[str] | None = None, rebalance: bool = False
+    df: DataFrame, table: str, partition_by: list[str] | None = None, rebalance: bool = False, path: str | None = None
 ) -> None:
     """Full refresh of ``table`` from ``df``.
 
@@ -114,12 +114,16 @@ def replace_table(
     so use it for large inputs whose tasks mix many partitions; leave it off
     when ``df`` already arrives grouped by the partition columns or is small.
     ``df`` must not read ``table`` itself; checkpoint it first if it does.
+    With ``path`` the files live there and a session whose catalog does not
+    know the table yet takes them over.
     """
     if partition_by and rebalance:
         df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if path:
+        writer = writer.option("path", path)
     writer.saveAsTable(table)
 
 
@@ -168,6 +172,10 @@ def drop_file_partition(spark: SparkSession, table: str, source_file: str) -> No
 
 
 def replace_view(df: DataFrame, name: str) -> DataFrame:
-    """Publish ``df`` as a view for dashboards and return the view."""
+    """Publish ``df`` as a view for dashboards and return the view.
+
+    Other sessions of the application read it as ``global_temp.<name>``.
+    """
     df.createOrReplaceTempView(name)
+    df.createOrReplaceGlobalTempView(name)
     return df.sparkSession.table(name)

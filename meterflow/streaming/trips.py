@@ -11,8 +11,8 @@ pickup still updates its own group, and nothing is dropped for lateness.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
-from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +34,7 @@ from meterflow.sources.landing_area import read_parquet_files
 from meterflow.sources.tables import (
     append_raw,
     ensure_raw_table,
+    overwrite_partitions,
     overwrite_partitions_staged,
     replace_table,
     table_exists,
@@ -41,6 +42,8 @@ from meterflow.sources.tables import (
 
 DEMAND_MEASURES = [M.count(), M.money_avg("avg_fare", "total_amount"), M.money_sum("total_revenue", "total_amount")]
 MART_PARTITIONS = ["year"]
+#: The default trigger: take in what has arrived, then stop. Pass ``{"processingTime": "1 minute"}`` to keep running.
+ONCE = {"availableNow": True}
 
 
 def read_raw_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -51,7 +54,7 @@ def read_raw_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(path)
 
 
-def start_clean_trips(raw_stream: DataFrame, output_path: str, checkpoint: str) -> StreamingQuery:
+def start_clean_trips(raw_stream: DataFrame, output_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Append cleaned rows to a Parquet table at ``output_path``, by source_file.
 
     The file sink commits each micro-batch to its log once, so a restart
@@ -64,12 +67,12 @@ def start_clean_trips(raw_stream: DataFrame, output_path: str, checkpoint: str)
         .outputMode("append")
         .partitionBy("source_file")
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or ONCE))
         .start(output_path)
     )
 
 
-def start_demand_over_time(raw_stream: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
+def start_demand_over_time(raw_stream: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep the daily demand report in ``table`` current.
 
     The state store holds one exact state per pickup date; each micro-batch
@@ -86,7 +89,7 @@ def start_demand_over_time(raw_stream: DataFrame, table: str, checkpoint: str) -
         states.writeStream.outputMode("complete")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or ONCE))
         .start()
     )
 
@@ -95,7 +98,7 @@ def _mart_columns() -> list[str]:
     return [c for c in MART_KEYS if c not in MART_PARTITIONS] + [m.name for m in MART_MEASURES] + MART_PARTITIONS
 
 
-def start_mart_trips_summary(raw_stream: DataFrame, zones: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
+def start_mart_trips_summary(raw_stream: DataFrame, zones: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep the hourly summary mart in ``table`` current as raw rows stream in.
 
     Staged rows join the static zone lookup (broadcast) and are aggregated
@@ -128,7 +131,7 @@ def start_mart_trips_summary(raw_stream: DataFrame, zones: DataFrame, table: str
         states.writeStream.outputMode("update")
         .foreachBatch(upsert)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or ONCE))
         .start()
     )
 
@@ -141,62 +144,66 @@ def _null_safe(left: str, right: str, cols: Sequence[str]):
     return cond
 
 
-@dataclass
-class StreamingLoad:
-    """A running file-stream load and the layouts that could not be used."""
-
-    query: StreamingQuery | None
-    rejected: dict[int, str] = field(default_factory=dict)
-
-
-def start_trip_load(layout_streams: Sequence[DataFrame], raw_table: str, log_table: str, checkpoint: str) -> StreamingLoad:
-    """Load landing files as they arrive, each file exactly once.
-
-    ``layout_streams`` are file streams, one per file layout, each read with
-    its own schema; a landing file is one stream file, so its rows arrive in
-    a single micro-batch. Each layout is conformed to the raw columns; a
-    layout lacking required columns is rejected and reported. In every
-    micro-batch, files whose name the raw table already holds are skipped
-    whole, and the others are appended under the same start/loaded log as
-    the batch loader, after repairing any append a crash interrupted.
+def start_trip_load(
+    layout_streams: Sequence[DataFrame], raw_table: str, log_table: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Load landing rows as they arrive, each monthly file whole and once.
+
+    ``layout_streams`` are streams of landing rows, one per file layout, that
+    name their monthly file in ``source_file``. A month may be spread over
+    many stream files and micro-batches. Each micro-batch is first stored
+    beside the checkpoint under its number; then the raw table's partition of
+    every month in it is replaced by all that the stream has stored for that
+    month. A batch that is repeated after a stop thus writes the same rows
+    again. Months that the raw table held before the stream brought them are
+    skipped whole. Sessions that have read the table refresh it to see what a
+    running stream has replaced. A layout without the required columns adds nothing, and
+    its files are logged as ``failed``.
     """
-    rejected: dict[int, str] = {}
-    conformed = None
-    for i, s in enumerate(layout_streams):
+    spark = layout_streams[0].sparkSession
+    parts = []
+    for stream in layout_streams:
         try:
-            c = conform_trips(s)
+            parts.append(conform_trips(stream).select(*RAW_NAMES, F.lit(None).cast("string").alias("__rejected")))
         except MissingColumns as exc:
-            rejected[i] = str(exc)
-            continue
-        conformed = c if conformed is None else conformed.unionByName(c)
-    if conformed is None:
-        return StreamingLoad(None, rejected)
-    spark = conformed.sparkSession
+            name = F.col("source_file") if "source_file" in stream.columns else F.col("_metadata.file_name")
+            empty = [F.lit(None).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA if f.name != "source_file"]
+            parts.append(stream.select(*empty, name.alias("source_file"), F.lit(str(exc)).alias("__rejected")))
+    arriving = functools.reduce(DataFrame.unionByName, parts)
     ensure_raw_table(spark, raw_table)
     ensure_log(spark, log_table)
+    stored = f"{checkpoint.rstrip('/')}-arrived"
 
     def load(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
+        named = batch.where(F.col("source_file").isNotNull())
+        named.where("__rejected is null").drop("__rejected").write.mode("overwrite").parquet(f"{stored}/batch={batch_id}")
+        failed = named.where("__rejected is not null").select("source_file", "__rejected").distinct().collect()
+        write_log(s, log_table, [(r[0], "failed", 0, r[1]) for r in failed])
         repair_partial_loads(s, raw_table, log_table)
-        counts = {r[0]: r[1] for r in batch.groupBy("source_file").count().collect() if r[0] is not None}
-        if not counts:
+        arrived = s.read.schema(RAW_SCHEMA).option("recursiveFileLookup", "true")
+        names = sorted(r[0] for r in arrived.parquet(f"{stored}/batch={batch_id}").select("source_file").distinct().collect())
+        if not names:
             return
-        present = s.table(raw_table).where(F.col("source_file").isin(list(counts))).select("source_file").distinct()
-        loaded = {r[0] for r in present.collect()}
-        new = sorted(n for n in counts if n not in loaded)
-        if not new:
+        held = {r[0] for r in s.table(raw_table).where(F.col("source_file").isin(names)).select("source_file").distinct().collect()}
+        own = {r[0] for r in s.table(log_table).where("event = 'streaming'").select("source_file").distinct().collect()}
+        mine = [n for n in names if n not in held or n in own]
+        if not mine:
             return
-        write_log(s, log_table, [(n, "started", counts[n], None) for n in new])
-        append_raw(batch.where(F.col("source_file").isin(new)).select(*RAW_NAMES), raw_table)
-        write_log(s, log_table, [(n, "loaded", counts[n], None) for n in new])
+        # named before any row is written, so that a later batch knows the month as its own
+        write_log(s, log_table, [(n, "streaming", None, None) for n in mine if n not in own])
+        rows = arrived.parquet(stored).where(F.col("source_file").isin(mine))
+        counts = {r[0]: r[1] for r in rows.groupBy("source_file").count().collect()}
+        write_log(s, log_table, [(n, "started", counts[n], None) for n in mine])
+        overwrite_partitions(rows, raw_table)
+        write_log(s, log_table, [(n, "loaded", counts[n], None) for n in mine])
 
-    query = (
-        conformed.writeStream.foreachBatch(load)
+    return (
+        arriving.writeStream.foreachBatch(load)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or ONCE))
         .start()
     )
-    return StreamingLoad(query, rejected)
 
 
 def start_directory_load(
@@ -206,6 +213,7 @@ def start_directory_load(
     log_table: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     """Load monthly Parquet files as they land under ``landing_path``.
 
@@ -254,6 +262,6 @@ def start_directory_load(
     return (
         listing.writeStream.foreachBatch(load)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or ONCE))
         .start()
     )

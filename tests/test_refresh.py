@@ -47,6 +47,37 @@ def test_mart_upsert_equals_rebuild(spark, staged):
     assert old_rows <= {tuple(r) for r in spark.table(names.mart).collect()}
 
 
+@pytest.mark.parametrize("stop", ["load", "states", "mart"])
+def test_mart_refresh_after_a_stop(spark, staged, monkeypatch, stop):
+    t, names = staged
+    refresh.build_mart(spark, clean.stg_trips(spark.table(names.raw)), t.taxi_zones, names.mart, names.mart_state)
+    real, calls = refresh.overwrite_partitions, []
+
+    def stopped(df, table):
+        calls.append(table)
+        if len(calls) == {"load": 1, "states": 2, "mart": 3}[stop]:
+            raise KeyboardInterrupt
+        real(df, table)
+
+    monkeypatch.setattr(refresh, "overwrite_partitions", stopped)
+    if stop == "mart":
+        monkeypatch.setattr(refresh, "write_log", lambda *a: (_ for _ in ()).throw(KeyboardInterrupt))
+    with pytest.raises(KeyboardInterrupt):
+        refresh.load_and_upsert_mart(spark, t.landing(), t.taxi_zones, names)
+    monkeypatch.undo()
+    after = refresh.load_and_upsert_mart(spark, t.landing(), t.taxi_zones, names)
+    rebuilt = reports.mart_trips_summary(clean.stg_trips(spark.table(names.raw)), t.taxi_zones)
+    assert normalize(after.collect()) == normalize(rebuilt.collect())
+
+
+def test_append_after_a_rebuild_rewrites_nothing(spark, staged):
+    t, names = staged
+    refresh.weekly_refresh(spark, t.landing(), t.taxi_zones, names, "2025-06-30")
+    files = set(spark.table(names.cleaned).inputFiles())
+    refresh.load_and_append_cleaned(spark, t.landing(), names)
+    assert set(spark.table(names.cleaned).inputFiles()) == files
+
+
 def test_weekly_refresh_is_idempotent_and_gated(spark, staged):
     t, names = staged
     first = refresh.weekly_refresh(spark, t.landing(), t.taxi_zones, names, "2025-06-30").first()

@@ -1,3 +1,4 @@
+import datetime as dt
 """Every deterministic report, audit and enrichment equals its reference SQL."""
 
 import os
@@ -66,9 +67,7 @@ def test_as_of_query_matches_sql(spark, data_root, folder, name):
     assert_same(getattr(jobs, name)(spark, root, as_of="2025-06-30"), duck_for(root), AS_OF_CASES[name])
 
 
-def test_default_as_of_is_last_loaded_month(spark, data_root):
-    raw = spark.read.parquet(os.path.join(data_root, "sf0.001", "raw_trips.parquet"))
-    as_of = jobs.default_as_of(raw)
-    newest = raw.agg({"source_file": "max"}).first()[0]
-    assert newest.startswith(f"yellow_tripdata_{as_of:%Y-%m}")
-    assert (as_of.replace(day=1) - as_of).days <= 0
+def test_default_as_of_is_today(spark, data_root):
+    root = os.path.join(data_root, "sf0.001")
+    last = f"yellow_tripdata_{dt.date.today().year}-12.parquet"
+    assert last in {r[0] for r in jobs.missing_landing_months(spark, root).collect()}

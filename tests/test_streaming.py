@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from meterflow.jobs import TripTables
 from meterflow.operators import clean, reports
-from meterflow.schema import RAW_NAMES
-from meterflow.sources.tables import Warehouse
+from meterflow.plans.load import log_table_for
+from meterflow.schema import RAW_NAMES, RAW_SCHEMA
+from meterflow.sources.tables import Warehouse, append_raw, ensure_raw_table
 from meterflow.streaming import trips
 from tests.conftest import normalize
 
@@ -61,6 +62,48 @@ def test_streaming_mart(spark, data_root):
     assert normalize(spark.table(table).select(*cols).collect()) == normalize(expected.collect())
 
 
+def _landing(spark, files):
+    """Rows of made-up monthly files: (source_file, number of rows)."""
+    raw = spark.createDataFrame([], RAW_SCHEMA)
+    rows = [tuple(i if f.name == "VendorID" else name if f.name == "source_file" else None for f in raw.schema) for name, n in files for i in range(n)]
+    return spark.createDataFrame(rows, RAW_SCHEMA)
+
+
+def test_month_over_several_files_and_batches(spark):
+    base = tempfile.mkdtemp(prefix="stream-")
+    raw = Warehouse.fresh(spark).ensure(spark).table("trips")
+    held, new, later = (f"yellow_tripdata_2021-0{m}.parquet" for m in (1, 2, 3))
+    ensure_raw_table(spark, raw)
+    append_raw(_landing(spark, [(held, 4)]), raw)
+
+    def start(**more):
+        stream = spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{base}/in")
+        poor = spark.readStream.schema("VendorID long, source_file string").parquet(f"{base}/poor")
+        return trips.start_trip_load([stream, poor], raw, log_table_for(raw), f"{base}/c", **more)
+
+    def counts():
+        spark.catalog.refreshTable(raw)
+        return {r[0]: r[1] for r in spark.table(raw).groupBy("source_file").count().collect()}
+
+    spark.createDataFrame([(1, "poor.parquet")], "VendorID long, source_file string").write.parquet(f"{base}/poor")
+    _landing(spark, [(held, 9), (new, 50)]).repartition(3).write.parquet(f"{base}/in")
+    start().awaitTermination()
+    assert counts() == {held: 4, new: 50}
+    failed = spark.table(log_table_for(raw)).where("event = 'failed'").collect()
+    assert [r.source_file for r in failed] == ["poor.parquet"] and "total_amount" in failed[0].error
+    # More of the same month and a new one arrive while the stream keeps running.
+    query = start(trigger={"processingTime": "1 second"})
+    try:
+        _landing(spark, [(new, 7), (later, 5)]).repartition(2).write.mode("append").parquet(f"{base}/in")
+        for _ in range(60):
+            query.processAllAvailable()
+            if counts().get(later) == 5 and counts()[new] == 57:
+                break
+    finally:
+        query.stop()
+    assert counts() == {held: 4, new: 57, later: 5}
+
+
 def test_streaming_directory_load(spark):
     import pyarrow.parquet as pq
 
