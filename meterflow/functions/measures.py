@@ -99,6 +99,17 @@ def rounded_avg_expr(hi: str, lo: str, n: str) -> Column:
     )
 
 
+def rounded_ratio_pct_expr(num: str, den: str) -> Column:
+    """100 times the ratio of two exact sums, rounded half away from zero to 2 places.
+
+    ``num`` and ``den`` name measures whose states are at hand. NULL when the
+    divisor is 0 or NULL.
+    """
+    n, d = (_micros(f"{m}__hi", f"{m}__lo", True) for m in (num, den))
+    q = f"((20000 * abs({n}) + abs({d})) div (2 * abs({d})))"
+    return F.expr(f"CASE WHEN {d} <> 0 THEN CAST(CASE WHEN ({n} < 0) <> ({d} < 0) THEN -{q} ELSE {q} END AS DOUBLE) / 100 END")
+
+
 def pct_half_even_expr(num: str, den: str) -> Column:
     """``num * 100 / den`` rounded half to even to 2 places; 0.0 when ``den`` is 0.
 

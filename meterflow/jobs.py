@@ -71,13 +71,16 @@ def _as_of(as_of: dt.date | str | None) -> dt.date | str:
 # ----------------------------------------------------------- cleaning
 
 def clean_trips(spark: SparkSession, root: str) -> DataFrame:
-    """Overwrite the cleaned table (grouped by source_file) from the raw rows
-    and log the raw, kept and removed counts."""
+    """Overwrite the cleaned table (partitioned by source_file) from the raw
+    rows and log the raw, kept and removed counts.
+
+    Raw rows lie in the order of their files, so they are written as they
+    are read, without a shuffle."""
     t = TripTables(spark, root)
     wh = Warehouse.for_root(spark, root).ensure(spark)
     table = wh.table("cleaned_trips")
-    replace_table(clean.clean_trips(t.raw_trips), table, partition_by=["source_file"], rebalance=True, path=wh.path("cleaned_trips"))
-    a = audits.clean_audit(t.raw_trips).first()
+    replace_table(clean.clean_trips(t.raw_trips), table, partition_by=["source_file"], path=wh.path("cleaned_trips"))
+    a = audits.clean_audit(t.raw_trips, spark.table(table).count()).first()
     log.info("cleaned %s: raw=%d kept=%d removed=%d (%.2f%%)", table, a.raw_count, a.transformed_count,
              a.filtered_out, a.filter_pct)
     return spark.table(table).select(*RAW_NAMES)
@@ -175,6 +178,11 @@ def hourly_demand_by_borough(spark: SparkSession, root: str) -> DataFrame:
     return reports.hourly_demand_by_borough(clean.clean_trips(t.raw_trips), t.taxi_zones)
 
 
+def tip_rate_by_borough(spark: SparkSession, root: str) -> DataFrame:
+    t = TripTables(spark, root)
+    return reports.tip_rate_by_borough(clean.clean_trips(t.raw_trips), t.taxi_zones)
+
+
 def publish_dashboard_views(spark: SparkSession, root: str) -> DataFrame:
     """Publish all six dashboard views; returns one row per view with its row count."""
     t = TripTables(spark, root)
@@ -218,6 +226,10 @@ def late_rows_by_file(spark: SparkSession, root: str) -> DataFrame:
     return audits.late_rows_by_file(TripTables(spark, root).raw_trips)
 
 
+def trip_duration_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return audits.trip_duration_outliers(clean.clean_trips(TripTables(spark, root).raw_trips))
+
+
 def duplicate_trip_rows(spark: SparkSession, root: str) -> DataFrame:
     return audits.duplicate_trip_rows(TripTables(spark, root).raw_trips)
 
@@ -326,6 +338,12 @@ def model_error_by_hour(spark: SparkSession, root: str, as_of: dt.date | str | N
     return model.model_error_by_hour(predict_trip_totals(spark, root, as_of))
 
 
+def simulate_fare_change(spark: SparkSession, root: str, as_of: dt.date | str | None = None, change_pct: float = 10.0) -> DataFrame:
+    """Predicted revenue per pickup borough at today's metered fares and at changed ones."""
+    fitted, _ = stored_model(spark, root, as_of)
+    return model.simulate_fare_change(fitted, _ml_rows(spark, root, as_of), TripTables(spark, root).taxi_zones, change_pct)
+
+
 def landing_bytes_per_row(spark: SparkSession, root: str) -> DataFrame:
     """Landing size against loaded rows per loaded monthly file."""
     t = TripTables(spark, root)

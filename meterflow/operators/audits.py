@@ -14,14 +14,16 @@ from meterflow.functions.rules import CLEAN_RULE_NAMES, clean_rules, passes_clea
 from meterflow.schema import MONTHLY_FILE_PATTERN, RAW_NAMES
 
 
-def clean_audit(raw: DataFrame) -> DataFrame:
+def clean_audit(raw: DataFrame, kept: int | None = None) -> DataFrame:
     """One row: raw rows, rows kept by cleaning, rows removed, removed share.
 
-    Both counts come from one scan of the raw table.
+    Both counts come from one scan of the raw table. Where the cleaned table
+    has been written, pass its row count as ``kept``: the raw rows are then
+    counted without reading a column.
     """
     counts = raw.agg(
         F.count(F.lit(1)).alias("raw_count"),
-        F.count_if(passes_cleaning()).alias("transformed_count"),
+        (F.count_if(passes_cleaning()) if kept is None else F.lit(kept).cast("long")).alias("transformed_count"),
     ).withColumn("filtered_out", F.col("raw_count") - F.col("transformed_count"))
     return counts.select(
         "raw_count", "transformed_count", "filtered_out",
@@ -122,6 +124,20 @@ def late_rows_by_file(raw: DataFrame) -> DataFrame:
     )
 
 
+def trip_duration_outliers(clean: DataFrame) -> DataFrame:
+    """Per source file: cleaned rows, those that end no later than they start, and those of over 24 hours.
+
+    Meters left running or set to a wrong time show up here. Files without
+    such rows are listed with zeros.
+    """
+    start, end = F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")
+    return clean.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("transformed_count"),
+        F.count_if(end <= start).alias("not_after_pickup"),
+        F.count_if(end > start + F.expr("INTERVAL '24' HOUR")).alias("over_a_day"),
+    )
+
+
 def duplicate_trip_rows(raw: DataFrame) -> DataFrame:
     """Per source file: rows, distinct rows over all 20 columns, and repeats.
 
@@ -168,13 +184,13 @@ def reupload_conflicts(raw: DataFrame, landing_rows: DataFrame) -> DataFrame:
     names present on both sides are compared. Each row of a side adds +1
     (raw) or -1 (landing) to its whole-row group; the two sides hold equal
     bags exactly when every group of the file sums to zero. One shuffle by
-    the whole row, then a small per-file aggregation.
+    the whole row, then a small per-file aggregation. The shared names, one
+    for each re-exported month, become a filter that the scans apply.
     """
-    names = raw.select("source_file").where(F.col("source_file").isNotNull()).distinct().join(
-        landing_rows.select("source_file").distinct(), "source_file", "inner"
-    )
-    left = raw.join(names, "source_file", "left_semi").select(*RAW_NAMES, F.lit(1).alias("__side"))
-    right = landing_rows.join(names, "source_file", "left_semi").select(*RAW_NAMES, F.lit(-1).alias("__side"))
+    shared = raw.select("source_file").distinct().join(landing_rows.select("source_file").distinct(), "source_file")
+    is_shared = F.col("source_file").isin([r.source_file for r in shared.collect()])
+    left = raw.where(is_shared).select(*RAW_NAMES, F.lit(1).alias("__side"))
+    right = landing_rows.where(is_shared).select(*RAW_NAMES, F.lit(-1).alias("__side"))
     per_row = left.unionByName(right).groupBy(*RAW_NAMES).agg(
         F.sum(F.when(F.col("__side") > 0, 1).otherwise(0)).alias("__raw"),
         F.sum(F.when(F.col("__side") < 0, 1).otherwise(0)).alias("__landing"),

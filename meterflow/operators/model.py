@@ -26,12 +26,14 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterflow.operators.enrich import with_pickup_borough
 from meterflow.schema import FEATURES, LABEL, PREDICTION, RAW_NAMES
 
 IMPUTED_PREFIX = "__imputed_"
@@ -191,7 +193,9 @@ def latest_model_path(spark: SparkSession, model_dir: str) -> str | None:
     """Path of the newest saved version, or None if none was saved."""
     try:
         log = spark.read.parquet(_version_log(model_dir))
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     row = log.orderBy(F.desc("saved_at"), F.desc("version")).select("path").first()
     return None if row is None else row[0]
@@ -278,3 +282,17 @@ def model_error_by_borough(predicted_with_borough: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total_trips"), F.avg(err).alias("mae")
     )
 
+
+def simulate_fare_change(model: PipelineModel, ml: DataFrame, zones: DataFrame, change_pct: float = 10.0) -> DataFrame:
+    """Predicted revenue per pickup borough at today's metered fares and at fares ``change_pct`` percent higher.
+
+    Every trip is scored twice by the same model; the number of trips does
+    not react to the price.
+    """
+    today = predict(model, ml).withColumnRenamed(PREDICTION, "__today")
+    changed = today.withColumn("fare_amount", F.col("fare_amount") * F.lit(1 + change_pct / 100))
+    return with_pickup_borough(predict(model, changed), zones).groupBy("pickup_borough").agg(
+        F.count(F.lit(1)).alias("total_trips"),
+        F.sum("__today").alias("predicted_revenue"),
+        F.sum(PREDICTION).alias("simulated_revenue"),
+    )

@@ -194,3 +194,16 @@ DASHBOARD_VIEWS = {
     "payment_type_breakdown": lambda clean, zones: payment_type_breakdown(clean),
     "avg_fare_by_borough": avg_fare_by_borough,
 }
+
+
+def tip_rate_by_borough(clean: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per pickup borough: card trips, average tip and fare, and tips as a share of the fares.
+
+    Only card trips count, as tips in cash are not recorded. Trips without a
+    tip or a fare amount are left out; the share is of the summed fares, so
+    long trips weigh more than short ones.
+    """
+    card = clean.where((F.col("payment_type") == 1) & M.has_money("tip_amount") & M.has_money("fare_amount"))
+    measures = [M.count("card_trips"), M.money_avg("avg_tip", "tip_amount"), M.money_avg("avg_fare", "fare_amount")]
+    grouped = with_pickup_borough(card, zones).groupBy("pickup_borough").agg(*M.partial_aggs(measures))
+    return grouped.select("pickup_borough", *M.finish(measures), M.rounded_ratio_pct_expr("avg_tip", "avg_fare").alias("tip_pct"))

@@ -86,7 +86,7 @@ def rebuild_cleaned(spark: SparkSession, raw_table: str, cleaned_table: str, log
     # grouped by file and needs no shuffle before the partitioned write.
     replace_table(clean_trips(raw), cleaned_table, partition_by=["source_file"])
     _log_done(spark, log_table, "cleaned")
-    return clean_audit(raw)
+    return clean_audit(raw, spark.table(cleaned_table).count())
 
 
 def append_cleaned_files(spark: SparkSession, raw_table: str, cleaned_table: str, log_table: str) -> list[str]:
@@ -185,7 +185,7 @@ def weekly_refresh(
     files_loaded = report.where(F.col("status") == "loaded").count()
     audit = rebuild_cleaned(spark, tables.raw, tables.cleaned, tables.log).first()
     cleaned = spark.table(tables.cleaned)
-    stg = replace_view(stg_trips(spark.table(tables.raw)), "stg_trips")
+    stg = replace_view(stg_trips(cleaned), "stg_trips")
     build_mart(spark, stg, zones, tables.mart, tables.mart_state)
     _log_done(spark, tables.log, "merged")
     publish_dashboard_views(cleaned, zones)

@@ -2,8 +2,11 @@
 zones and rounding; expected values are worked out by hand."""
 
 import datetime as dt
+import functools
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meterflow.operators import audits, clean, reports
 from meterflow.functions.rules import ml_window
@@ -126,3 +129,49 @@ def test_mart(raw, zones):
     assert len(rows) == 5
     multi = [r for r in rows if r[7] > 1]
     assert multi == [(D(2024, 11, 1), 2024, 11, 0, "Manhattan", "Queens", 1, 2, 34.0, 5.0, 5.0, 68.0)]
+
+
+def test_tip_rate(raw, zones):
+    assert _rows(reports.tip_rate_by_borough(clean.clean_trips(raw), zones)) == [("Manhattan", 3, 4.0, 20.0, 20.0)]
+
+
+def test_trip_durations(spark, raw):
+    def ending_after(seconds):
+        end = F.col("tpep_pickup_datetime") + F.make_dt_interval(secs=F.lit(seconds))
+        return raw.limit(1).withColumn("tpep_dropoff_datetime", end.cast("timestamp_ntz"))
+
+    trips = [ending_after(s) for s in (-60, 0, 1, 86400, 86401)] + [raw.limit(1).withColumn("tpep_dropoff_datetime", F.lit(None).cast("timestamp_ntz"))]
+    assert _rows(audits.trip_duration_outliers(functools.reduce(DataFrame.unionByName, trips))) == [("yellow_tripdata_2024-10.parquet", 6, 2, 1)]
+
+
+def test_rule_audits(raw, zones):
+    # of the six removed rows two lack a value and four break a rule
+    assert sorted(_rows(audits.filter_rule_breakdown(raw))) == [
+        ("passenger_count_positive", 2, 16.67), ("payment_type_not_voided", 2, 16.67),
+        ("total_amount_positive", 1, 8.33), ("trip_distance_positive", 1, 8.33),
+    ]
+    gate = audits.quality_gate(raw, zones.union(zones.where("LocationID = 4")))
+    assert {r.check: r.failing_rows for r in gate.collect()}["zone_id_unique"] == 2
+    assert not audits.gate_passed(gate)
+    assert audits.gate_passed(audits.quality_gate(clean.clean_trips(raw), zones))
+
+
+def test_file_audits(raw, zones):
+    late = raw.limit(1).withColumn("source_file", F.lit("yellow_tripdata_2024-11.parquet"))
+    rows = raw.union(late).union(raw.limit(1))
+    november = {r.source_file: r for r in audits.late_rows_by_file(rows).collect()}["yellow_tripdata_2024-11.parquet"]
+    assert (november.file_rows, november.off_month_rows) == (11, 1)
+    assert (november.earliest_pickup, november.latest_pickup) == (T(2024, 10, 31, 23, 59, 59), T(2024, 11, 2, 8, 15))
+    october = ("yellow_tripdata_2024-10.parquet", 2, 1, 1)
+    assert october in _rows(audits.duplicate_trip_rows(rows))
+    assert ("yellow_tripdata_2024-10.parquet", 1, 1, 0, 0.0) in _rows(audits.per_file_clean_audit(raw))
+    assert _rows(audits.unmatched_zone_trips(raw, zones)) == [(999, 1, 1)]
+
+
+def test_reupload_conflicts(raw):
+    november = raw.where("source_file = 'yellow_tripdata_2024-11.parquet'")
+    october = raw.where("source_file = 'yellow_tripdata_2024-10.parquet'")
+    landing = november.limit(3).union(october)
+    assert sorted(_rows(audits.reupload_conflicts(raw, landing))) == [
+        ("yellow_tripdata_2024-10.parquet", 1, 1, True), ("yellow_tripdata_2024-11.parquet", 10, 3, False),
+    ]

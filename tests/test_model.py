@@ -143,3 +143,40 @@ def test_extreme_trips_do_not_spoil_the_model(spark, data_root):
     assert train.agg(F.max(LABEL)).first()[0] > 1000
     fitted = model.fit(train)
     assert model.evaluate(fitted, features).first().r2 >= 0.9
+
+
+AS_OF = "2025-06-30"
+
+
+def test_scoring_jobs(spark, data_root):
+    root = os.path.join(data_root, "sf0.001")
+    rows = jobs.ml_dataset(spark, root, as_of=AS_OF)
+    scored = jobs.predict_trip_totals(spark, root, as_of=AS_OF)
+    n, total, fares = rows.agg(F.count("*"), F.sum(LABEL), F.sum("fare_amount")).first()
+    assert scored.columns == [*rows.columns, PREDICTION]
+    assert scored.where(F.col(PREDICTION).isNotNull()).count() == n
+    assert model.regression_metrics(scored).first().r2 >= 0.9
+
+    errors = jobs.prediction_errors(spark, root, as_of=AS_OF).collect()
+    assert len(errors) == min(100, n)
+    assert [r.absolute_error for r in errors] == sorted((r.absolute_error for r in errors), reverse=True)
+    assert all(abs(abs(r.actual_total - r.predicted_total) - r.absolute_error) <= 0.0051 for r in errors)
+    totals = {r[0] for r in rows.select(LABEL).collect()}
+    assert all(r.actual_total in totals for r in errors)
+
+    mae = model.regression_metrics(scored).first().mae
+    by_hour = jobs.model_error_by_hour(spark, root, as_of=AS_OF).collect()
+    assert sum(r.total_trips for r in by_hour) == n
+    assert sum(r.total_trips * r.mae for r in by_hour) / n == pytest.approx(mae)
+    by_borough = jobs.model_error_by_borough(spark, root, as_of=AS_OF).collect()
+    assert sum(r.total_trips for r in by_borough) >= n
+
+    pending = jobs.score_landing_trips(spark, root, as_of=AS_OF)
+    assert pending.join(jobs.loaded_files(spark, root), "source_file").count() == 0
+    assert pending.count() > 0 and pending.where(F.col(PREDICTION).isNull()).count() == 0
+
+    priced = jobs.simulate_fare_change(spark, root, as_of=AS_OF).agg(F.sum("predicted_revenue"), F.sum("simulated_revenue")).first()
+    assert priced[0] == pytest.approx(total, rel=0.1)
+    assert 0.03 * fares <= priced[1] - priced[0] <= 0.3 * fares
+    same = jobs.simulate_fare_change(spark, root, as_of=AS_OF, change_pct=0.0)
+    assert same.where("predicted_revenue <> simulated_revenue").count() == 0

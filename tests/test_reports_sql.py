@@ -24,6 +24,8 @@ CASES = {
     "mart_trips_summary": R.MART_TRIPS_SUMMARY_SQL,
     "route_demand": R.ROUTE_DEMAND_SQL,
     "hourly_demand_by_borough": R.HOURLY_DEMAND_BY_BOROUGH_SQL,
+    "tip_rate_by_borough": R.TIP_RATE_BY_BOROUGH_SQL,
+    "trip_duration_outliers": R.TRIP_DURATION_OUTLIERS_SQL,
     "clean_audit": R.CLEAN_AUDIT_SQL,
     "per_file_clean_audit": R.PER_FILE_CLEAN_AUDIT_SQL,
     "filter_rule_breakdown": R.FILTER_RULE_BREAKDOWN_SQL,
