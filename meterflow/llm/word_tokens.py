@@ -10,15 +10,16 @@ from __future__ import annotations
 
 import functools
 import re
+import string
 from array import array
 
 from tokenizers import Tokenizer
 
 #: Words remembered per worker process, in each of two generations.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 
 _LETTERS = "abcdefghijklmnopqrstuvwxyzàáâãäåæçèéêëìíîïñòóôõöøùúûüýÿß"
-_ENDS = ".,"
+_CAPITALS = _LETTERS.replace("ß", "").upper()
 
 
 class WordIds(dict):
@@ -36,7 +37,10 @@ class WordIds(dict):
         self.marked = tuple(t.content for t in tokenizer.get_added_tokens_decoder().values())
         self.letters = self._plain_letters()
         self.plain = re.compile(f"[{_LETTERS}]+" if self.letters else "(?!)").fullmatch
-        self.cased = self._split(_LETTERS.upper()[:26]) != self._split(_LETTERS[:26])
+        folds = self._split(_CAPITALS) == self._split(_CAPITALS.lower())
+        self.capitalised = re.compile(f"[{_LETTERS}{_CAPITALS}]+" if folds else "(?!)").fullmatch
+        #: Signs that start a piece of their own after a letter.
+        self.signs = "".join(c for c in string.punctuation if self._split("a" + c) == self._split("a") + self._split(c))
 
     def _split(self, text: str) -> list[str]:
         t = self.tokenizer
@@ -53,20 +57,18 @@ class WordIds(dict):
     def _encode(self, word: str) -> bytes:
         if self.plain(word):
             piece = word if word.isascii() else word.translate(self.letters)
-            ids = [t.id for t in self.tokenizer.model.tokenize(piece)]
-        else:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        return array(self.typecode, ids).tobytes()
+            return array(self.typecode, [t.id for t in self.tokenizer.model.tokenize(piece)]).tobytes()
+        start = word.rstrip(self.signs)
+        if start != word and start[-1:].isalpha():
+            return self[start] + self[word[len(start) :]]
+        if self.capitalised(word):
+            return self[word.lower()]
+        return array(self.typecode, self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, word: str) -> bytes:
         ids = self.older.get(word)
         if ids is None:
-            if word[-1:] in _ENDS and self.plain(word[-2:-1]):
-                ids = self[word[:-1]] + self[word[-1]]
-            elif not self.cased and word.isascii() and word.isalpha() and not word.islower():
-                ids = self[word.lower()]
-            else:
-                ids = self._encode(word)
+            ids = self._encode(word)
         if len(self) >= REMEMBERED_WORDS:
             self.older = dict(self)
             self.clear()
