@@ -11,7 +11,7 @@ from __future__ import annotations
 import numpy as np
 
 #: Pairs of query and tree node that are in work at once.
-_FRONTIER = 1 << 21
+_FRONTIER = 1 << 18
 
 
 def distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:

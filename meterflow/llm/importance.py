@@ -43,7 +43,9 @@ MAX_TARGET_DOCS = 50_000
 
 _TOKEN = re.compile(rb"[0-9A-Za-z\x80-\xff]+|[^\s0-9A-Za-z\x80-\xff]+")
 _REPEATED = 0x5EED
-_BLOCK = 1 << 22
+_BLOCK = 1 << 20
+#: N-grams that a task holds before it counts them.
+_HELD = 1 << 20
 
 
 def ngram_buckets(text: str) -> Iterator[np.ndarray]:
@@ -99,6 +101,7 @@ def fit(docs: DataFrame, good: DataFrame, max_target_docs: int = MAX_TARGET_DOCS
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((2, BUCKETS), np.int64)
         held: tuple[list[np.ndarray], list[np.ndarray]] = ([], [])
+        n_held = 0
 
         def flush() -> None:
             for total, parts in zip(totals, held, strict=True):
@@ -112,8 +115,10 @@ def fit(docs: DataFrame, good: DataFrame, max_target_docs: int = MAX_TARGET_DOCS
             for text, good_one in zip(batch.column(1), wanted, strict=True):
                 for buckets in ngram_buckets(text.as_py() or ""):
                     held[int(good_one)].append(buckets)
-                    if len(held[0]) + len(held[1]) >= 1000 or len(buckets) > _BLOCK // 8:
+                    n_held += len(buckets)
+                    if n_held >= _HELD:
                         flush()
+                        n_held = 0
         flush()
         some = np.flatnonzero(totals.any(axis=0))
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(totals[:, some].sum(axis=0)), pa.array(totals[1, some])], names=["bucket", "raw", "target"])

@@ -36,7 +36,7 @@ MAX_TREE = 8192
 _TOGETHER = 200_000
 
 _SEED = 42
-_BLOCK_WORDS = 1 << 19
+_BLOCK_WORDS = 1 << 16
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
 

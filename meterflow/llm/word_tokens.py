@@ -8,15 +8,14 @@ times faster than encoding each text from scratch.
 
 from __future__ import annotations
 
-import functools
 import re
 import string
 from array import array
 
 from tokenizers import Tokenizer
 
-#: Words remembered per worker process, in each of two generations.
-REMEMBERED_WORDS = 1_000_000
+#: Words that a task remembers, in each of two generations.
+REMEMBERED_WORDS = 400_000
 
 _LETTERS = "abcdefghijklmnopqrstuvwxyzàáâãäåæçèéêëìíîïñòóôõöøùúûüýÿß"
 _CAPITALS = _LETTERS.replace("ß", "").upper()
@@ -82,7 +81,6 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
-@functools.cache
 def word_ids(path: str) -> WordIds:
-    """The word memory of this process for the tokenizer file at ``path``."""
+    """A new word memory for the tokenizer file at ``path``, to be dropped when its task ends."""
     return WordIds(Tokenizer.from_file(path))
