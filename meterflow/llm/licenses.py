@@ -14,31 +14,34 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Licence names as notices write them, with their SPDX identifiers.
+#: Names of licences without versions, as notices write them, by SPDX identifier.
 NAMES = {
-    "MIT": "MIT License",
-    "Apache-2.0": "Apache License, Version 2.0",
-    "BSD-2-Clause": "BSD 2-Clause License",
-    "BSD-3-Clause": "BSD 3-Clause License",
-    "MPL-2.0": "Mozilla Public License, Version 2.0",
-    "GPL-2.0": "GNU General Public License, version 2",
-    "GPL-3.0": "GNU General Public License, version 3",
-    "LGPL-2.1": "GNU Lesser General Public License, version 2.1",
-    "LGPL-3.0": "GNU Lesser General Public License, version 3",
-    "AGPL-3.0": "GNU Affero General Public License, version 3",
-    "CC0-1.0": "CC0 1.0",
-    "CC-BY-4.0": "CC BY 4.0",
-    "CC-BY-SA-4.0": "CC BY-SA 4.0",
-    "CC-BY-NC-4.0": "CC BY-NC 4.0",
-    "CC-BY-ND-4.0": "CC BY-ND 4.0",
-    "CC-BY-NC-SA-4.0": "CC BY-NC-SA 4.0",
-    "CC-BY-NC-ND-4.0": "CC BY-NC-ND 4.0",
+    "MIT": ["MIT License", "Expat License"],
+    "ISC": ["ISC License"],
+    "BSD-2-Clause": ["BSD 2-Clause", "2-Clause BSD", "Simplified BSD License", "FreeBSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause", "3-Clause BSD", "New BSD License", "Modified BSD License", "Revised BSD License"],
+    "CC0-1.0": ["CC0", "Creative Commons Zero"],
+}
+
+#: Names and versions of licences that notices give with a version, by the start of the SPDX identifier.
+VERSIONED_NAMES = {
+    "Apache": (["Apache License", "Apache Software License", "Apache Public License", "Apache"], ["2.0"]),
+    "MPL": (["Mozilla Public License", "MPL"], ["1.1", "2.0"]),
+    "GPL": (["GNU General Public License", "General Public License", "GNU GPL", "GPL"], ["2.0", "3.0"]),
+    "LGPL": (["GNU Lesser General Public License", "Lesser General Public License", "GNU Library General Public License", "GNU LGPL", "LGPL"], ["2.0", "2.1", "3.0"]),
+    "AGPL": (["GNU Affero General Public License", "Affero General Public License", "GNU AGPL", "AGPL"], ["3.0"]),
+} | {
+    f"CC-{short}": ([f"CC {short}", f"Creative Commons {short}", f"Creative Commons {long}", f"Creative Commons {long} License"], ["1.0", "2.0", "2.5", "3.0", "4.0"])
+    for short, long in {
+        "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+        "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    }.items()
 }
 
 #: How a normalised notice introduces a licence's name.
 _INTRODUCTION = (
-    "^(?:this (?:work|file|software|program|project|document) is )?(?:licensed|released|distributed|available|published)"
-    " under (?:the terms of )?(?:the )?"
+    "^(?:(?:this|the) (?:[a-z0-9]+ ){1,4}(?:is|are) )?"
+    "(?:(?:licen[cs]ed|released|distributed|available|published) under (?:the terms of )?|subject to the terms of )(?:the |an? )?"
 )
 
 #: Sentences of full licence texts, by identifier.
@@ -50,30 +53,50 @@ SENTENCES = {
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
     "bsd-name": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
+    "isc-grant-and": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     "apache-compliance": "You may not use this file except in compliance with the License.",
-    "gpl-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     "all-rights": "All rights reserved.",
 }
 
+#: The notices of the GNU licences, from where they no longer name the program.
+GNU_NOTICES = {
+    f"{spdx}-{version}-or-later": [
+        f"you can redistribute it and/or modify it under the terms of the {name} as published by the Free Software Foundation{sign} either version {number} of the License, or (at your option) any later version."
+        for name in VERSIONED_NAMES[spdx][0] if name.startswith("GNU") and name.endswith("License")
+        for number in {version, version.removesuffix(".0")}
+        for sign in ",;"
+    ]
+    for spdx in ("GPL", "LGPL", "AGPL")
+    for version in VERSIONED_NAMES[spdx][1]
+}
+
 #: Ordered sentence identifiers that make up each licence, beside the one-sentence notices.
 RULES = {
     "MIT": [["mit-grant", "mit-notice", "mit-no-warranty"]],
     "BSD-2-Clause": [["bsd-terms", "bsd-source", "bsd-binary"]],
     "BSD-3-Clause": [["bsd-terms", "bsd-source", "bsd-binary", "bsd-name"]],
-    "ISC": [["isc-grant"]],
+    "ISC": [["isc-grant"], ["isc-grant-and"]],
     "Apache-2.0": [["notice:Apache-2.0", "apache-compliance"]],
-    "GPL-3.0-or-later": [["gpl-free"]],
     "All-Rights-Reserved": [["all-rights"]],
 }
 
 #: Every known sentence has one of these words, so texts without them need no further look.
-ANCHORS = r"(?i)licens|permission|redistribut|warrant|rights reserved|(?:released|distributed|available|published)\s+under"
+ANCHORS = r"(?i)licen[cs]|permission|redistribut|warrant|rights reserved|(?:released|distributed|available|published)\W+under|subject\W+to\W+the\W+terms"
 
-_SENTENCE_END = r"(?<=[.;:!?])\s+|(?<=:)\s*\d\.\s+"
+#: The point of "v. 2.0" and the semicolons of ";; comments" end no sentence.
+_SENTENCE_END = r"(?:(?<=[.:!?])(?<!\b[vV]\.)|(?<=[^\s;];))\s+|(?<=:)\s*\d\.\s+"
+_PARAGRAPH_END = rf"{_SENTENCE_END}|\n[^A-Za-z0-9\n]*\n"
 _LINE_END = rf"{_SENTENCE_END}|[\r\n]+"
 #: What a list puts before a sentence.
 _NUMBERING = r"^(?:\d|[a-z]) (?=[a-z]{2})"
+#: BSD texts name the copyright holder here.
+_HOLDER = "^neither the names? of .+ nor the names of (?:its|their) contributors"
+_ANY_HOLDER = "neither the name of the copyright holder nor the names of its contributors"
+_LATER = "(?: of the license)?(?: or| and)? (?:at your option )?(?:any )?(?:later|newer)"
+
+_SPDX_ID = r"\(*[A-Za-z0-9](?:[A-Za-z0-9.-]*[A-Za-z0-9])?\+?\)*"
+_SPDX_TAG = rf"SPDX-License-Identifier:\s*({_SPDX_ID}(?:\s+(?:AND|OR|WITH)\s+{_SPDX_ID})*)"
 
 
 def normalised(sentence: str) -> str:
@@ -81,39 +104,95 @@ def normalised(sentence: str) -> str:
     return re.sub(r"[^a-z0-9]+", " ", sentence.lower()).strip()
 
 
+def sentences_of(text: str) -> list[str]:
+    """The normalised sentences of a licence text, cut as those of documents are."""
+    return [s for s in map(normalised, re.split(_SENTENCE_END, text)) if s]
+
+
 def known_sentences() -> dict[str, str]:
-    """Identifier of each known normalised sentence; the introduction of notices is cut to one word."""
-    notices = {f"notice {normalised(name)}": f"notice:{spdx}" for spdx, name in NAMES.items()}
-    return notices | {normalised(text): key for key, text in SENTENCES.items()}
+    """Identifier of each known normalised sentence; those of a text with several are numbered."""
+    known: dict[str, str] = {}
+    texts = list(SENTENCES.items()) + [(f"{spdx}-notice", text) for spdx, options in GNU_NOTICES.items() for text in options]
+    for key, text in texts:
+        parts = sentences_of(text)
+        for n, part in enumerate(parts, 1):
+            known.setdefault(part, key if len(parts) == 1 else f"{key}-{n}")
+    return known
+
+
+def rules() -> list[tuple[str, list[str]]]:
+    """Licence and identifiers of each rule, the longest first."""
+    known = known_sentences()
+    found = [(name, [i for key in keys for i in ([known[s] for s in sentences_of(SENTENCES[key])] if key in SENTENCES else [key])]) for name, options in RULES.items() for keys in options]
+    found += [(spdx, [known[s] for s in sentences_of(text)]) for spdx, options in GNU_NOTICES.items() for text in options]
+    unique = {tuple(ids): name for name, ids in found}
+    return sorted(((name, list(ids)) for ids, name in unique.items()), key=lambda r: -len(r[1]))
+
+
+def name_spellings() -> dict[str, str]:
+    """SPDX identifier of each normalised spelling of a licence's name and version, without the word "version"."""
+    out = {normalised(name): spdx for spdx, names in NAMES.items() for name in names}
+    for start, (names, versions) in VERSIONED_NAMES.items():
+        for version in versions:
+            for number in {version, version.removesuffix(".0")}:
+                out |= {normalised(form): f"{start}-{version}" for name in names for form in (f"{name} {number}", f"{number} of the {name}")}
+    return out
+
+
+def _text_map(pairs: dict[str, str]) -> Column:
+    return F.create_map(*(F.lit(x) for pair in pairs.items() for x in pair))
+
+
+def _noticed(sentence: Column) -> Column:
+    """``notice:`` and the licence that a sentence names right after its introduction, or null."""
+    spellings = name_spellings()
+    names = "|".join(sorted(spellings, key=lambda s: (-len(s), s))).replace("license", "licen[cs]e")
+    sentence = F.regexp_replace(sentence, r" ?(?:version|v) ?(?=\d)", " ")
+    name = F.replace(F.regexp_extract(sentence, f"^notice ({names})(?: |$)", 1), F.lit("licence"), F.lit("license"))
+    spdx = F.when(sentence == "notice mit", "MIT").otherwise(F.try_element_at(_text_map(spellings), name))
+    later = spdx.rlike("GPL") & sentence.rlike(f"^notice (?:{names}){_LATER}")
+    return F.concat(F.lit("notice:"), spdx, F.when(later, "-or-later").otherwise(""))
 
 
 def sentence_ids(text: Column, ends: str) -> Column:
     """Identifiers of the known sentences of a text, in order; sentences end where ``ends`` matches."""
-    known = F.create_map(*(F.lit(x) for pair in known_sentences().items() for x in pair))
+    known = _text_map(known_sentences())
     plain = F.transform(F.split(text, ends), lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")))
     short = F.transform(plain, lambda s: F.regexp_replace(F.regexp_replace(s, _NUMBERING, ""), _INTRODUCTION, "notice "))
-    ids = F.transform(short, lambda s: F.try_element_at(known, s))
+    ids = F.transform(short, lambda s: F.coalesce(F.try_element_at(known, F.regexp_replace(s, _HOLDER, _ANY_HOLDER)), F.when(s.startswith("notice "), _noticed(s))))
     return F.filter(ids, lambda i: i.isNotNull())
 
 
+def tagged_ids(text: Column) -> Column:
+    """``notice:`` and each licence that the SPDX tags of a text name; exceptions after WITH are left out."""
+    spelled = _text_map({spdx.lower(): spdx for spdx in [*name_spellings().values(), *RULES]})
+    plain = F.transform(F.regexp_extract_all(text, F.lit(_SPDX_TAG), F.lit(1)), lambda e: F.regexp_replace(e, r"\s+WITH\s+[^\s()]+|[()]", ""))
+    names = F.flatten(F.transform(plain, lambda e: F.split(e, r"\s+(?:AND|OR)\s+")))
+    names = F.filter(names, lambda n: ~n.isin("NONE", "NOASSERTION"))
+    names = F.transform(names, lambda n: F.regexp_replace(F.coalesce(F.try_element_at(spelled, F.lower(n)), n), r"^([AL]?GPL-[\d.]+)\+$", "$1-or-later"))
+    return F.transform(names, lambda n: F.concat(F.lit("notice:"), n))
+
+
 def find_licenses(docs: DataFrame) -> DataFrame:
     """``docs`` with ``license_sentences`` and ``licenses`` (SPDX identifiers, sorted, without repeats).
 
-    Sentences are taken both across line breaks, as in wrapped licence texts,
-    and line by line, as in notices after text without a full stop. Where a
-    longer rule holds, rules that are its beginning are left out. Null and
-    empty texts have no licences.
+    Sentences are taken across line breaks, as in wrapped licence texts, also
+    with an end at each blank line, as in headers after a copyright line, and
+    line by line, as in notices after text without a full stop. What SPDX tags
+    name comes after the sentences. Where a longer rule holds, rules that are
+    its beginning are left out. Null and empty texts have no licences.
     """
     text = F.when(F.col("text").rlike(ANCHORS), F.col("text")).otherwise("")
+    # "GPLv2+" loses its sign when words are compared
+    spelled = F.regexp_replace(text, r"(?<=\d)\+(?![\w+])", " or later")
     row = F.struct(*docs.columns).alias("row")
-    found = docs.select(row, sentence_ids(text, _SENTENCE_END).alias("wrapped"), sentence_ids(text, _LINE_END).alias("lines"))
-    rules = [(name, ids) for name, options in RULES.items() for ids in options] + [(spdx, [f"notice:{spdx}"]) for spdx in NAMES]
-    rules.sort(key=lambda r: -len(r[1]))
+    cuts = {"wrapped": _SENTENCE_END, "paragraphs": _PARAGRAPH_END, "lines": _LINE_END}
+    found = docs.select(row, tagged_ids(text).alias("tags"), *(sentence_ids(spelled, ends).alias(name) for name, ends in cuts.items()))
+    table = F.array(*(F.struct(F.lit(name).alias("name"), F.lit(f" {'  '.join(parts)} ").alias("ids")) for name, parts in rules()))
 
     def licences_of(ids: str) -> Column:
         """Licences of a sequence; what a longer rule has matched is taken out before shorter ones are tried."""
         state = F.struct(F.concat(F.lit(" "), F.array_join(ids, "  "), F.lit(" ")).alias("left"), F.array().cast("array<string>").alias("names"))
-        table = F.array(*(F.struct(F.lit(name).alias("name"), F.lit(f" {'  '.join(parts)} ").alias("ids")) for name, parts in rules))
 
         def try_rule(state: Column, rule: Column) -> Column:
             return F.when(
@@ -123,6 +202,11 @@ def find_licenses(docs: DataFrame) -> DataFrame:
 
         return F.when(F.size(ids) > 0, F.aggregate(table, state, try_rule, lambda s: s["names"])).otherwise(F.array().cast("array<string>"))
 
-    names = F.array_sort(F.array_union(licences_of("wrapped"), licences_of("lines")))
-    sentences = F.when(F.size("lines") >= F.size("wrapped"), F.col("lines")).otherwise(F.col("wrapped"))
-    return found.select("row", names.alias("names"), sentences.alias("ids")).select("row.*", "names", "ids").toDF(*docs.columns, "licenses", "license_sentences")
+    notices = F.filter(F.concat("tags", *cuts), lambda i: i.startswith("notice:"))
+    names = F.array_distinct(F.concat(F.transform(notices, lambda i: F.substring(i, len("notice:") + 1, 1000)), *map(licences_of, cuts)))
+    sentences = F.when(F.size("lines") >= F.greatest(F.size("paragraphs"), F.size("wrapped")), F.col("lines"))
+    sentences = sentences.when(F.size("paragraphs") >= F.size("wrapped"), F.col("paragraphs")).otherwise(F.col("wrapped"))
+    named = found.select("row", names.alias("names"), F.concat(sentences, "tags").alias("ids"))
+    # a notice cut at a line's end may have lost its "or later"
+    whole = F.array_sort(F.filter("names", lambda n: ~F.array_contains("names", F.concat(n, F.lit("-or-later")))))
+    return named.select("row.*", whole, "ids").toDF(*docs.columns, "licenses", "license_sentences")

@@ -85,6 +85,61 @@ def test_licences(spark):
     assert got == dict(enumerate([*texts.values(), *([] for _ in ODD_TEXTS)]))
 
 
+APACHE_HEADER = """Copyright 2020 The Authors
+
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+"""
+GPL_HEADER = """Copyright (C) 2020  The Authors
+
+This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+"""
+LGPL_HEADER = """This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version.
+"""
+
+
+def commented(text, sign):
+    return "\n".join(f"{sign} {line}".rstrip() for line in text.splitlines())
+
+
+def test_published_licence_notices(spark):
+    bsd = "Copyright (c) 2020, Us\n\n{bsd-terms}\n\n1. {bsd-source}\n\n2. {bsd-binary}\n\n3. {bsd-name}".format(**licenses.SENTENCES)
+    texts = {
+        APACHE_HEADER: ["Apache-2.0"],
+        commented(APACHE_HEADER, " *"): ["Apache-2.0"],
+        GPL_HEADER: ["GPL-3.0-or-later"],
+        commented(GPL_HEADER, "#"): ["GPL-3.0-or-later"],
+        commented(GPL_HEADER, ";;"): ["GPL-3.0-or-later"],
+        LGPL_HEADER: ["LGPL-2.1-or-later"],
+        "MIT License\n\nCopyright (c) 2020 Us\n\n{mit-grant}\n\n{mit-notice}\n\n{mit-no-warranty}".format(**licenses.SENTENCES): ["MIT"],
+        bsd.replace("the copyright holder nor", "Harbour Works nor"): ["BSD-3-Clause"],
+        "Licensed under the Apache License 2.0": ["Apache-2.0"],
+        "Licensed under the Apache License, v. 2.0.": ["Apache-2.0"],
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy": ["MPL-2.0"],
+        "Released under the MIT licence, see LICENSE for details.": ["MIT"],
+        "Released under the MIT.": ["MIT"],
+        "Released under the GNU GPL, version 2\nor later.": ["GPL-2.0-or-later"],
+        "This code is distributed under the GPLv3+.": ["GPL-3.0-or-later"],
+        "Licensed under the LGPL v2.1": ["LGPL-2.1"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
+        "// SPDX-License-Identifier: Apache-2.0\nint x;": ["Apache-2.0"],
+        "/* SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR mit */": ["GPL-2.0-only", "MIT"],
+        licenses.SENTENCES["apache-compliance"]: [],
+        "Released under the Apache spell 2.0.": [],
+    }
+    got = {r.doc_id: r.licenses for r in licenses.find_licenses(documents(spark, list(texts))).collect()}
+    assert got == dict(enumerate(texts.values()))
+
+
 def test_known_sentences_have_an_anchor():
     import re
 
