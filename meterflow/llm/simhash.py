@@ -157,11 +157,25 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: the one with the smallest doc_id.
+    """``docs`` with one row of each near-duplicate group: the one with the smallest doc_id.
 
-    Columns are kept as they are. Rows with a null doc_id, which cannot be
-    told apart, are dropped.
+    Groups are of texts, so rows that share a doc_id but not their text are
+    told apart. Rows with a null doc_id count as documents of their own and
+    come last in a group; equal ids are decided by a hash of the row. Columns
+    are kept as they are.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    gone = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("__gone")).distinct()
-    return docs.where("doc_id is not null").join(gone, F.col("doc_id") == F.col("__gone"), "left_anti")
+    # nulls leave a hash as it is, so which columns are null is hashed too; maps have no hash
+    hashed = [F.col(f"`{f.name}`") for f in docs.schema if "map<" not in f.dataType.simpleString()]
+    hashed += [c.isNull() for c in hashed]
+    key = [F.xxhash64(*hashed).alias("key"), F.hash(*hashed).alias("key2")]
+    prints = written(docs.select(*key, "doc_id", fingerprint(F.col("text"), shingle_words).alias("print")), "fingerprints")
+    rows = prints.groupBy("print", "doc_id", "key", "key2").agg(F.count("*").alias("n"))
+    row = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "key", "key2", "n")
+    first = written(rows.groupBy("print").agg(F.min(row).alias("row")), "distinct-fingerprints")
+    groups = components(near_links(first.select(F.col("print").alias("node"), "print"), max_bits))
+    labelled = first.join(groups, F.col("print") == F.col("node"), "left").select(F.coalesce("component", "print").alias("group"), "row")
+    kept = written(labelled.groupBy("group").agg(F.min("row").alias("row")).select("row.key", "row.key2", "row.n"), "kept-rows")
+    keyed = docs.select(*key, F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    if not kept.where("n > 1").isEmpty():
+        keyed = keyed.groupBy("key", "key2").agg(F.first("row").alias("row"))  # equal rows
+    return keyed.join(kept, ["key", "key2"], "left_semi").select("row.*")

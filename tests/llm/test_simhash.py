@@ -97,5 +97,14 @@ def test_groups_of_odd_documents(spark):
     assert {r.doc_id for r in kept.collect()} == set(plain_components(prints, 3).values())
 
 
+def test_one_row_of_each_group_is_kept(spark):
+    a, b, c, d = PROSE, "Tin kettles hang in rows above the stove of the old ferry kitchen.", "Nine lamps were lit.", "Rain fell on the empty market."
+    rows = [(7, a), (9, a), (3, b), (7, b), (5, c), (5, c), (5, d), (None, a), (None, "Only here, without a number."), (None, "Twice here."), (None, "Twice here."), (None, None)]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    want = [(7, a), (3, b), (5, c), (5, d), (None, "Only here, without a number."), (None, "Twice here."), (None, None)]
+    assert sorted(map(tuple, kept.collect()), key=repr) == sorted(want, key=repr)
+
+
 def test_empty_table(spark):
+    assert simhash.drop_near_duplicates(spark.createDataFrame([], DOCUMENTS)).count() == 0
     assert simhash.near_duplicate_groups(spark.createDataFrame([], DOCUMENTS)).count() == 0
