@@ -159,6 +159,17 @@ def test_mixing_reaches_its_weights(spark):
     assert sorted(got.collect()) == sorted(mixing.mix_sources(docs.repartition(7), {"small": 3.0, "large": 1.0}).collect())
 
 
+def test_mixing_repeats_small_sources_as_often_as_needed(spark):
+    docs = spark.range(40_000).selectExpr("id as doc_id", "if(id < 200, 'small', 'large') as source")
+    even = {"small": 1.0, "large": 1.0}
+    got = mixing.mix_sources(docs, even)
+    copies = [r["count"] for r in got.where("source = 'small'").groupBy("doc_id").count().collect()]
+    assert len(copies) == 200
+    assert abs(sum(copies) / 20_000 - 1) < 0.03 and 0.6 < np.var(copies) / 100 < 1.5
+    limited = mixing.mix_sources(docs, even, max_rate=5.0).where("source = 'small'").count()
+    assert abs(limited / 1_000 - 1) < 0.15
+
+
 def test_mixing_odd_rows(spark):
     docs = documents(spark, ODD_TEXTS)
     assert mixing.mix_sources(docs).columns == docs.columns
