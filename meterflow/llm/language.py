@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 UNKNOWN = "und"
 #: Bytes of raw text in one language's dictionary.
 DICTIONARY_BYTES = 64 << 10
-#: Training documents drawn for each language, and languages learned, at most.
+#: Training documents drawn for each language at most.
 MAX_DOCS_PER_LANGUAGE = 200
 #: Characters that one training document adds at most, so that many documents share a dictionary.
 MAX_EXCERPT = 1000
-MAX_LANGUAGES = 200
+#: Languages that a model may hold; each takes about 1 MB of every worker that predicts.
+MAX_LANGUAGES = 1000
 #: A text is rejected if the best dictionary saves less than this share over the second best.
 MIN_MARGIN = 0.005
 
@@ -82,7 +83,8 @@ def fit(labelled: DataFrame, dictionary_bytes: int = DICTIONARY_BYTES, max_docs:
 
     Each dictionary joins excerpts of texts drawn by a hash of the text, until
     it holds ``dictionary_bytes``; ``max_docs`` texts are drawn at most. Rows
-    with a null or empty text or a null language teach nothing.
+    with a null or empty text or a null language teach nothing. More than
+    ``MAX_LANGUAGES`` languages are an error.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
     drawn = (
@@ -95,6 +97,9 @@ def fit(labelled: DataFrame, dictionary_bytes: int = DICTIONARY_BYTES, max_docs:
     size = F.sum(F.octet_length("text")).over(Window.partitionBy("lang").orderBy("nth"))
     enough = drawn.withColumn("before", size - F.octet_length("text")).where(F.col("before") < dictionary_bytes)
     texts: dict[str, list[str]] = {}
-    for r in enough.orderBy("lang", "nth").limit(MAX_LANGUAGES * max_docs).collect():
+    # this many rows are all there are, or hold more languages than are allowed
+    for r in enough.orderBy("lang", "nth").limit((MAX_LANGUAGES + 1) * max_docs).collect():
         texts.setdefault(r.lang, []).append(r.text)
+    if len(texts) > MAX_LANGUAGES:
+        raise ValueError(f"more than {MAX_LANGUAGES} languages to learn")
     return LanguageModel({lang: "\n".join(parts).lower().encode()[:dictionary_bytes] for lang, parts in texts.items()})

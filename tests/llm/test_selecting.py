@@ -63,6 +63,14 @@ def test_languages_held_out(spark):
     assert language.fit(learned.limit(0)).dictionaries == {}
 
 
+def test_every_language_is_learned(spark, monkeypatch):
+    rows = spark.range(250).selectExpr("concat('text ', id) as text", "concat('x', id) as lang")
+    assert len(language.fit(rows, max_docs=1).dictionaries) == 250
+    monkeypatch.setattr(language, "MAX_LANGUAGES", 249)
+    with pytest.raises(ValueError, match="249 languages"):
+        language.fit(rows, max_docs=1)
+
+
 def test_licences(spark):
     mit = " ".join(licenses.SENTENCES[k] for k in ("mit-grant", "mit-notice", "mit-no-warranty"))
     wrapped = "\n".join(mit[i : i + 60] for i in range(0, len(mit), 60))
