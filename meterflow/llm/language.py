@@ -81,8 +81,8 @@ def best_language(compressors: dict[str, zstandard.ZstdCompressor], text: str |
 def fit(labelled: DataFrame, dictionary_bytes: int = DICTIONARY_BYTES, max_docs: int = MAX_DOCS_PER_LANGUAGE) -> LanguageModel:
     """Learn one dictionary for each value of ``lang`` from (text, lang) rows.
 
-    Each dictionary joins excerpts of texts drawn by a hash of the text, until
-    it holds ``dictionary_bytes``; ``max_docs`` texts are drawn at most. Rows
+    Each dictionary joins different excerpts of texts drawn by a hash of the
+    excerpt, until it holds ``dictionary_bytes``; ``max_docs`` are drawn at most. Rows
     with a null or empty text or a null language teach nothing. More than
     ``MAX_LANGUAGES`` languages are an error.
     """
@@ -90,7 +90,8 @@ def fit(labelled: DataFrame, dictionary_bytes: int = DICTIONARY_BYTES, max_docs:
     drawn = (
         labelled.select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
         .where("text <> '' and lang is not null")
-        .withColumn("text", F.substring("text", 1, MAX_EXCERPT))
+        .select(F.lower(F.substring("text", 1, MAX_EXCERPT)).alias("text"), "lang")
+        .distinct()
         .withColumn("nth", F.row_number().over(order))
         .where(F.col("nth") <= max_docs)
     )

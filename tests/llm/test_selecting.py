@@ -71,6 +71,11 @@ def test_every_language_is_learned(spark, monkeypatch):
         language.fit(rows, max_docs=1)
 
 
+def test_repeated_texts_teach_once(spark):
+    rows = spark.range(500).selectExpr("if(id % 2 = 0, 'Boats at noon', 'Lamps at dusk') as text", "'en' as lang")
+    assert sorted(language.fit(rows).dictionaries["en"].split(b"\n")) == [b"boats at noon", b"lamps at dusk"]
+
+
 def test_licences(spark):
     mit = " ".join(licenses.SENTENCES[k] for k in ("mit-grant", "mit-notice", "mit-no-warranty"))
     wrapped = "\n".join(mit[i : i + 60] for i in range(0, len(mit), 60))
