@@ -3,18 +3,18 @@
 Each job takes a ``SparkSession`` and ``root``, a folder or bucket prefix
 holding ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
 (doc_id, quality), ``benchmark`` (item_id, text), ``embeddings`` (vec_id,
-embedding) and ``conversations`` (conv_id, turn, role, text) as
-``<root>/<name>.parquet``.
+embedding), ``pages`` (page_id, url) and ``conversations`` (conv_id, turn,
+role, text) as ``<root>/<name>.parquet``.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm import decontaminate, importance, language, licenses, mixing, neighbours, sharding, simhash
+from meterflow.llm import decontaminate, importance, language, licenses, merkle, mixing, neighbours, sharding, simhash, url_filter, whitening
 from meterflow.llm.chat import format_conversations
 from meterflow.llm.chat_digest import digest_conversations
 from meterflow.llm.storage import written
@@ -26,6 +26,15 @@ END_ID = 2
 SHARDS = 24
 #: One document in this many is held out from learning languages.
 HELD_OUT = 4
+#: One document in this many is altered to show that its proof then fails.
+ALTERED = 7
+URL_RULES = [
+    url_filter.Rule(url_filter.ALLOW, "org/"),
+    url_filter.Rule(url_filter.BLOCK, "example.org/es/"),
+    url_filter.Rule(url_filter.BLOCK, "example.org/en/1"),
+    url_filter.Rule(url_filter.ALLOW, "com/fr/"),
+    url_filter.Rule(url_filter.BLOCK, "com/de/"),
+]
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -106,3 +115,36 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
     """The corpus with small sources repeated and large ones thinned, in random order."""
     return mixing.mix_sources(_table(spark, root, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector whitened, one row for each component, with how well the whitening worked."""
+    found = whitening.whiten(_table(spark, root, "embeddings").select("vec_id", "embedding"))
+    share = F.array(*[F.lit(e) for e in found.explained]).cast("array<double>")
+    # a deviation beyond 64 bits, from some ten million rows on, is null
+    deviation = F.expr("try_cast(deviation as long)")
+    entries = found.rows.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+    return entries.select(
+        "vec_id", (F.col("at") + 1).cast("int").alias("component"), F.lit(found.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(share, "at").alias("explained"), F.lit(found.identity_error).alias("identity_error"),
+    )
+
+
+def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """The corpus's Merkle root, each document's proof, and whether a copy altered here and there still has it."""
+    docs = _table(spark, root, "documents")
+
+    def leaf(n_chars: Column) -> Column:
+        return merkle.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+
+    altered = F.crc32(F.col("doc_id").cast("string")) % ALTERED == 0
+    n_chars = F.col("n_chars") + F.when(altered, 1).otherwise(0)
+    proved = merkle.manifest(docs.select("doc_id", "lang", leaf(F.col("n_chars")).alias("leaf"), leaf(n_chars).alias("found_leaf")))
+    folded = merkle.fold(F.col("found_leaf"), F.col("proof"))
+    out = proved.select("doc_id", "leaf", "subroot", "root", F.sha2(merkle.siblings(F.col("proof")), 256).alias("proof_sha256"), folded.alias("folded_root"))
+    return out.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Allow or block every page by its URL."""
+    return url_filter.judge(_table(spark, root, "pages").select("page_id", "url"), URL_RULES).drop("url")
