@@ -4,9 +4,9 @@ Each job takes a ``SparkSession`` and ``root``, a folder (or bucket prefix)
 holding the tables as ``<root>/<name>.parquet``: ``raw_trips``,
 ``taxi_zones``, ``landing_objects`` (the landing-area listing) and
 ``landing_trips`` / ``legacy_trips`` (rows of the landing files, one table
-per file layout). Jobs return a DataFrame; those that maintain tables or
-models write them to the warehouse of ``root`` under the session's
-``spark.checkpoint.dir``.
+per file layout). Jobs return a DataFrame; those that maintain tables, views
+or models store them with the results of ``root`` under the session's
+``spark.checkpoint.dir``, where later sessions open them (``stored_results``).
 
 The as-of date of a run, which sets the expected months and the model's
 window, defaults to the current date; pass ``as_of`` to pin another.
@@ -25,12 +25,15 @@ from pyspark.sql import functions as F
 from meterflow.functions.rules import ml_window
 from meterflow.operators import audits, clean, enrich, explain, model, reports
 from meterflow.plans import refresh
-from meterflow.schema import RAW_NAMES
+from meterflow.schema import PREDICTION
 from meterflow.sources import conform, landing
 from meterflow.sources.landing_area import TableLanding
-from meterflow.sources.tables import Warehouse, checkpoint_root, replace_table, replace_view
+from meterflow.sources.results import MODEL, VIEW, Layer, Results, Snapshot, Stored
+from meterflow.sources.tables import checkpoint_root
 
 
+TRIP_TOTAL_MODEL = "trip_total_model"
+
 log = logging.getLogger("meterflow")
 
 
@@ -70,25 +73,29 @@ def _as_of(as_of: dt.date | str | None) -> dt.date | str:
 
 # ----------------------------------------------------------- cleaning
 
-def clean_trips(spark: SparkSession, root: str) -> DataFrame:
-    """Overwrite the cleaned table (partitioned by source_file) from the raw
-    rows and log the raw, kept and removed counts.
+def _key(root: str) -> str:
+    return hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
 
-    Raw rows lie in the order of their files, so they are written as they
-    are read, without a shuffle."""
-    t = TripTables(spark, root)
-    wh = Warehouse.for_root(spark, root).ensure(spark)
-    table = wh.table("cleaned_trips")
-    replace_table(clean.clean_trips(t.raw_trips), table, partition_by=["source_file"], path=wh.path("cleaned_trips"))
-    a = audits.clean_audit(t.raw_trips, spark.table(table).count()).first()
-    log.info("cleaned %s: raw=%d kept=%d removed=%d (%.2f%%)", table, a.raw_count, a.transformed_count,
+
+def results_of(spark: SparkSession, root: str) -> Results:
+    """The stored results of the data under ``root``; other data has results of its own."""
+    return Results(spark, f"{checkpoint_root(spark)}/meterflow_results/{_key(root)}")
+
+
+def clean_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the stored cleaned trips (grouped by source_file) from the raw
+    rows and log the raw, kept and removed counts."""
+    t, results = TripTables(spark, root), results_of(spark, root)
+    stored = results.publish({refresh.CLEANED: refresh.write_cleaned(results, t.raw_trips)}).table(refresh.CLEANED)
+    a = audits.clean_audit(t.raw_trips, stored.count()).first()
+    log.info("cleaned %s: raw=%d kept=%d removed=%d (%.2f%%)", root, a.raw_count, a.transformed_count,
              a.filtered_out, a.filter_pct)
-    return spark.table(table).select(*RAW_NAMES)
+    return stored
 
 
 def stg_trips(spark: SparkSession, root: str) -> DataFrame:
-    """Publish the staging view over the raw rows."""
-    return replace_view(clean.stg_trips(TripTables(spark, root).raw_trips), "stg_trips")
+    """The staging model, published as a view."""
+    return _view(spark, root, "stg_trips")
 
 
 def _ml_rows(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
@@ -97,16 +104,13 @@ def _ml_rows(spark: SparkSession, root: str, as_of: dt.date | str | None = None)
 
 
 def ml_dataset(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
-    """Overwrite the ML table with recent card and cash trips of the cleaned
-    rows and log the cleaned and kept counts."""
-    t = TripTables(spark, root)
-    when = _as_of(as_of)
-    wh = Warehouse.for_root(spark, root).ensure(spark)
-    table = wh.table("trips_ml_data")
-    replace_table(_ml_rows(spark, root, when), table, path=wh.path("trips_ml_data"))
+    """Replace the stored ML table with recent card and cash trips of the
+    cleaned rows and log the cleaned and kept counts."""
+    t, results, when = TripTables(spark, root), results_of(spark, root), _as_of(as_of)
+    stored = results.publish({refresh.ML: results.write(refresh.ML, _ml_rows(spark, root, when))}).table(refresh.ML)
     a = audits.ml_audit(clean.clean_trips(t.raw_trips), ml_window(when)).first()
-    log.info("ML table %s: cleaned=%d kept=%d (%.2f%%)", table, a.source_count, a.ml_count, a.kept_pct)
-    return spark.table(table)
+    log.info("ML table of %s: cleaned=%d kept=%d (%.2f%%)", root, a.source_count, a.ml_count, a.kept_pct)
+    return stored
 
 
 def ml_features(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
@@ -125,47 +129,52 @@ def with_route_boroughs(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------ reports
 
-def _view(df: DataFrame, name: str) -> DataFrame:
-    return replace_view(df, name)
+def _view(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Publish a view of ``root`` for later sessions and return it over the raw rows as they are now.
+
+    Opened later, it follows the stored cleaned trips, or the raw rows if none are stored.
+    """
+    t, results = TripTables(spark, root), results_of(spark, root)
+    if name not in results.open().results:
+        results.publish({name: Stored(VIEW)})
+    return refresh.VIEWS[name](clean.clean_trips(t.raw_trips), t.taxi_zones)
 
 
 def demand_over_time(spark: SparkSession, root: str) -> DataFrame:
-    t = TripTables(spark, root)
-    return _view(reports.demand_over_time(clean.clean_trips(t.raw_trips)), "demand_over_time")
+    """Trips, average total and revenue per day, published as a view."""
+    return _view(spark, root, "demand_over_time")
 
 
 def trips_by_borough(spark: SparkSession, root: str) -> DataFrame:
-    t = TripTables(spark, root)
-    return _view(reports.trips_by_borough(clean.clean_trips(t.raw_trips), t.taxi_zones), "trips_by_borough")
+    """Trips and average total per day and pickup borough, published as a view."""
+    return _view(spark, root, "trips_by_borough")
 
 
 def trips_by_hour(spark: SparkSession, root: str) -> DataFrame:
-    t = TripTables(spark, root)
-    return _view(reports.trips_by_hour(clean.clean_trips(t.raw_trips)), "trips_by_hour")
+    """Trips, average total and distance per hour of day, published as a view."""
+    return _view(spark, root, "trips_by_hour")
 
 
 def revenue_over_time(spark: SparkSession, root: str) -> DataFrame:
-    t = TripTables(spark, root)
-    return _view(reports.revenue_over_time(clean.clean_trips(t.raw_trips)), "revenue_over_time")
+    """Revenue per day by its components, published as a view."""
+    return _view(spark, root, "revenue_over_time")
 
 
 def payment_type_breakdown(spark: SparkSession, root: str) -> DataFrame:
-    t = TripTables(spark, root)
-    return _view(reports.payment_type_breakdown(clean.clean_trips(t.raw_trips)), "payment_type_breakdown")
+    """Trips, tips, revenue and share of trips per payment type, published as a view."""
+    return _view(spark, root, "payment_type_breakdown")
 
 
 def avg_fare_by_borough(spark: SparkSession, root: str) -> DataFrame:
-    t = TripTables(spark, root)
-    return _view(reports.avg_fare_by_borough(clean.clean_trips(t.raw_trips), t.taxi_zones), "avg_fare_by_borough")
+    """Average charges and revenue per pickup borough, published as a view."""
+    return _view(spark, root, "avg_fare_by_borough")
 
 
 def mart_trips_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Overwrite the hourly summary mart (and its exact state table)."""
-    t = TripTables(spark, root)
-    wh = Warehouse.for_root(spark, root).ensure(spark)
-    mart, state = wh.table("mart_trips_summary"), wh.table("mart_trips_summary_state")
-    refresh.build_mart(spark, clean.stg_trips(t.raw_trips), t.taxi_zones, mart, state, wh.location)
-    return spark.table(mart).select(*reports.MART_KEYS, *[m.name for m in reports.MART_MEASURES])
+    """Replace the stored hourly summary mart."""
+    t, results = TripTables(spark, root), results_of(spark, root)
+    mart = reports.mart_trips_summary(clean.stg_trips(t.raw_trips), t.taxi_zones)
+    return results.publish({refresh.MART: results.write(refresh.MART, mart)}).table(refresh.MART)
 
 
 def route_demand(spark: SparkSession, root: str) -> DataFrame:
@@ -185,15 +194,52 @@ def tip_rate_by_borough(spark: SparkSession, root: str) -> DataFrame:
 
 def publish_dashboard_views(spark: SparkSession, root: str) -> DataFrame:
     """Publish all six dashboard views; returns one row per view with its row count."""
-    t = TripTables(spark, root)
-    views = refresh.publish_dashboard_views(clean.clean_trips(t.raw_trips), t.taxi_zones)
+    t, results = TripTables(spark, root), results_of(spark, root)
+    results.publish({name: Stored(VIEW) for name in reports.DASHBOARD_VIEWS})
+    cleaned = clean.clean_trips(t.raw_trips)
     out = None
-    for name, df in views.items():
-        one = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("view_name"), "rows")
+    for name, report in reports.DASHBOARD_VIEWS.items():
+        one = report(cleaned, t.taxi_zones).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("view_name"), "rows")
         out = one if out is None else out.unionByName(one)
     return out
 
 
+def store_results(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> Snapshot:
+    """Store the cleaned trips, mart, ML table, views and a newly trained model of ``root``, all published at once."""
+    t, results, when = TripTables(spark, root), results_of(spark, root), _as_of(as_of)
+    new = refresh.write_dashboard(results, t.raw_trips, t.taxi_zones)
+    new[refresh.ML] = results.write(refresh.ML, clean.ml_dataset(Snapshot(spark, 0, new).table(refresh.CLEANED), when))
+    directory = model_dir_for(spark, root)
+    model.train_model(spark, clean.ml_features(Snapshot(spark, 0, new).table(refresh.ML)), directory)
+    return results.publish({**new, TRIP_TOTAL_MODEL: Stored(MODEL, [Layer(directory)])})
+
+
+def stored_results(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Open the stored tables and views of ``root`` by name, as one publication left them.
+
+    Nothing is rebuilt. Each is also a temporary view of this session, for SQL.
+    """
+    t, snapshot = TripTables(spark, root), results_of(spark, root).open()
+    found = {name: snapshot.table(name) for name in (refresh.CLEANED, refresh.MART, refresh.ML) if name in snapshot.results}
+    cleaned = found.get(refresh.CLEANED, clean.clean_trips(t.raw_trips))
+    zones = snapshot.table(refresh.ZONES) if refresh.ZONES in snapshot.results else t.taxi_zones
+    found |= {name: view(cleaned, zones) for name, view in refresh.VIEWS.items() if name in snapshot.results}
+    for name, frame in found.items():
+        frame.createOrReplaceTempView(name)
+    return found
+
+
+def reopen_stored_results(spark: SparkSession, root: str) -> DataFrame:
+    """Rows that each stored result of ``root`` gives; for the model, the ML rows it gives a prediction for."""
+    found = stored_results(spark, root)
+    counts = [(name, frame.count()) for name, frame in found.items()]
+    stored = results_of(spark, root).open().results.get(TRIP_TOTAL_MODEL)
+    if stored and refresh.ML in found:
+        fitted = model.load_model(spark, stored.layers[0].path)
+        counts.append((TRIP_TOTAL_MODEL, model.predict(fitted, found[refresh.ML]).where(f"{PREDICTION} is not null").count()))
+    return spark.createDataFrame(counts, "object_name string, row_count bigint")
+
+
 # ------------------------------------------------------------- audits
 
 def clean_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -286,8 +332,7 @@ def reupload_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 def model_dir_for(spark: SparkSession, root: str) -> str:
     """Default model folder for the data under ``root``."""
-    key = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/meterflow_models/trip_total_{key}"
+    return f"{checkpoint_root(spark)}/meterflow_models/trip_total_{_key(root)}"
 
 
 def stored_model(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> tuple[PipelineModel, str]:

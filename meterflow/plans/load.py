@@ -23,9 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterflow.sources.landing import landing_files, loaded_files, pending_files
+from meterflow.sources.landing import landing_files
 from meterflow.sources.landing_area import FileRows
-from meterflow.sources.tables import append_raw, drop_file_partition, ensure_raw_table, table_exists
+from meterflow.sources.tables import append_raw, drop_file_partition, ensure_raw_table, partition_files
 
 LOG_SCHEMA = T.StructType(
     [
@@ -34,6 +34,7 @@ LOG_SCHEMA = T.StructType(
         T.StructField("rows", T.LongType()),
         T.StructField("error", T.StringType()),
         T.StructField("logged_at", T.TimestampNTZType()),
+        T.StructField("batch", T.StringType()),
     ]
 )
 
@@ -59,16 +60,16 @@ def ensure_log(spark: SparkSession, log_table: str) -> None:
     spark.sql(f"CREATE TABLE IF NOT EXISTS {log_table} ({ddl}) USING parquet")
 
 
-def write_log(spark: SparkSession, log_table: str, entries: Sequence[tuple]) -> None:
-    """Append load-log entries ``(source_file, event, rows, error)``."""
+def write_log(spark: SparkSession, log_table: str, entries: Sequence[tuple], batch: str | None = None) -> None:
+    """Append load-log entries ``(source_file, event, rows, error)``, and the stream's batch that they belong to."""
     if not entries:
         return
     now = dt.datetime.now()
-    rows = [(e[0], e[1], e[2], e[3], now) for e in entries]
+    rows = [(e[0], e[1], e[2], e[3], now, batch) for e in entries]
     spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.insertInto(log_table)
 
 
-def _file_counts(spark: SparkSession, table: str, names: Sequence[str]) -> dict[str, int]:
+def file_counts(spark: SparkSession, table: str, names: Sequence[str]) -> dict[str, int]:
     """Rows per source_file among ``names``; pruned to their partitions."""
     if not names:
         return {}
@@ -76,14 +77,14 @@ def _file_counts(spark: SparkSession, table: str, names: Sequence[str]) -> dict[
     return {r[0]: r[1] for r in df.groupBy("source_file").count().collect()}
 
 
-def unfinished_files(spark: SparkSession, log_table: str) -> dict[str, int]:
-    """Files logged as started with no later ``loaded`` or ``rolled_back`` entry,
-    with the row count the write was expected to add."""
+def unfinished_files(spark: SparkSession, log_table: str, event: str = "started") -> dict[str, int]:
+    """Files whose last entry is ``event``, as nothing was logged after it, with
+    the row count the write was expected to leave."""
     log = spark.table(log_table).where(F.col("source_file").isNotNull())
     last = log.groupBy("source_file").agg(
-        F.max_by(F.struct("event", "rows"), F.struct("logged_at", F.col("event") != "started")).alias("e")
+        F.max_by(F.struct("event", "rows"), F.struct("logged_at", F.col("event") != event)).alias("e")
     )
-    started = last.where(F.col("e.event") == "started").select("source_file", "e.rows")
+    started = last.where(F.col("e.event") == event).select("source_file", "e.rows")
     return {r[0]: r[1] for r in started.collect()}
 
 
@@ -92,7 +93,7 @@ def repair_partial_loads(spark: SparkSession, raw_table: str, log_table: str) ->
     unfinished = unfinished_files(spark, log_table)
     if not unfinished:
         return []
-    present = _file_counts(spark, raw_table, list(unfinished))
+    present = file_counts(spark, raw_table, list(unfinished))
     done, rolled = [], []
     for name, expected in sorted(unfinished.items()):
         have = present.get(name, 0)
@@ -107,9 +108,11 @@ def repair_partial_loads(spark: SparkSession, raw_table: str, log_table: str) ->
 
 
 def pending_names(spark: SparkSession, objects: DataFrame, raw_table: str) -> list[str]:
-    """Pending landing basenames in name order (names only reach the driver)."""
-    pending = pending_files(landing_files(objects), loaded_files(spark.table(raw_table)))
-    return sorted(r[0] for r in pending.collect())
+    """Pending landing basenames in name order.
+
+    The raw table's partitions say what is loaded, so none of its rows is read.
+    """
+    return sorted({r[0] for r in landing_files(objects).collect()} - set(partition_files(spark, raw_table)))
 
 
 def _append_files(spark: SparkSession, raw_table: str, log_table: str, read: FileRows, names: list[str]) -> dict[str, str]:
@@ -171,11 +174,3 @@ def load_new_files(
         total = spark.table(raw_table).count()
         write_log(spark, log_table, [(None, "table_rows", total, None)])
     return spark.createDataFrame(report, REPORT_SCHEMA)
-
-
-def loaded_in_log(spark: SparkSession, log_table: str) -> list[str]:
-    """Names the load log shows as loaded."""
-    if not table_exists(spark, log_table):
-        return []
-    log = spark.table(log_table).where((F.col("event") == "loaded") & F.col("source_file").isNotNull())
-    return sorted(r[0] for r in log.select("source_file").distinct().collect())

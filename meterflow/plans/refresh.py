@@ -1,226 +1,294 @@
-"""Table refreshes: cleaned table, summary mart, dashboard views, weekly run.
-
-The mart is kept with a companion state table holding, per monthly file and
-mart group, the exact sums (whole units and millionths) and counts behind its
-rounded measures. The mart is partitioned by pickup year: a year of groups is
-a few million rows even for the full trip history, so rewriting one is cheap
-next to scanning trips. An incremental refresh aggregates only the newly
-loaded files, stores their states as partitions of their own, and rewrites
-only the year partitions of the mart that they touch. Because the states are
-exact, an updated group equals a recomputation from all its rows; because a
-file's states replace whatever is stored for it, a refresh can be repeated.
+"""Refreshes of the stored results: cleaned table, summary mart, views, weekly run.
+
+All results are published together (see ``sources.results``), so a reader
+never sees a new mart beside an old cleaned table. Incremental refreshes ask
+which monthly files of the raw table are not the ones that the results were
+made from: new files, files that more rows have arrived for, and replaced
+ones. Only these are read, whatever brought them.
+
+The mart is kept with the exact sums and counts behind its rounded measures,
+for each monthly file and mart group. A changed file's states take the place
+of its old ones, and the years that either touch are finished anew from all
+states: a few million rows, next to which scanning trips would be dear.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import functools
+import hashlib
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions import measures as M
-from meterflow.operators.audits import clean_audit, gate_passed, quality_gate
+from meterflow.operators.audits import gate_passed, quality_gate, reupload_conflicts
 from meterflow.operators.clean import clean_trips, ml_dataset, stg_trips
 from meterflow.operators.reports import DASHBOARD_VIEWS, MART_KEYS, MART_MEASURES, finish_mart, mart_states
-from meterflow.plans.load import load_new_files, loaded_in_log, write_log
-from meterflow.schema import RAW_NAMES
-from meterflow.sources.tables import (
-    Warehouse,
-    append,
-    drop_file_partition,
-    overwrite_partitions,
-    replace_table,
-    replace_view,
-    table_exists,
-)
-
-MART_PARTITIONS = ["year"]
-STATE_PARTITION = "source_file"
+from meterflow.plans.load import ensure_log, load_new_files, unfinished_files, write_log
+from meterflow.sources.results import VIEW, Results, Snapshot, Stored, key_text
+from meterflow.sources.tables import Warehouse, files_by_month, overwrite_partitions
+
+CLEANED, MART, MART_STATE, ML, GATE, ZONES = "clean_trips", "mart_trips_summary", "mart_state", "ml_dataset", "quality_gate", "taxi_zones"
+#: Views over the stored cleaned trips and zones: the staging model and the six reports.
+VIEWS = {"stg_trips": lambda cleaned, zones: stg_trips(cleaned), **DASHBOARD_VIEWS}
+#: What a dashboard reads.
+DASHBOARD = [CLEANED, MART, *VIEWS]
+_MONTH = "source_file"
 
 
 @dataclass(frozen=True)
-class TripTableNames:
-    """Names of the tables one refresh maintains, all in one warehouse."""
+class TripStore:
+    """The raw trip table, its load log, and the results made from it."""
 
     raw: str
-    cleaned: str
-    mart: str
-    mart_state: str
-    ml: str
     log: str
+    results: Results
 
     @classmethod
-    def in_warehouse(cls, wh: Warehouse) -> TripTableNames:
-        return cls(
-            raw=wh.table("trips"),
-            cleaned=wh.table("cleaned_trips"),
-            mart=wh.table("mart_trips_summary"),
-            mart_state=wh.table("mart_trips_summary_state"),
-            ml=wh.table("trips_ml_data"),
-            log=wh.table("trips_load_log"),
-        )
+    def in_warehouse(cls, spark: SparkSession, wh: Warehouse) -> TripStore:
+        return cls(wh.table("trips"), wh.table("trips_load_log"), Results(spark, f"{wh.location}/results"))
+
+
+def read_result(snapshot: Snapshot, name: str) -> DataFrame:
+    """A stored table, or a view over the cleaned trips and zones stored with it."""
+    if snapshot.results[name].kind == VIEW:
+        return VIEWS[name](snapshot.table(CLEANED), snapshot.table(ZONES))
+    return snapshot.table(name)
+
+
+def count_results(snapshot: Snapshot, names: Iterable[str]) -> dict[str, int]:
+    """Rows that a reader gets from each result, counted in one job."""
+    counts = [read_result(snapshot, name).agg(F.count("*").alias("n")).select(F.lit(name).alias("name"), "n") for name in names]
+    return {r.name: r.n for r in functools.reduce(DataFrame.unionByName, counts).collect()} if counts else {}
 
 
-def _log_done(spark: SparkSession, log_table: str | None, event: str) -> None:
-    """Log that all loaded files have been through ``event``."""
-    if log_table and table_exists(spark, log_table):
-        write_log(spark, log_table, [(n, event, None, None) for n in _files_without(spark, log_table, event)])
+# ------------------------------------------------------- full rebuilds
 
+def _digest(*parts: object) -> str:
+    return hashlib.sha256(repr(parts).encode()).hexdigest()
 
-def _files_without(spark: SparkSession, log_table: str, event: str) -> list[str]:
-    """Loaded files that the log does not show to have been through ``event``."""
-    log = spark.table(log_table)
-    done = {r[0] for r in log.where(F.col("event") == event).select("source_file").distinct().collect()}
-    return sorted(set(loaded_in_log(spark, log_table)) - done)
 
+def _zones_digest(zones: DataFrame) -> str:
+    row = zones.agg(F.count("*"), F.sum(F.xxhash64(*zones.columns).cast("decimal(38,0)"))).first()
+    return _digest(*row)
 
-def rebuild_cleaned(spark: SparkSession, raw_table: str, cleaned_table: str, log_table: str | None = None) -> DataFrame:
-    """Overwrite the cleaned table from the raw table, grouped by source_file.
 
-    The files are logged as cleaned, so a later append leaves them alone.
-    Returns the cleaning audit (raw, kept and removed counts and share).
+def write_cleaned(results: Results, raw: DataFrame, holds: dict[str, str] | None = None, source: str = "") -> Stored:
+    """Write the cleaned trips of ``raw``, grouped by monthly file.
+
+    The raw rows lie together by file, so they are written as they are read,
+    without a shuffle.
     """
-    raw = spark.table(raw_table)
-    # The raw table is partitioned by source_file, so its scan is already
-    # grouped by file and needs no shuffle before the partitioned write.
-    replace_table(clean_trips(raw), cleaned_table, partition_by=["source_file"])
-    _log_done(spark, log_table, "cleaned")
-    return clean_audit(raw, spark.table(cleaned_table).count())
+    return results.write(CLEANED, clean_trips(raw), [_MONTH], _MONTH, holds, source)
+
+
+def write_mart(results: Results, raw: DataFrame, zones: DataFrame, holds: dict[str, str] | None = None, source: str = "") -> dict[str, Stored]:
+    """Write the mart of ``raw``, and its states."""
+    states = results.write(MART_STATE, mart_states(stg_trips(raw), zones, [_MONTH]), (), _MONTH, holds, source)
+    all_states = Snapshot(results.spark, 0, {MART_STATE: states}).table(MART_STATE)
+    return {MART_STATE: states, MART: results.write(MART, _finished(all_states), key="year", source=source)}
+
 
+def write_zones(results: Results, zones: DataFrame) -> Stored:
+    """The stored zone lookup, written only if its rows have changed."""
+    mark = _zones_digest(zones)
+    stored = results.open().results.get(ZONES)
+    return stored if stored and stored.source == mark else results.write(ZONES, zones.coalesce(1), source=mark)
 
-def append_cleaned_files(spark: SparkSession, raw_table: str, cleaned_table: str, log_table: str) -> list[str]:
-    """Append the cleaned rows of files loaded since the last clean append.
 
-    Files the load log shows as loaded but not yet cleaned are read from
-    their raw partitions only. A partition left by an interrupted clean
-    append is dropped first, so each file's cleaned rows land once.
+def view_definitions() -> dict[str, Stored]:
+    return {name: Stored(VIEW) for name in VIEWS}
+
+
+def _finished(states: DataFrame) -> DataFrame:
+    """Mart rows from the states of all files that have rows of a group."""
+    return finish_mart(states.groupBy(*MART_KEYS).agg(*M.merge_aggs(MART_MEASURES)))
+
+
+def write_dashboard(results: Results, raw: DataFrame, zones: DataFrame, holds: dict[str, str] | None = None) -> dict[str, Stored]:
+    """Write all that a dashboard reads, for one publication."""
+    return {
+        CLEANED: write_cleaned(results, raw, holds), **write_mart(results, raw, zones, holds),
+        ZONES: write_zones(results, zones), **view_definitions(),
+    }
+
+
+def replace_dashboard(spark: SparkSession, landing, zones: DataFrame, store: TripStore) -> DataFrame:
+    """Load pending files, then replace the cleaned table, the mart and all views at one moment.
+
+    Returns, for each of them, the rows that readers got before the
+    replacement, once the new results were written, and after publication. A
+    stop leaves the old results; the next run replaces them.
     """
-    todo = _files_without(spark, log_table, "cleaned")
-    if not todo:
-        return []
-    for name in todo:
-        drop_file_partition(spark, cleaned_table, name)
-    new_rows = spark.table(raw_table).where(F.col("source_file").isin(todo))
-    append(clean_trips(new_rows), cleaned_table)
-    write_log(spark, log_table, [(n, "cleaned", None, None) for n in todo])
-    return todo
-
-
-def _state_columns() -> list[str]:
-    return M.state_columns(MART_MEASURES)
-
-
-def build_mart(
-    spark: SparkSession, stg: DataFrame, zones: DataFrame, mart_table: str, state_table: str, location: str | None = None
-) -> None:
-    """Overwrite the mart and its state table from staged trips, under ``location`` if given."""
-    states = mart_states(stg, zones, [STATE_PARTITION])
-    at = {name: f"{location}/{name}" if location else None for name in ("mart_state", "mart")}
-    replace_table(states.select(*MART_KEYS, *_state_columns(), STATE_PARTITION), state_table, partition_by=[STATE_PARTITION], path=at["mart_state"])
-    mart = finish_mart(_all_states(spark.table(state_table)))
-    mart_cols = [c for c in mart.columns if c not in MART_PARTITIONS] + MART_PARTITIONS
-    replace_table(mart.select(*mart_cols), mart_table, partition_by=MART_PARTITIONS, path=at["mart"])
-
-
-def upsert_mart(spark: SparkSession, new_stg: DataFrame, zones: DataFrame, mart_table: str, state_table: str) -> int:
-    """Bring the mart up to date with newly loaded files; returns the groups touched.
-
-    ``new_stg`` holds all staged rows of those files. Only they are
-    aggregated. Their states replace the files' own state partitions, and the
-    mart's year partitions with touched groups are rewritten from the states
-    of all files, so a repeat after a stop at any point gives the same mart.
+    names = [n for n in DASHBOARD if n in store.results.open().results]
+    before = count_results(store.results.open(), names)
+    load_new_files(spark, landing, store.raw, store.log)
+    new = write_dashboard(store.results, spark.table(store.raw), zones, files_by_month(spark, store.raw))
+    during = count_results(store.results.open(), names)
+    after = count_results(store.results.publish(new), DASHBOARD)
+    rows = [(name, before.get(name), during.get(name), after[name]) for name in DASHBOARD]
+    return spark.createDataFrame(rows, "object_name string, rows_before bigint, rows_during bigint, rows_after bigint")
+
+
+# ------------------------------------------------- incremental refreshes
+
+def _changed(spark: SparkSession, store: TripStore, stored: Stored) -> tuple[dict[str, str], DataFrame]:
+    """Monthly files that ``stored`` doesn't hold as the raw table has them now, and their raw rows."""
+    now, held = files_by_month(spark, store.raw), stored.holds()
+    changed = {month: mark for month, mark in now.items() if held.get(month) != mark}
+    named = [m for m in changed if m]
+    rows = F.col(_MONTH).isin(named)
+    return changed, spark.table(store.raw).where(rows | F.col(_MONTH).isNull() if "" in changed else rows)
+
+
+def update_cleaned(spark: SparkSession, store: TripStore) -> dict[str, Stored]:
+    """Write the cleaned rows of changed files as a layer over the stored table; other rows stay where they are."""
+    stored = store.results.open().results[CLEANED]
+    changed, raw = _changed(spark, store, stored)
+    if not changed:
+        return {}
+    return {CLEANED: stored.with_layer(write_cleaned(store.results, raw, changed))}
+
+
+def update_mart(spark: SparkSession, store: TripStore, zones: DataFrame) -> dict[str, Stored]:
+    """Aggregate changed files only, and finish the years anew that their old or new rows touch."""
+    snapshot = store.results.open()
+    states, mart = snapshot.results[MART_STATE], snapshot.results[MART]
+    changed, raw = _changed(spark, store, states)
+    if not changed:
+        return {}
+    new = store.results.write(MART_STATE, mart_states(stg_trips(raw), zones, [_MONTH]), (), _MONTH, changed)
+    old_rows = snapshot.table(MART_STATE).where(key_text(_MONTH).isin(list(changed)))
+    new_rows = Snapshot(spark, 0, {MART_STATE: new}).table(MART_STATE)
+    # at most one for each calendar year that a timestamp can hold
+    years = [r[0] for r in old_rows.select("year").union(new_rows.select("year")).select(key_text("year")).distinct().collect()]
+    states = states.with_layer(new)
+    touched = Snapshot(spark, 0, {MART_STATE: states}).table(MART_STATE).where(key_text("year").isin(years))
+    return {MART_STATE: states, MART: mart.with_layer(store.results.write(MART, _finished(touched), key="year", holds=dict.fromkeys(years, "")))}
+
+
+def load_and_append_cleaned(spark: SparkSession, landing, store: TripStore) -> DataFrame:
+    """Load pending files into the raw table, then add the cleaned rows of
+    new and grown files to the cleaned table. Returns the cleaned table."""
+    load_new_files(spark, landing, store.raw, store.log)
+    return store.results.publish(update_cleaned(spark, store)).table(CLEANED)
+
+
+def load_and_upsert_mart(spark: SparkSession, landing, zones: DataFrame, store: TripStore) -> DataFrame:
+    """Load pending files into the raw table, then bring the mart groups up
+    to date that new and grown files touch. Returns the mart."""
+    load_new_files(spark, landing, store.raw, store.log)
+    return store.results.publish(update_mart(spark, store, zones)).table(MART)
+
+
+def replace_reuploaded_files(spark: SparkSession, exported: DataFrame, zones: DataFrame, store: TripStore) -> DataFrame:
+    """Correct loaded months that were exported again with other content. Returns the mart.
+
+    ``exported`` holds the landing area's rows, conformed to the raw table's
+    columns. The months are logged before the raw table is touched, so a run
+    that stopped is taken up again by the next one: their raw rows are
+    replaced once more, and the cleaned table and the mart follow together.
     """
-    delta = mart_states(new_stg, zones, [STATE_PARTITION]).persist()
-    try:
-        touched = delta.select(*MART_KEYS).distinct().count()
-        if touched == 0:
-            return 0
-        years = touched_years(delta)
-        overwrite_partitions(delta.select(*MART_KEYS, *_state_columns(), STATE_PARTITION), state_table)
-        overwrite_partitions(finish_mart(_all_states(in_years(spark.table(state_table), years))), mart_table)
-        return touched
-    finally:
-        delta.unpersist()
-
-
-def touched_years(delta: DataFrame) -> list:
-    """Distinct pickup years of ``delta``: at most one per calendar year a
-    timestamp can hold, so the list brought to the driver is small."""
-    return [r[0] for r in delta.select("year").distinct().collect()]
-
-
-def in_years(df: DataFrame, years: list) -> DataFrame:
-    """Rows of ``df`` in the given years (NULL included if listed); on a
-    table partitioned by year this prunes the scan to those partitions."""
-    known = [y for y in years if y is not None]
-    cond = F.col("year").isin(known) if known else F.lit(False)
-    if any(y is None for y in years):
-        cond = cond | F.col("year").isNull()
-    return df.where(cond)
-
-
-def _all_states(states: DataFrame) -> DataFrame:
-    """One state for each group, added up over the files that have rows of it."""
-    return states.groupBy(*MART_KEYS).agg(*M.merge_aggs(MART_MEASURES))
-
-
-def publish_dashboard_views(clean: DataFrame, zones: DataFrame) -> dict[str, DataFrame]:
-    """Publish the six dashboard reports as views over the cleaned rows."""
-    return {name: replace_view(build(clean, zones), name) for name, build in DASHBOARD_VIEWS.items()}
-
-
-def weekly_refresh(
-    spark: SparkSession,
-    landing,
-    zones: DataFrame,
-    tables: TripTableNames,
-    as_of: dt.date | str,
-) -> DataFrame:
-    """Load pending files, rebuild the cleaned table, staging view, mart and
-    dashboard views, run the quality gate, then, only if it passes,
-    overwrite the ML table. Returns one summary row.
+    ensure_log(spark, store.log)
+    conflicts = reupload_conflicts(spark.table(store.raw), exported).where("not same_content")
+    found = {r.source_file: r.landing_rows for r in conflicts.collect()} | unfinished_files(spark, store.log, "replacing")
+    if found:
+        write_log(spark, store.log, [(name, "replacing", n, None) for name, n in sorted(found.items())])
+        overwrite_partitions(exported.where(F.col(_MONTH).isin(list(found))).hint("rebalance", _MONTH), store.raw)
+    mart = store.results.publish({**update_cleaned(spark, store), **update_mart(spark, store, zones)}).table(MART)
+    write_log(spark, store.log, [(name, "replaced", n, None) for name, n in sorted(found.items())])
+    return mart
+
+
+# ------------------------------------------------------------ weekly run
+
+@dataclass(frozen=True)
+class WeeklyRun:
+    """What became of each step ('done', 'skipped' or 'blocked'), and a summary of one row."""
+
+    steps: dict[str, str]
+    summary: DataFrame
+
+
+def weekly_refresh(spark: SparkSession, landing, zones: DataFrame, store: TripStore, as_of: dt.date | str) -> WeeklyRun:
+    """Load pending files, rebuild the cleaned table, the mart and the views, run the
+    quality gate, then, only if it passes, rebuild the model's dataset.
+
+    Everything is published at the end. What a step has written is noted with
+    what it was made from, so a run after a stop repeats unfinished steps
+    only, and one without new data writes nothing.
     """
-    report = load_new_files(spark, landing, tables.raw, tables.log)
-    files_loaded = report.where(F.col("status") == "loaded").count()
-    audit = rebuild_cleaned(spark, tables.raw, tables.cleaned, tables.log).first()
-    cleaned = spark.table(tables.cleaned)
-    stg = replace_view(stg_trips(cleaned), "stg_trips")
-    build_mart(spark, stg, zones, tables.mart, tables.mart_state)
-    _log_done(spark, tables.log, "merged")
-    publish_dashboard_views(cleaned, zones)
-    passed = gate_passed(quality_gate(cleaned, zones))
-    ml_count = None
+    results, steps = store.results, {}
+    report = load_new_files(spark, landing, store.raw, store.log)
+    loaded = report.where(F.col("status") == "loaded").count()
+    steps["load"] = "done" if loaded else "skipped"
+    months, raw = files_by_month(spark, store.raw), spark.table(store.raw)
+    trips, zone_mark = _digest(sorted(months.items())), _zones_digest(zones)
+    new: dict[str, Stored] = {}
+
+    def step(name: str, source: str, write) -> None:
+        known = results.open().results
+        for kept in (name, _draft(name)):
+            if kept in known and known[kept].source == source:
+                steps[name] = "skipped"
+                new.update({n: known[_draft(n) if kept != name else n] for n in _parts(name)})
+                return
+        steps[name] = "done"
+        made = write(source)
+        new.update(made)
+        results.publish({_draft(n): stored for n, stored in made.items()})
+
+    def table(name: str) -> DataFrame:
+        return Snapshot(spark, 0, new).table(name)
+
+    step(CLEANED, trips, lambda s: {CLEANED: write_cleaned(results, raw, months, s)})
+    step(MART, _digest(trips, zone_mark), lambda s: write_mart(results, raw, zones, months, s))
+    step(GATE, _digest(trips, zone_mark), lambda s: {GATE: results.write(GATE, quality_gate(table(CLEANED), zones).coalesce(1), source=s)})
+    passed = gate_passed(table(GATE))
     if passed:
-        replace_table(ml_dataset(cleaned, as_of), tables.ml)
-        ml_count = spark.table(tables.ml).count()
+        step(ML, _digest(trips, str(as_of)), lambda s: {ML: results.write(ML, ml_dataset(table(CLEANED), as_of), source=s)})
+    else:
+        steps[ML] = "blocked"
+    results.publish({**new, ZONES: write_zones(results, zones), **view_definitions()})
+    return WeeklyRun(steps, _summary(spark, loaded, raw.count(), table(CLEANED).count(), passed, table(ML).count() if passed else None))
+
+
+def compare_runs(spark: SparkSession, store: TripStore, *runs: WeeklyRun) -> DataFrame:
+    """For each step, what two runs made of it, and the rows of what it maintains: failing rows for the gate, null if blocked."""
+    second, third = runs
+    snapshot = store.results.open()
+    rows = []
+    for name in second.steps:
+        if name == "load":
+            count = spark.table(store.raw).count()
+        elif third.steps[name] == "blocked":
+            count = None
+        elif name == GATE:
+            count = snapshot.table(GATE).agg(F.sum("failing_rows")).first()[0]
+        else:
+            count = snapshot.table(name).count()
+        rows.append((name, second.steps[name], third.steps[name], count))
+    return spark.createDataFrame(rows, "step string, second_run string, third_run string, row_count bigint")
+
+
+def _draft(name: str) -> str:
+    """The name that a written but unpublished result is noted under."""
+    return f"draft {name}"
+
+
+def _parts(step: str) -> list[str]:
+    return [MART_STATE, MART] if step == MART else [step]
+
+
+def _summary(spark: SparkSession, loaded: int, raw: int, cleaned: int, passed: bool, ml: int | None) -> DataFrame:
     row = spark.createDataFrame(
-        [(files_loaded, audit.raw_count, audit.transformed_count, audit.filtered_out, audit.filter_pct, passed, ml_count)],
-        "files_loaded bigint, raw_count bigint, transformed_count bigint, filtered_out bigint, "
-        "filter_pct double, gate_passed boolean, ml_count bigint",
+        [(loaded, raw, cleaned, raw - cleaned, passed, ml)],
+        "files_loaded bigint, raw_count bigint, transformed_count bigint, filtered_out bigint, gate_passed boolean, ml_count bigint",
     )
     return row.select(
-        "*",
-        F.when(F.col("gate_passed"), M.pct_half_even_expr("ml_count", "transformed_count")).alias("kept_pct"),
+        "files_loaded", "raw_count", "transformed_count", "filtered_out", M.pct_half_even_expr("filtered_out", "raw_count").alias("filter_pct"),
+        "gate_passed", "ml_count", F.when(F.col("gate_passed"), M.pct_half_even_expr("ml_count", "transformed_count")).alias("kept_pct"),
     )
-
-
-def load_and_append_cleaned(spark: SparkSession, landing, tables: TripTableNames) -> DataFrame:
-    """Load pending files into the raw table, then append only their cleaned
-    rows to the cleaned table. Returns the cleaned table."""
-    load_new_files(spark, landing, tables.raw, tables.log)
-    append_cleaned_files(spark, tables.raw, tables.cleaned, tables.log)
-    return spark.table(tables.cleaned).select(*RAW_NAMES)
-
-
-def load_and_upsert_mart(spark: SparkSession, landing, zones: DataFrame, tables: TripTableNames) -> DataFrame:
-    """Load pending files into the raw table, then upsert the mart groups
-    their rows touch, those of files a stopped run had left out included.
-    Returns the mart."""
-    load_new_files(spark, landing, tables.raw, tables.log)
-    new_files = _files_without(spark, tables.log, "merged")
-    if new_files:
-        new_rows = spark.table(tables.raw).where(F.col("source_file").isin(new_files))
-        upsert_mart(spark, stg_trips(new_rows), zones, tables.mart, tables.mart_state)
-        write_log(spark, tables.log, [(n, "merged", None, None) for n in new_files])
-    return spark.table(tables.mart).select(*MART_KEYS, *[m.name for m in MART_MEASURES])

@@ -127,6 +127,17 @@ SELECT source_file, CAST(SUM(a) AS BIGINT) AS loaded_rows, CAST(SUM(b) AS BIGINT
 FROM per_row GROUP BY source_file
 """
 
+_REPLACED = f"SELECT source_file FROM ({REUPLOAD_CONFLICTS_SQL}) WHERE NOT same_content"
+
+# The raw table once months that were exported again with other content are replaced.
+RAW_AFTER_REPLACEMENT_SQL = f"""
+SELECT {_ALL} FROM raw_trips WHERE source_file IS NULL OR source_file NOT IN ({_REPLACED})
+UNION ALL
+SELECT {_ALL} FROM ({CONFORM_TRIPS_SQL}) WHERE source_file IN ({_REPLACED})
+"""
+
+MART_AFTER_REPLACEMENT_SQL = _over(reports_sql.MART_TRIPS_SUMMARY_SQL, RAW_AFTER_REPLACEMENT_SQL)
+
 # The weekly run for an as-of date in 2025 over the raw rows after the load.
 WEEKLY_REFRESH_2025_SQL = f"""
 WITH raw_after AS ({RAW_AFTER_LOAD_SQL}),

@@ -13,11 +13,15 @@ import hashlib
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.schema import RAW_DDL, RAW_NAMES
 
+#: The folder name that Spark gives to the partition of null values.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
@@ -45,14 +49,6 @@ class Warehouse:
     database: str
     location: str
 
-    @classmethod
-    def for_root(cls, spark: SparkSession, root: str, prefix: str = "meterflow") -> Warehouse:
-        """The lasting warehouse of the data under ``root``: every application
-        that runs a job over it replaces the same tables and finds the same
-        stored model, and other data has tables of its own."""
-        name = f"{prefix}_{hashlib.sha1(root.rstrip('/').encode()).hexdigest()[:12]}"
-        return cls(name, f"{checkpoint_root(spark)}/{name}.db")
-
     @classmethod
     def fresh(cls, spark: SparkSession, prefix: str = "meterflow") -> Warehouse:
         name = f"{prefix}_{uuid.uuid4().hex[:12]}"
@@ -78,12 +74,6 @@ def table_exists(spark: SparkSession, table: str) -> bool:
     return spark.catalog.tableExists(table.replace("`", ""))
 
 
-def append(df: DataFrame, table: str) -> None:
-    """Append rows to an existing table; columns are matched to the table's by name."""
-    cols = spark_table_columns(df.sparkSession, table)
-    df.select(*[f"`{c}`" for c in cols]).write.insertInto(table)
-
-
 def spark_table_columns(spark: SparkSession, table: str) -> list[str]:
     return spark.table(table).columns
 
@@ -101,9 +91,7 @@ def append_raw(df: DataFrame, table: str, rebalance: bool = False) -> None:
     rows.write.insertInto(table)
 
 
-def replace_table(
-    df: DataFrame, table: str, partition_by: list[str] | None = None, rebalance: bool = False, path: str | None = None
-) -> None:
+def replace_table(df: DataFrame, table: str, partition_by: list[str] | None = None, rebalance: bool = False) -> None:
     """Full refresh of ``table`` from ``df``.
 
     With ``partition_by`` and ``rebalance``, rows are first rebalanced on
@@ -114,16 +102,12 @@ def replace_table(
     so use it for large inputs whose tasks mix many partitions; leave it off
     when ``df`` already arrives grouped by the partition columns or is small.
     ``df`` must not read ``table`` itself; checkpoint it first if it does.
-    With ``path`` the files live there and a session whose catalog does not
-    know the table yet takes them over.
     """
     if partition_by and rebalance:
         df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if path:
-        writer = writer.option("path", path)
     writer.saveAsTable(table)
 
 
@@ -171,11 +155,20 @@ def drop_file_partition(spark: SparkSession, table: str, source_file: str) -> No
     spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (source_file = '{quoted}')")
 
 
-def replace_view(df: DataFrame, name: str) -> DataFrame:
-    """Publish ``df`` as a view for dashboards and return the view.
+def partition_files(spark: SparkSession, table: str) -> dict[str, list[str]]:
+    """Data files of a table partitioned by source_file, by partition, from the table's listing alone.
 
-    Other sessions of the application read it as ``global_temp.<name>``.
+    Rows without a source_file are under an empty text. No row is read.
     """
-    df.createOrReplaceTempView(name)
-    df.createOrReplaceGlobalTempView(name)
-    return df.sparkSession.table(name)
+    spark.catalog.refreshTable(table)
+    found: dict[str, list[str]] = {}
+    for path in spark.table(table).inputFiles():
+        folder, name = path.rsplit("/", 2)[1:]
+        month = unquote(unquote(folder.split("=", 1)[1]))
+        found.setdefault("" if month == _NULL_PARTITION else month, []).append(name)
+    return found
+
+
+def files_by_month(spark: SparkSession, table: str) -> dict[str, str]:
+    """For each monthly file of the raw table, a mark that changes with its rows: a digest of its data files' names."""
+    return {month: hashlib.sha256("/".join(sorted(names)).encode()).hexdigest() for month, names in partition_files(spark, table).items()}

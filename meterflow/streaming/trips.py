@@ -22,19 +22,13 @@ from meterflow.functions import measures as M
 from meterflow.operators.clean import clean_trips, stg_trips
 from meterflow.operators.enrich import with_route_boroughs
 from meterflow.operators.reports import MART_KEYS, MART_MEASURES, mart_keys
-from meterflow.plans.refresh import in_years, touched_years
-from meterflow.plans.load import (
-    ensure_log,
-    repair_partial_loads,
-    write_log,
-)
+from meterflow.plans.load import ensure_log, file_counts, repair_partial_loads, write_log
 from meterflow.schema import RAW_NAMES, RAW_SCHEMA
 from meterflow.sources.conform import MissingColumns, conform_trips
 from meterflow.sources.landing_area import read_parquet_files
 from meterflow.sources.tables import (
     append_raw,
     ensure_raw_table,
-    overwrite_partitions,
     overwrite_partitions_staged,
     replace_table,
     table_exists,
@@ -94,6 +88,22 @@ def start_demand_over_time(raw_stream: DataFrame, table: str, checkpoint: str, t
     )
 
 
+def touched_years(delta: DataFrame) -> list:
+    """Distinct pickup years of ``delta``: at most one per calendar year a
+    timestamp can hold, so the list brought to the driver is small."""
+    return [r[0] for r in delta.select("year").distinct().collect()]
+
+
+def in_years(df: DataFrame, years: list) -> DataFrame:
+    """Rows of ``df`` in the given years (NULL included if listed); on a
+    table partitioned by year this prunes the scan to those partitions."""
+    known = [y for y in years if y is not None]
+    cond = F.col("year").isin(known) if known else F.lit(False)
+    if any(y is None for y in years):
+        cond = cond | F.col("year").isNull()
+    return df.where(cond)
+
+
 def _mart_columns() -> list[str]:
     return [c for c in MART_KEYS if c not in MART_PARTITIONS] + [m.name for m in MART_MEASURES] + MART_PARTITIONS
 
@@ -151,14 +161,13 @@ def start_trip_load(
 
     ``layout_streams`` are streams of landing rows, one per file layout, that
     name their monthly file in ``source_file``. A month may be spread over
-    many stream files and micro-batches. Each micro-batch is first stored
-    beside the checkpoint under its number; then the raw table's partition of
-    every month in it is replaced by all that the stream has stored for that
-    month. A batch that is repeated after a stop thus writes the same rows
-    again. Months that the raw table held before the stream brought them are
-    skipped whole. Sessions that have read the table refresh it to see what a
-    running stream has replaced. A layout without the required columns adds nothing, and
-    its files are logged as ``failed``.
+    many stream files and micro-batches; each micro-batch appends its rows of
+    a month to the raw table as one data file, so they arrive wholly or not at
+    all, and nothing stored is ever rewritten. The load log says which months
+    of a micro-batch are in, so one that is repeated after a stop adds only
+    what is missing. Months that the raw table held before the stream brought
+    them are skipped whole. A layout without the required columns adds
+    nothing, and its files are logged as ``failed``.
     """
     spark = layout_streams[0].sparkSession
     parts = []
@@ -172,31 +181,28 @@ def start_trip_load(
     arriving = functools.reduce(DataFrame.unionByName, parts)
     ensure_raw_table(spark, raw_table)
     ensure_log(spark, log_table)
-    stored = f"{checkpoint.rstrip('/')}-arrived"
+    stream_mark = f"{checkpoint.rstrip('/')}#"
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
+        s, mark = batch.sparkSession, f"{stream_mark}{batch_id}"
         named = batch.where(F.col("source_file").isNotNull())
-        named.where("__rejected is null").drop("__rejected").write.mode("overwrite").parquet(f"{stored}/batch={batch_id}")
-        failed = named.where("__rejected is not null").select("source_file", "__rejected").distinct().collect()
-        write_log(s, log_table, [(r[0], "failed", 0, r[1]) for r in failed])
+        found = named.groupBy("source_file").agg(F.count_if(F.col("__rejected").isNull()).alias("rows"), F.max("__rejected").alias("error")).collect()
+        write_log(s, log_table, [(r.source_file, "failed", 0, r.error) for r in found if r.error])
+        arrived = {r.source_file: r.rows for r in found if r.rows}
         repair_partial_loads(s, raw_table, log_table)
-        arrived = s.read.schema(RAW_SCHEMA).option("recursiveFileLookup", "true")
-        names = sorted(r[0] for r in arrived.parquet(f"{stored}/batch={batch_id}").select("source_file").distinct().collect())
-        if not names:
-            return
-        held = {r[0] for r in s.table(raw_table).where(F.col("source_file").isin(names)).select("source_file").distinct().collect()}
-        own = {r[0] for r in s.table(log_table).where("event = 'streaming'").select("source_file").distinct().collect()}
-        mine = [n for n in names if n not in held or n in own]
-        if not mine:
-            return
-        # named before any row is written, so that a later batch knows the month as its own
-        write_log(s, log_table, [(n, "streaming", None, None) for n in mine if n not in own])
-        rows = arrived.parquet(stored).where(F.col("source_file").isin(mine))
-        counts = {r[0]: r[1] for r in rows.groupBy("source_file").count().collect()}
-        write_log(s, log_table, [(n, "started", counts[n], None) for n in mine])
-        overwrite_partitions(rows, raw_table)
-        write_log(s, log_table, [(n, "loaded", counts[n], None) for n in mine])
+        own = s.table(log_table).where(F.col("batch").startswith(stream_mark))
+        mine = {r[0] for r in own.select("source_file").distinct().collect()}
+        logged = {(r.source_file, r.event): r.rows for r in own.where(F.col("batch") == mark).collect()}
+        s.catalog.refreshTable(raw_table)
+        held = file_counts(s, raw_table, list(arrived))
+        arrived = {n: c for n, c in arrived.items() if (n in mine or n not in held) and (n, "loaded") not in logged}
+        # a month that already has as many rows as this batch was to leave was written before a stop
+        missing = [n for n in sorted(arrived) if logged.get((n, "arriving")) != held.get(n, 0)]
+        write_log(s, log_table, [(n, "arriving", held.get(n, 0) + arrived[n], None) for n in missing if (n, "arriving") not in logged], mark)
+        if missing:
+            rows = named.where(F.col("__rejected").isNull() & F.col("source_file").isin(missing))
+            append_raw(rows.repartition("source_file"), raw_table)
+        write_log(s, log_table, [(n, "loaded", c, None) for n, c in sorted(arrived.items())], mark)
 
     return (
         arriving.writeStream.foreachBatch(load)

@@ -1,13 +1,18 @@
 """Jobs keep each data folder's tables apart and read time exactly."""
 
+import json
 import os
+import subprocess
+import sys
 
 from pyspark.sql import functions as F
 
 from meterflow import jobs
-from meterflow.operators import audits
+from meterflow.operators import audits, clean, reports
+from meterflow.plans import refresh
 from meterflow.schema import RAW_SCHEMA
 from meterflow.sources.conform import conform_trips
+from meterflow.sources.tables import checkpoint_root
 
 
 def test_folders_do_not_share_tables(spark, data_root):
@@ -38,6 +43,45 @@ def test_names_without_a_real_month_are_left_out(spark):
     assert [r.source_file for r in got] == ["yellow_tripdata_9999-12.parquet"]
 
 
-def test_reports_reach_other_sessions(spark, data_root):
-    jobs.publish_dashboard_views(spark, os.path.join(data_root, "sf0.001"))
-    assert spark.newSession().table("global_temp.demand_over_time").count() > 0
+READ_RESULTS = """
+import json, sys
+from pyspark.sql import SparkSession
+from meterflow import jobs
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").config("spark.checkpoint.dir", sys.argv[1]).getOrCreate()
+counts = {r.object_name: r.row_count for r in jobs.reopen_stored_results(spark, sys.argv[2]).collect()}
+counts["by SQL"] = spark.sql("select sum(total_trips) from demand_over_time").first()[0]
+print(json.dumps(counts))
+"""
+
+
+def _files(folder):
+    return sorted(os.path.join(at, name) for at, _, names in os.walk(folder) for name in names)
+
+
+def test_another_application_opens_all_results(spark, data_root):
+    root = os.path.join(data_root, "sf0.001")
+    jobs.store_results(spark, root, "2025-06-30")
+    shared = checkpoint_root(spark)
+    stored = _files(shared.removeprefix("file://"))
+    out = subprocess.run([sys.executable, "-c", READ_RESULTS, shared, root], capture_output=True, text=True, check=True).stdout
+    got = json.loads(out.splitlines()[-1])
+    t = jobs.TripTables(spark, root)
+    cleaned = clean.clean_trips(t.raw_trips)
+    ml = clean.ml_dataset(cleaned, "2025-06-30").count()
+    want = {name: view(cleaned, t.taxi_zones).count() for name, view in refresh.VIEWS.items()}
+    want |= {"clean_trips": cleaned.count(), "by SQL": cleaned.count(), "ml_dataset": ml, "trip_total_model": ml}
+    want["mart_trips_summary"] = reports.mart_trips_summary(clean.stg_trips(t.raw_trips), t.taxi_zones).count()
+    assert got == want
+    assert _files(shared.removeprefix("file://")) == stored  # nothing was built anew
+
+
+def test_views_follow_the_stored_table_of_their_own_folder(spark, data_root):
+    small, odd = (os.path.join(data_root, f) for f in ("sf0.001", "odd"))
+    jobs.publish_dashboard_views(spark, small)
+    days = jobs.stored_results(spark, small)["demand_over_time"].count()
+    jobs.demand_over_time(spark, odd)
+    assert jobs.stored_results(spark, small)["demand_over_time"].count() == days
+    results = jobs.results_of(spark, small)
+    few = jobs.TripTables(spark, small).raw_trips.where("tpep_pickup_datetime < '2021-02-01'")
+    results.publish({refresh.CLEANED: refresh.write_cleaned(results, few)})
+    assert 0 < jobs.stored_results(spark, small)["demand_over_time"].count() < days
