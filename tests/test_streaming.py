@@ -3,13 +3,15 @@
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from meterflow.jobs import TripTables
 from meterflow.operators import clean, reports
 from meterflow.plans.load import log_table_for
 from meterflow.schema import RAW_NAMES, RAW_SCHEMA
-from meterflow.sources.tables import Warehouse, append_raw, ensure_raw_table
+from meterflow.sources.tables import Warehouse, append_raw, ensure_raw_table, partition_files
 from meterflow.streaming import trips
 from tests.conftest import normalize
 
@@ -89,6 +91,7 @@ def test_month_over_several_files_and_batches(spark):
     _landing(spark, [(held, 9), (new, 50)]).repartition(3).write.parquet(f"{base}/in")
     start().awaitTermination()
     assert counts() == {held: 4, new: 50}
+    first_files = partition_files(spark, raw)
     failed = spark.table(log_table_for(raw)).where("event = 'failed'").collect()
     assert [r.source_file for r in failed] == ["poor.parquet"] and "total_amount" in failed[0].error
     # More of the same month and a new one arrive while the stream keeps running.
@@ -102,6 +105,38 @@ def test_month_over_several_files_and_batches(spark):
     finally:
         query.stop()
     assert counts() == {held: 4, new: 57, later: 5}
+    files = partition_files(spark, raw)
+    assert all(set(names) <= set(files[month]) for month, names in first_files.items())  # nothing is rewritten
+    # The last micro-batches were written, but the stream stopped before it noted the last one as done.
+    last = max(int(n) for n in os.listdir(f"{base}/c/commits") if n.isdigit())
+    os.remove(f"{base}/c/commits/{last}")
+    os.remove(f"{base}/c/commits/.{last}.crc")
+    start().awaitTermination()
+    assert partition_files(spark, raw) == files
+
+
+def test_a_batch_that_stopped_half_way_is_completed(spark, monkeypatch):
+    base = tempfile.mkdtemp(prefix="stream-")
+    raw = Warehouse.fresh(spark).ensure(spark).table("trips")
+    one, two = (f"yellow_tripdata_2021-0{m}.parquet" for m in (1, 2))
+    _landing(spark, [(one, 30), (two, 20)]).coalesce(1).write.parquet(f"{base}/in")
+
+    def start():
+        return trips.start_trip_load([spark.readStream.schema(RAW_SCHEMA).parquet(f"{base}/in")], raw, log_table_for(raw), f"{base}/c")
+
+    def only_one(rows, table):
+        append_raw(rows.where(F.col("source_file") == one), table)
+        raise RuntimeError("stopped by the test")
+
+    monkeypatch.setattr(trips, "append_raw", only_one)
+    with pytest.raises(StreamingQueryException):
+        start().awaitTermination()
+    monkeypatch.undo()
+    files = partition_files(spark, raw)
+    assert set(files) == {one}
+    start().awaitTermination()
+    assert partition_files(spark, raw)[one] == files[one]
+    assert dict(spark.table(raw).groupBy("source_file").count().collect()) == {one: 30, two: 20}
 
 
 def test_streaming_directory_load(spark):
