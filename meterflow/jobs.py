@@ -18,12 +18,13 @@ import datetime as dt
 import hashlib
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions.rules import ml_window
-from meterflow.operators import audits, clean, enrich, explain, model, reports
+from meterflow.operators import audits, clean, drift, enrich, explain, forecast, model, ranges, reports
 from meterflow.plans import refresh
 from meterflow.schema import PREDICTION
 from meterflow.sources import conform, landing
@@ -187,6 +188,12 @@ def hourly_demand_by_borough(spark: SparkSession, root: str) -> DataFrame:
     return reports.hourly_demand_by_borough(clean.clean_trips(t.raw_trips), t.taxi_zones)
 
 
+def forecast_hourly_demand(spark: SparkSession, root: str, start: dt.datetime, days: int = 28) -> DataFrame:
+    """Forecast trips per pickup borough and hour for the ``days`` from ``start``, beside those recorded."""
+    t = TripTables(spark, root)
+    return forecast.forecast_hourly_demand(enrich.with_pickup_borough(clean.clean_trips(t.raw_trips), t.taxi_zones), start, days)
+
+
 def tip_rate_by_borough(spark: SparkSession, root: str) -> DataFrame:
     t = TripTables(spark, root)
     return reports.tip_rate_by_borough(clean.clean_trips(t.raw_trips), t.taxi_zones)
@@ -367,6 +374,23 @@ def predict_trip_totals(spark: SparkSession, root: str, as_of: dt.date | str | N
     return model.predict(fitted, _ml_rows(spark, root, as_of))
 
 
+def predict_trip_total_ranges(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Predicted totals with ranges that hold the actual total nine times in ten.
+
+    How far the stored model misses is measured once and kept beside it.
+    """
+    fitted, path = stored_model(spark, root, as_of)
+    trips = _ml_rows(spark, root, as_of)
+    try:
+        misses = ranges.load_misses(spark, path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        ranges.save_misses(ranges.measure_misses(fitted, trips), path)
+        misses = ranges.load_misses(spark, path)
+    return ranges.predict_ranges(fitted, misses, trips)
+
+
 def prediction_errors(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
     fitted, _ = stored_model(spark, root, as_of)
     return model.prediction_errors(fitted, _ml_rows(spark, root, as_of), 100)
@@ -389,6 +413,22 @@ def simulate_fare_change(spark: SparkSession, root: str, as_of: dt.date | str |
     return model.simulate_fare_change(fitted, _ml_rows(spark, root, as_of), TripTables(spark, root).taxi_zones, change_pct)
 
 
+def _raw_and_pending(t: TripTables) -> DataFrame:
+    """The raw rows, and the conformed rows of landing files that are not loaded yet."""
+    landed = conform.conform_all(t.layouts)
+    return t.raw_trips.unionByName(landed.join(landing.loaded_files(t.raw_trips), "source_file", "left_anti").select(*t.raw_trips.columns))
+
+
+def monthly_drift_check(spark: SparkSession, root: str) -> DataFrame:
+    """Columns whose values have shifted since the month before, in loaded and pending files."""
+    return drift.monthly_drift(_raw_and_pending(TripTables(spark, root)))
+
+
+def unexplained_revenue_by_file(spark: SparkSession, root: str) -> DataFrame:
+    """Per loaded or pending monthly file, revenue that its listed components don't explain."""
+    return audits.unexplained_revenue_by_file(clean.clean_trips(_raw_and_pending(TripTables(spark, root))))
+
+
 def landing_bytes_per_row(spark: SparkSession, root: str) -> DataFrame:
     """Landing size against loaded rows per loaded monthly file."""
     t = TripTables(spark, root)

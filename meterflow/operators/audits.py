@@ -6,7 +6,9 @@ conditional counts in one ``agg`` rather than one job per number.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import functools
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions import measures as M
@@ -200,3 +202,29 @@ def reupload_conflicts(raw: DataFrame, landing_rows: DataFrame) -> DataFrame:
         F.sum("__landing").cast("long").alias("landing_rows"),
         F.bool_and(F.col("__raw") == F.col("__landing")).alias("same_content"),
     )
+
+
+#: The charges that a trip's total is listed as.
+ITEMS = [
+    "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge", "congestion_surcharge", "airport_fee",
+]
+
+
+def unexplained_revenue_by_file(trips: DataFrame) -> DataFrame:
+    """Per monthly file: revenue, the sum of its listed charges, and what they leave unexplained.
+
+    A charge that is null or NaN counts as nothing. Amounts are added exactly
+    at six decimals and rounded at the end. ``unexplained_trips`` counts trips
+    whose total is half a cent or more off their charges.
+    """
+    def exact(column: str) -> Column:
+        return F.coalesce(F.col(column).try_cast(M.MONEY), F.lit(0).cast(M.MONEY))
+
+    charges = functools.reduce(lambda a, b: (a + b).cast(M.MONEY), map(exact, ITEMS))
+    rows = trips.select("source_file", exact("total_amount").alias("total"), charges.alias("items"))
+    found = rows.groupBy("source_file").agg(
+        F.count("*").alias("total_trips"), F.sum("total").alias("total"), F.sum("items").alias("items"),
+        F.count_if(F.abs(F.col("total") - F.col("items")) >= F.lit("0.005").cast(M.MONEY)).alias("unexplained_trips"),
+    )
+    cents = {"total_revenue": F.col("total"), "itemised_revenue": F.col("items"), "unexplained_revenue": F.col("total") - F.col("items")}
+    return found.select("source_file", "total_trips", *[F.round(v, 2).cast("double").alias(n) for n, v in cents.items()], "unexplained_trips")

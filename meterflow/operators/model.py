@@ -67,10 +67,14 @@ class GbtSettings:
     seed: int = 7
 
 
+def holdout_number(df: DataFrame) -> Column:
+    """A number from 0 to 99 for each row, by a hash of the feature values, not the label."""
+    return F.pmod(F.xxhash64(*[F.col(c) for c in FEATURES], F.lit(SPLIT_SEED)), F.lit(100))
+
+
 def holdout_flag(df: DataFrame) -> Column:
-    """True for the held-out fifth: a hash of the feature values, not the label."""
-    h = F.xxhash64(*[F.col(c) for c in FEATURES], F.lit(SPLIT_SEED))
-    return F.pmod(h, F.lit(100)) < HOLDOUT_PERCENT
+    """True for the held-out fifth."""
+    return holdout_number(df) < HOLDOUT_PERCENT
 
 
 def split(features: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -138,6 +138,23 @@ SELECT {_ALL} FROM ({CONFORM_TRIPS_SQL}) WHERE source_file IN ({_REPLACED})
 
 MART_AFTER_REPLACEMENT_SQL = _over(reports_sql.MART_TRIPS_SUMMARY_SQL, RAW_AFTER_REPLACEMENT_SQL)
 
+# Loaded rows and those of landing files that are not loaded yet.
+_RAW_AND_PENDING = STREAMED_RAW_AFTER_LOAD_SQL
+
+_ITEMS = " + ".join(
+    f"CASE WHEN {c} IS NULL OR CAST({c} AS VARCHAR) = 'nan' THEN 0 ELSE CAST({c} AS DECIMAL(28,6)) END"
+    for c in ("fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge", "congestion_surcharge", "airport_fee")
+)
+
+UNEXPLAINED_REVENUE_BY_FILE_SQL = f"""
+SELECT source_file, COUNT(*) AS total_trips, CAST(round(SUM(total), 2) AS DOUBLE) AS total_revenue,
+       CAST(round(SUM(items), 2) AS DOUBLE) AS itemised_revenue, CAST(round(SUM(total - items), 2) AS DOUBLE) AS unexplained_revenue,
+       COUNT(*) FILTER (WHERE abs(total - items) >= 0.005) AS unexplained_trips
+FROM (SELECT source_file, CAST(total_amount AS DECIMAL(28,6)) AS total, {_ITEMS} AS items
+      FROM ({_RAW_AND_PENDING}) WHERE {reports_sql._PASS})
+GROUP BY source_file
+"""
+
 # The weekly run for an as-of date in 2025 over the raw rows after the load.
 WEEKLY_REFRESH_2025_SQL = f"""
 WITH raw_after AS ({RAW_AFTER_LOAD_SQL}),
