@@ -21,14 +21,16 @@ UNKNOWN = "und"
 #: Bytes of raw text in one language's dictionary.
 DICTIONARY_BYTES = 64 << 10
 #: Training documents drawn for each language at most.
-MAX_DOCS_PER_LANGUAGE = 200
+MAX_DOCS_PER_LANGUAGE = 400
 #: Characters that one training document adds at most, so that many documents share a dictionary.
-MAX_EXCERPT = 1000
+MAX_EXCERPT = 250
 #: Languages that a model may hold; each takes about 1 MB of every worker that predicts.
 MAX_LANGUAGES = 1000
 #: A text is rejected if the best dictionary saves less than this share over the second best.
 MIN_MARGIN = 0.005
 
+#: How many times the texts needed are drawn at first, and the numbers that are drawn from.
+_SPARE, _DRAWS = 4, 1 << 30
 _BLOCK = 4096
 _LEVEL = 9
 _LETTER = regex.compile(r"\p{L}")
@@ -81,16 +83,27 @@ def best_language(compressors: dict[str, zstandard.ZstdCompressor], text: str |
 def fit(labelled: DataFrame, dictionary_bytes: int = DICTIONARY_BYTES, max_docs: int = MAX_DOCS_PER_LANGUAGE) -> LanguageModel:
     """Learn one dictionary for each value of ``lang`` from (text, lang) rows.
 
-    Each dictionary joins different excerpts of texts drawn by a hash of the
-    excerpt, until it holds ``dictionary_bytes``; ``max_docs`` are drawn at most. Rows
-    with a null or empty text or a null language teach nothing. More than
-    ``MAX_LANGUAGES`` languages are an error.
+    Each dictionary joins excerpts of different texts until it holds
+    ``dictionary_bytes``. A hash of the text draws the texts, ``max_docs`` at
+    most, and the place in each that its excerpt is taken from, so a header
+    that all texts share doesn't fill the dictionary. Rows with a null or
+    empty text or a null language teach nothing. More than ``MAX_LANGUAGES``
+    languages are an error.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
+    spark = labelled.sparkSession
+    known = labelled.select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang")).where("text <> '' and lang is not null")
+    draw = F.xxhash64("text")
+    sizes = known.groupBy("lang").agg(F.approx_count_distinct(draw).alias("texts")).limit(MAX_LANGUAGES + 1).collect()
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"more than {MAX_LANGUAGES} languages to learn")
+    # several times as many texts as are needed pass, whatever the language's size; only these are shuffled
+    shares = spark.createDataFrame([(r.lang, _SPARE * max_docs / r.texts) for r in sizes], "learned string, share double")
+    passed = known.join(F.broadcast(shares), F.col("lang") == F.col("learned")).where(F.pmod(draw, F.lit(_DRAWS)) < F.col("share") * _DRAWS)
+    place = F.pmod(F.xxhash64("text", F.lit("place")), F.greatest(F.length("text") - MAX_EXCERPT + 1, F.lit(1))) + 1
+    excerpt = F.substring("text", place.cast("int"), F.lit(MAX_EXCERPT))
+    order = Window.partitionBy("lang").orderBy("draw", "text")
     drawn = (
-        labelled.select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
-        .where("text <> '' and lang is not null")
-        .select(F.lower(F.substring("text", 1, MAX_EXCERPT)).alias("text"), "lang")
+        passed.select(F.lower(excerpt).alias("text"), "lang", draw.alias("draw"))
         .distinct()
         .withColumn("nth", F.row_number().over(order))
         .where(F.col("nth") <= max_docs)
@@ -98,9 +111,6 @@ def fit(labelled: DataFrame, dictionary_bytes: int = DICTIONARY_BYTES, max_docs:
     size = F.sum(F.octet_length("text")).over(Window.partitionBy("lang").orderBy("nth"))
     enough = drawn.withColumn("before", size - F.octet_length("text")).where(F.col("before") < dictionary_bytes)
     texts: dict[str, list[str]] = {}
-    # this many rows are all there are, or hold more languages than are allowed
-    for r in enough.orderBy("lang", "nth").limit((MAX_LANGUAGES + 1) * max_docs).collect():
+    for r in enough.orderBy("lang", "nth").collect():
         texts.setdefault(r.lang, []).append(r.text)
-    if len(texts) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} languages to learn")
-    return LanguageModel({lang: "\n".join(parts).lower().encode()[:dictionary_bytes] for lang, parts in texts.items()})
+    return LanguageModel({lang: "\n".join(parts).encode()[:dictionary_bytes] for lang, parts in texts.items()})
