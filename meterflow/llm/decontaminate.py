@@ -97,6 +97,10 @@ class PassageMatcher:
                 state = self.automaton.link[state]
 
 
+#: The column that holds findings while texts are cut, apart from the caller's own.
+_PASSAGES = "__passages"
+
+
 def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     out: list[tuple[int, int]] = []
     for first, last in sorted(spans):
@@ -131,8 +135,8 @@ def _search(matcher: PassageMatcher, text: Column, before: Column | None) -> Col
     return search(text) if before is None else search(text, before)
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, max_bytes: int = MAX_AUTOMATON_BYTES) -> DataFrame:
-    """``docs`` with a column ``found``: n_words, spans of hit words (first, last) and ids of the items found.
+def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, max_bytes: int = MAX_AUTOMATON_BYTES, result: str = "found") -> DataFrame:
+    """``docs`` with a column ``found``, or named by ``result``: n_words, spans of hit words (first, last) and ids of the items found.
 
     ``benchmark`` has item_id and text. It is split over as many automata as
     keep each under ``max_bytes`` of text; each passes over the documents
@@ -143,7 +147,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, m
     for i, matcher in enumerate(_matchers(benchmark, window, max_bytes)):
         if i:
             found = written(found, "passages")
-        found = found.withColumn("found", _search(matcher, F.col("text").cast("string"), F.col("found") if i else None))
+        found = found.withColumn(result, _search(matcher, F.col("text").cast("string"), F.col(result) if i else None))
     return found
 
 
@@ -164,9 +168,10 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, m
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return pa.array([without_spans(t.as_py(), s.as_py()) for t, s in zip(texts, spans, strict=True)], pa.string())
 
-    found = find_passages(docs, benchmark, window)
-    kept = found.where(hit_words(F.col("found")) <= F.col("found.n_words") * F.lit(max_coverage))
-    return kept.withColumn("text", cut(F.col("text").cast("string"), F.col("found.spans"))).select(*docs.columns)
+    found = find_passages(docs, benchmark, window, result=_PASSAGES)
+    passages = F.col(_PASSAGES)
+    kept = found.where(hit_words(passages) <= passages["n_words"] * F.lit(max_coverage))
+    return kept.withColumn("text", cut(F.col("text").cast("string"), passages["spans"])).select(*docs.columns)
 
 
 def without_spans(text: str | None, spans: list[dict]) -> str | None:

@@ -13,6 +13,7 @@ import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: A source table of up to this many rows is broadcast to the documents.
 MAX_BROADCAST_SOURCES = 100_000
@@ -66,22 +67,26 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, temper
                 max_rate: float | None = None, seed: int = 42) -> DataFrame:
     """``docs`` (doc_id, source, ...) with each row repeated by its draw, in a random global order.
 
-    Returns the same columns. Rows that repeat a doc_id share its draw; a null
-    doc_id is drawn like any other. An empty table gives an empty one.
+    Returns the same columns. Rows that repeat a doc_id share its draw. Rows
+    without one are drawn by all their values, so only repeated rows among
+    them share a draw. An empty table gives an empty one.
     """
     rates = repetition_rates(docs, weights, temperature, max_rate)
     draws = F.greatest(F.ceil(F.col("rate") / MAX_DRAW), F.lit(1)).cast("int")
     steps = rates.select("source", draws.alias("draws"), _cumulative(F.col("rate") / draws).alias("steps"))
     if steps.count() <= MAX_BROADCAST_SOURCES:
         steps = F.broadcast(steps)
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("key"), F.col("source").alias("from"))
-    drawn = rows.join(steps, F.col("from").eqNullSafe(F.col("source"))).select("row", "key", "steps", F.explode(F.sequence(F.lit(1), "draws")).alias("draw"))
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "key", _later("draw")), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
+    values = [f.name for f in docs.schema if f.name != "doc_id" and not isinstance(f.dataType, T.MapType)]
+    # null, which changes no hash, where there is a doc_id
+    unnamed = F.when(F.col("doc_id").isNull(), F.xxhash64(*values))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("key"), unnamed.alias("unnamed"), F.col("source").alias("from"))
+    drawn = rows.join(steps, F.col("from").eqNullSafe(F.col("source"))).select("row", "key", "unnamed", "steps", F.explode(F.sequence(F.lit(1), "draws")).alias("draw"))
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "key", "unnamed", _later("draw")), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
     copies = F.size(F.filter("steps", lambda step: step < F.col("uniform")))
     repeated = (
         drawn.withColumn("uniform", uniform)
-        .select("row", "key", "draw", F.explode(F.sequence(F.lit(0), copies)).alias("copy"))
+        .select("row", "key", "unnamed", "draw", F.explode(F.sequence(F.lit(0), copies)).alias("copy"))
         .where("copy > 0")
-        .select("row", F.xxhash64(F.lit(seed + 1), "key", "copy", _later("draw")).alias("place"))
+        .select("row", F.xxhash64(F.lit(seed + 1), "key", "unnamed", "copy", _later("draw")).alias("place"))
     )
     return repeated.repartition("place").sortWithinPartitions("place").select("row.*")
