@@ -15,12 +15,17 @@ good files and report the bad ones.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
+import pandas as pd
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from meterflow.functions.names import basename, is_parquet_name
 from meterflow.schema import RAW_NAMES
@@ -28,6 +33,10 @@ from meterflow.sources.conform import MissingColumns, conform_trips
 from meterflow.sources.landing import list_objects
 
 
+#: Parquet footers that one task reads.
+FOOTERS_PER_TASK = 50
+
+
 @dataclass
 class FileRows:
     """Rows of some pending files and what went wrong with the others."""
@@ -96,6 +105,35 @@ class DirectoryLanding:
         return read_parquet_files(self._spark, self.paths(names))
 
 
+def file_schemas(spark: SparkSession, paths: Sequence[str]) -> dict[str, T.StructType]:
+    """Schemas of Parquet files by path, their footers read by parallel tasks in one job.
+
+    Left out are files that a task can't open or whose types only Spark's own
+    reader can tell, such as timestamps of the oldest kind.
+    """
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for path in batch["path"]:
+                try:
+                    store, inner = fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
+                    with store.open_input_file(inner) as source:
+                        footer = pq.ParquetFile(source)
+                        columns = [footer.schema.column(i) for i in range(len(footer.schema))]
+                        schema = from_arrow_schema(footer.schema_arrow, prefer_timestamp_ntz=True)
+                except Exception:
+                    continue
+                plain = all(c.physical_type != "INT96" for c in columns) and not any(isinstance(f.dataType, T.NullType) for f in schema)
+                if plain:
+                    found.append((path, schema.json()))
+            yield pd.DataFrame(found, columns=["path", "schema"])
+
+    listed = spark.createDataFrame([(p,) for p in paths], "path string").repartition(max(1, len(paths) // FOOTERS_PER_TASK))
+    rows = listed.mapInPandas(read, "path string, schema string").collect()
+    return {r.path: T.StructType.fromJson(json.loads(r.schema)) for r in rows}
+
+
 def _unreadable(exc: Exception) -> str:
     return f"unreadable: {type(exc).__name__}: {exc}"
 
@@ -110,9 +148,10 @@ def read_parquet_files(spark: SparkSession, paths: dict[str, str]) -> FileRows:
     """
     out = FileRows(None)
     groups: dict[str, tuple[T.StructType, list[str]]] = {}
+    known = file_schemas(spark, list(paths.values())) if len(paths) > 1 else {}
     for name, path in sorted(paths.items()):
         try:
-            schema = spark.read.parquet(path).schema
+            schema = known.get(path) or spark.read.parquet(path).schema
         except Exception as exc:
             out.failures[name] = _unreadable(exc)
             continue

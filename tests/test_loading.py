@@ -13,7 +13,7 @@ from meterflow.jobs import TripTables
 from meterflow.plans.load import load_new_files, pending_names, write_log, ensure_log
 from meterflow.schema import FILE_COLUMNS, RAW_NAMES
 from meterflow.sources.landing import missing_months
-from meterflow.sources.landing_area import DirectoryLanding
+from meterflow.sources.landing_area import DirectoryLanding, file_schemas
 from meterflow.sources.tables import Warehouse, append_raw, ensure_raw_table
 from tests.conftest import normalize
 
@@ -137,3 +137,11 @@ def test_interrupted_load_resumes(spark, data_root):
     before = spark.table(raw).count()
     assert {r.status for r in load_new_files(spark, landing, raw, log).collect()} <= {"empty"}
     assert spark.table(raw).count() == before
+
+
+def test_schemas_are_read_by_tasks_as_spark_reads_them(spark, landing_dir):
+    paths = [r.object_name for r in DirectoryLanding(spark, landing_dir).objects().collect() if r.object_name.endswith(".parquet")]
+    found = file_schemas(spark, paths)
+    assert len(found) >= 2
+    for path, schema in found.items():
+        assert schema.simpleString() == spark.read.parquet(path).schema.simpleString()
