@@ -10,7 +10,8 @@ A store is a folder of three kinds of files:
                      shard, the first row in it and the number of rows
 
 A lookup hashes the key to its bucket and slot, compares the fingerprint and
-reads the ids at the stored place; no key is searched for. Documents lie in
+seeks to the ids at the stored place; no key is searched for, and the time for
+one doesn't grow with the store, as an index bucket has a bounded size. Documents lie in
 ascending key order over all shards.
 
 Null texts are stored as empty documents (the end id alone). Rows that share
@@ -26,6 +27,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import IO
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +41,8 @@ from meterflow.llm.word_tokens import word_ids
 
 #: Keys in one index bucket at most, on average: about 24 MB in a task.
 BUCKET_KEYS = 1_000_000
+#: A shard is read by seeking to each document asked for if it holds this many times as many, else from end to end.
+SEEK_FROM = 20
 #: Ids that a reader holds at once.
 _READ_IDS = 1 << 20
 _PRINT_SEED = 77
@@ -209,27 +213,57 @@ def _finder(store: TokenStore):
     return find
 
 
+def seek_documents(offsets: IO[bytes], ids: IO[bytes], id_bytes: int, row: int, n_rows: int) -> Iterator[tuple[int, int, int]]:
+    """First id position, length and checksum of the documents in ``n_rows`` rows from ``row``.
+
+    Only their own offsets and ids are read, however large the shard is.
+    """
+    offsets.seek(8 * row)
+    bounds = np.frombuffer(offsets.read(8 * (n_rows + 1)), "<i8").tolist()
+    ids.seek(bounds[0] * id_bytes)
+    for start, end in zip(bounds, bounds[1:], strict=False):
+        crc, left = 0, end - start
+        while left:
+            block = np.frombuffer(ids.read(min(left, _READ_IDS) * id_bytes), f"<u{id_bytes}")
+            crc, left = zlib.crc32(block.astype("<u4").tobytes(), crc), left - len(block)
+        yield start, end - start, crc
+
+
 def _reader(store: TokenStore):
     kind = f"<u{store.id_bytes}"
 
+    def seek(stem: str, base: int, rows: pa.Table) -> list[tuple[int, int, int, int]]:
+        files, inner = file_system(f"{store.folder}/{stem}")
+        with files.open_input_file(f"{inner}.offsets") as offsets, files.open_input_file(f"{inner}.ids") as ids:
+            return [
+                (r["doc_id"], base + start, n, crc)
+                for r in rows.to_pylist() for start, n, crc in seek_documents(offsets, ids, store.id_bytes, r["row"], r["n_rows"])
+            ]
+
+    def read_through(stem: str, base: int, rows: pa.Table) -> list[tuple[int, int, int, int]]:
+        offsets = np.frombuffer(read_file(f"{store.folder}/{stem}.offsets"), "<i8")
+        files, inner = file_system(f"{store.folder}/{stem}.ids")
+        out = []
+        with files.open_input_stream(inner, buffer_size=1 << 20) as source:
+            at = 0
+            for key, row, n in zip(rows["doc_id"].to_pylist(), rows["row"].to_pylist(), rows["n_rows"].to_pylist(), strict=True):
+                for i in range(row, row + n):
+                    start, end = int(offsets[i]), int(offsets[i + 1])
+                    while at < start:  # documents that nobody asked for
+                        at += len(source.read(min(start - at, _READ_IDS) * store.id_bytes)) // store.id_bytes
+                    crc = 0
+                    while at < end:
+                        ids = np.frombuffer(source.read(min(end - at, _READ_IDS) * store.id_bytes), kind)
+                        crc, at = zlib.crc32(ids.astype("<u4").tobytes(), crc), at + len(ids)
+                    out.append((key, base + start, end - start, crc))
+        return out
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, rows in _by_number(batches, "shard"):
             stem, base = store.shards[shard]
-            offsets = np.frombuffer(read_file(f"{store.folder}/{stem}.offsets"), "<i8")
-            files, inner = file_system(f"{store.folder}/{stem}.ids")
-            out = []
-            with files.open_input_stream(inner, buffer_size=1 << 20) as source:
-                at = 0
-                for key, row, n in zip(rows["doc_id"].to_pylist(), rows["row"].to_pylist(), rows["n_rows"].to_pylist(), strict=True):
-                    for i in range(row, row + n):
-                        start, end = int(offsets[i]), int(offsets[i + 1])
-                        while at < start:  # documents that nobody asked for
-                            at += len(source.read(min(start - at, _READ_IDS) * store.id_bytes)) // store.id_bytes
-                        crc = 0
-                        while at < end:
-                            ids = np.frombuffer(source.read(min(end - at, _READ_IDS) * store.id_bytes), kind)
-                            crc, at = zlib.crc32(ids.astype("<u4").tobytes(), crc), at + len(ids)
-                        out.append((key, base + start, end - start, crc))
+            files, inner = file_system(f"{store.folder}/{stem}.offsets")
+            few = len(rows) * SEEK_FROM * 8 < files.get_file_info(inner).size
+            out = (seek if few else read_through)(stem, base, rows)
             for i in range(0, len(out), 50_000):
                 columns = zip(*out[i : i + 50_000], strict=True)
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["doc_id", "start", "n_tokens", "ids_crc32"])

@@ -1,3 +1,4 @@
+import io
 import os
 import random
 import zlib
@@ -10,7 +11,7 @@ from tokenizers import Tokenizer
 
 from meterflow.llm import word_tokens
 from meterflow.llm.perfect_hash import PerfectHash
-from meterflow.llm.token_store import write_token_store
+from meterflow.llm.token_store import seek_documents, write_token_store
 from tests.llm.rows import DOCUMENTS, ODD_TEXTS, documents
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -69,3 +70,32 @@ def test_empty_store(spark, keys):
     empty = spark.createDataFrame([], DOCUMENTS)
     asked = spark.range(keys).withColumnRenamed("id", "doc_id")
     assert write_token_store(empty, FILE, END).lookup(asked).count() == 0
+
+
+class Counted(io.BytesIO):
+    """Counts the bytes that are read from it."""
+
+    count = 0
+
+    def read(self, size=-1):
+        data = super().read(size)
+        self.count += len(data)
+        return data
+
+
+@pytest.mark.parametrize("n_docs", [10, 10_000])
+def test_a_lookup_reads_its_own_documents_only(n_docs):
+    docs = [np.arange(i % 7 + 1, dtype="<u2") for i in range(n_docs)]
+    starts = np.cumsum([0, *map(len, docs)])
+    offsets, ids = Counted(starts.astype("<i8").tobytes()), Counted(np.concatenate(docs).tobytes())
+    found = list(seek_documents(offsets, ids, 2, n_docs - 3, 2))
+    assert found == [(starts[i], len(docs[i]), zlib.crc32(docs[i].astype("<u4").tobytes())) for i in (n_docs - 3, n_docs - 2)]
+    assert offsets.count == 24 and ids.count == 2 * (len(docs[-3]) + len(docs[-2]))
+
+
+def test_few_keys_of_a_large_shard(spark):
+    docs = spark.createDataFrame([(i // 2, f"text {i} of the shard") for i in range(600)], "doc_id long, text string").coalesce(1)
+    store = write_token_store(docs, FILE, END)
+    every = {tuple(r) for r in store.lookup(docs.select("doc_id")).collect()}
+    few = [tuple(r) for r in store.lookup(spark.createDataFrame([(7,), (250,)], "doc_id long")).collect()]
+    assert len(every) == 600 and set(few) <= every and sorted(r[0] for r in few) == [7, 7, 250, 250]
