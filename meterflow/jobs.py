@@ -194,6 +194,11 @@ def forecast_hourly_demand(spark: SparkSession, root: str, start: dt.datetime, d
     return forecast.forecast_hourly_demand(enrich.with_pickup_borough(clean.clean_trips(t.raw_trips), t.taxi_zones), start, days)
 
 
+def peak_trips_under_way(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, the most trips under way at once and when that was first so, to size the fleet."""
+    return reports.peak_trips_under_way(clean.clean_trips(TripTables(spark, root).raw_trips))
+
+
 def tip_rate_by_borough(spark: SparkSession, root: str) -> DataFrame:
     t = TripTables(spark, root)
     return reports.tip_rate_by_borough(clean.clean_trips(t.raw_trips), t.taxi_zones)
@@ -298,6 +303,14 @@ def landing_files(spark: SparkSession, root: str) -> DataFrame:
     return landing.landing_files(TripTables(spark, root).landing_objects)
 
 
+def load_taxi_zones(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the stored zone lookup by one with a row for each zone id; rows not kept go to ``rejected_zones``."""
+    results = results_of(spark, root)
+    kept, rejected = enrich.unique_zones(TripTables(spark, root).taxi_zones)
+    new = {"unique_zones": results.write("unique_zones", kept), "rejected_zones": results.write("rejected_zones", rejected)}
+    return results.publish(new).table("unique_zones")
+
+
 def loaded_files(spark: SparkSession, root: str) -> DataFrame:
     return landing.loaded_files(TripTables(spark, root).raw_trips)
 

@@ -10,7 +10,9 @@ NULL ids keep their trip with a NULL borough.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import functools
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Row bound under which the zone lookup is broadcast to every task.
@@ -45,3 +47,16 @@ def with_route_boroughs(stg: DataFrame, zones: DataFrame) -> DataFrame:
     lookup = zone_boroughs(zones)
     out = _left_borough(stg, lookup, "pickup_location_id", "pickup_borough")
     return _left_borough(out, lookup, "dropoff_location_id", "dropoff_borough")
+
+
+def unique_zones(zones: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The zone lookup with one row for each LocationID, and the rows not kept.
+
+    Of a repeated id the row with the fewest missing values is kept, then the
+    first by its values, so the order of the rows doesn't matter. Rows are kept
+    whole and unchanged.
+    """
+    others = [c for c in zones.columns if c != "LocationID"]
+    missing = functools.reduce(lambda a, b: a + b, [F.col(c).isNull().cast("int") for c in others], F.lit(0))
+    numbered = zones.withColumn("__nth", F.row_number().over(Window.partitionBy("LocationID").orderBy(missing, *others)))
+    return numbered.where("__nth = 1").drop("__nth"), numbered.where("__nth > 1").drop("__nth")

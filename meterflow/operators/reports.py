@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions import measures as M
@@ -207,3 +207,28 @@ def tip_rate_by_borough(clean: DataFrame, zones: DataFrame) -> DataFrame:
     measures = [M.count("card_trips"), M.money_avg("avg_tip", "tip_amount"), M.money_avg("avg_fare", "fare_amount")]
     grouped = with_pickup_borough(card, zones).groupBy("pickup_borough").agg(*M.partial_aggs(measures))
     return grouped.select("pickup_borough", *M.finish(measures), M.rounded_ratio_pct_expr("avg_tip", "avg_fare").alias("tip_pct"))
+
+
+def peak_trips_under_way(clean: DataFrame) -> DataFrame:
+    """Per day, the most trips under way at one moment and the earliest such moment.
+
+    A trip is under way from its pickup until just before its dropoff, also
+    past midnight. Trips that end before they begin, or last over 24 hours,
+    and trips without a time are left out. Starts and ends are first added up
+    by moment, so a day's share of the work is bounded by its seconds.
+    """
+    start, end = F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")
+    trips = clean.where((end > start) & (end <= start + F.expr("INTERVAL 24 HOURS")))
+    midnight = F.date_add(F.to_date(start), 1).cast("timestamp_ntz")
+
+    def change(at: Column, n: int, when: Column | None = None) -> Column:
+        found = F.struct(at.alias("at"), F.lit(n).alias("change"))
+        return found if when is None else F.when(when, found)
+
+    # a trip over midnight begins anew there, and its first day simply ends
+    changes = F.array(change(start, 1), change(end, -1, end != midnight), change(midnight, 1, end > midnight))
+    moments = trips.select(F.explode(changes).alias("c")).where("c is not null").groupBy("c.at").agg(F.sum("c.change").alias("change"))
+    day = Window.partitionBy("trip_date")
+    running = moments.withColumn("trip_date", F.to_date("at")).withColumn("trips", F.sum("change").over(day.orderBy("at")))
+    peaks = running.withColumn("peak", F.max("trips").over(day)).where("trips = peak and peak > 0")
+    return peaks.groupBy("trip_date").agg(F.max("peak").alias("peak_trips"), F.min("at").alias("peak_start"))
