@@ -108,7 +108,10 @@ RULES = {
 }
 
 #: Every known sentence has one of these words, so texts without them need no further look.
-ANCHORS = r"(?i)licen[cs]|permission|redistribut|warrant|rights reserved|waived\W+all\W+copyright|(?:released|distributed|available|published)\W+under|subject\W+to\W+the\W+terms"
+ANCHORS = (
+    r"(?i)licen[cs]|permission|redistribut|warrant|rights reserved|waived\W+all\W+copyright|misrepresented|acknowledge?ment"
+    r"|source\W+distribution|includes\W+software|public\W+domain|compiled\W+binary|(?:released|distributed|available|published)\W+under|subject\W+to\W+the\W+terms"
+)
 
 #: The point of "v. 2.0" and the semicolons of ";; comments" end no sentence.
 _SENTENCE_END = r"(?:(?<=[.:!?])(?<!\b[vV]\.)|(?<=[^\s;];))\s+|(?<=:)\s*\d\.\s+"
