@@ -24,9 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions.rules import ml_window
-from meterflow.operators import audits, clean, drift, enrich, explain, forecast, model, ranges, reports
+from meterflow.operators import audits, clean, drift, enrich, explain, forecast, model, quotes, ranges, reports
 from meterflow.plans import refresh
-from meterflow.schema import PREDICTION
+from meterflow.schema import LABEL, PREDICTION
 from meterflow.sources import conform, landing
 from meterflow.sources.landing_area import TableLanding
 from meterflow.sources.results import MODEL, VIEW, Layer, Results, Snapshot, Stored
@@ -34,6 +34,7 @@ from meterflow.sources.tables import checkpoint_root
 
 
 TRIP_TOTAL_MODEL = "trip_total_model"
+QUOTE_FACTORS = "quote_factors"
 
 log = logging.getLogger("meterflow")
 
@@ -404,6 +405,31 @@ def predict_trip_total_ranges(spark: SparkSession, root: str, as_of: dt.date | s
     return ranges.predict_ranges(fitted, misses, trips)
 
 
+def fit_quotes(spark: SparkSession, root: str, before: dt.datetime, as_of: dt.date | str | None = None) -> DataFrame:
+    """Learn quotes from the ML rows picked up before ``before`` and store them with the results of ``root``.
+
+    The trip-total model stays as it is.
+    """
+    results = results_of(spark, root)
+    past = _ml_rows(spark, root, as_of).where(F.col("tpep_pickup_datetime") < F.lit(before).cast("timestamp_ntz"))
+    fitted, stored = spark.createDataFrame([], quotes.FACTOR_SCHEMA), None
+    for name in quotes.FACTORS:
+        layer = results.write(QUOTE_FACTORS, quotes.fit_factor(past, fitted, name))
+        stored = layer if stored is None else stored.with_layer(layer)
+        fitted = Snapshot(spark, 0, {QUOTE_FACTORS: stored}).table(QUOTE_FACTORS)
+    return results.publish({QUOTE_FACTORS: stored}).table(QUOTE_FACTORS)
+
+
+def quote_trip_totals(spark: SparkSession, root: str, start: dt.datetime, as_of: dt.date | str | None = None) -> DataFrame:
+    """Quote the ML rows picked up from ``start`` on as if they had yet to begin, beside the totals later charged.
+
+    Quotes are learned from earlier trips and stored.
+    """
+    factors = fit_quotes(spark, root, start, as_of)
+    later = _ml_rows(spark, root, as_of).where(F.col("tpep_pickup_datetime") >= F.lit(start).cast("timestamp_ntz"))
+    return quotes.quote(factors, later.select(*quotes.KNOWN, LABEL))
+
+
 def prediction_errors(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
     fitted, _ = stored_model(spark, root, as_of)
     return model.prediction_errors(fitted, _ml_rows(spark, root, as_of), 100)

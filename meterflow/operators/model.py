@@ -30,7 +30,7 @@ from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.operators.enrich import with_pickup_borough
@@ -176,33 +176,45 @@ def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- storage
 
+_VERSION_SCHEMA = "version string, path string, saved_at timestamp_ntz, training_rows long"
+
+
 def _version_log(model_dir: str) -> str:
     return f"{model_dir.rstrip('/')}/_versions"
 
 
-def save_model(spark: SparkSession, model: PipelineModel, model_dir: str) -> str:
+def save_model(spark: SparkSession, model: PipelineModel, model_dir: str, training_rows: int | None = None) -> str:
     """Save ``model`` as a new version under ``model_dir``; it becomes the
-    stored model. Returns the version's path."""
+    stored model. ``training_rows`` notes how many rows there were to learn
+    from. Returns the version's path."""
     stamp = dt.datetime.now()
     version = f"{stamp:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     path = f"{model_dir.rstrip('/')}/v={version}"
     model.write().save(path)
-    spark.createDataFrame([(version, path, stamp)], "version string, path string, saved_at timestamp_ntz").coalesce(
-        1
-    ).write.mode("append").parquet(_version_log(model_dir))
+    spark.createDataFrame([(version, path, stamp, training_rows)], _VERSION_SCHEMA).coalesce(1).write.mode("append").parquet(_version_log(model_dir))
     return path
 
 
-def latest_model_path(spark: SparkSession, model_dir: str) -> str | None:
-    """Path of the newest saved version, or None if none was saved."""
+def _latest_version(spark: SparkSession, model_dir: str) -> Row | None:
     try:
-        log = spark.read.parquet(_version_log(model_dir))
+        log = spark.read.schema(_VERSION_SCHEMA).parquet(_version_log(model_dir))
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
-    row = log.orderBy(F.desc("saved_at"), F.desc("version")).select("path").first()
-    return None if row is None else row[0]
+    return log.orderBy(F.desc("saved_at"), F.desc("version")).first()
+
+
+def latest_model_path(spark: SparkSession, model_dir: str) -> str | None:
+    """Path of the newest saved version, or None if none was saved."""
+    row = _latest_version(spark, model_dir)
+    return None if row is None else row.path
+
+
+def latest_training_rows(spark: SparkSession, model_dir: str) -> int | None:
+    """Rows that the newest saved version had to learn from, or None if that was not noted."""
+    row = _latest_version(spark, model_dir)
+    return None if row is None else row.training_rows
 
 
 def load_model(spark: SparkSession, model_dir: str) -> PipelineModel:
@@ -218,7 +230,7 @@ def train_model(spark: SparkSession, features: DataFrame, model_dir: str,
     """Fit on the training split of ``features`` and save as the stored model."""
     train, _ = split(features)
     model = fit(train, settings)
-    save_model(spark, model, model_dir)
+    save_model(spark, model, model_dir, features.count())
     return model
 
 
