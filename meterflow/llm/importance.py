@@ -49,19 +49,24 @@ _HELD = 1 << 20
 
 
 def ngram_buckets(text: str) -> Iterator[np.ndarray]:
-    """Buckets of all n-grams of ``text``, in blocks of bounded size."""
+    """Buckets of all n-grams of ``text``, in blocks of bounded size.
+
+    Each block begins with the last two tokens before it, so that n-grams
+    across its edge are found like any others.
+    """
     data, at = text.encode(), 0
+    seen = np.empty(0, np.uint64)
     while at < len(data):
         end = at + _BLOCK
         if end < len(data):  # cut a very long text at a blank
             end = data.find(b" ", end) + 1 or len(data)
-        tokens = _TOKEN.findall(data[at:end])
-        at = end
-        ids = np.fromiter(map(zlib.crc32, tokens), np.uint64, len(tokens))
-        same = np.flatnonzero(ids[1:] == ids[:-1]) + 1
-        ids[same] = _REPEATED
-        pairs = (ids[:-1] * np.uint64(0x9E3779B97F4A7C15) + ids[1:]) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(48)
-        yield np.concatenate([ids * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(48), pairs]).astype(np.int64)
+        found = _TOKEN.findall(data[at:end])
+        at, new, pair = end, len(seen), max(len(seen) - 1, 0)
+        tokens = np.concatenate([seen, np.fromiter(map(zlib.crc32, found), np.uint64, len(found))])
+        ids, seen = tokens.copy(), tokens[-2:]
+        ids[np.flatnonzero(tokens[1:] == tokens[:-1]) + 1] = _REPEATED
+        pairs = (ids[pair:-1] * np.uint64(0x9E3779B97F4A7C15) + ids[pair + 1 :]) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(48)
+        yield np.concatenate([ids[new:] * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(48), pairs]).astype(np.int64)
 
 
 @dataclass(frozen=True)
@@ -138,20 +143,38 @@ def gumbel(seed: int, *keys: str) -> Column:
     return -F.log(-F.log((bits + F.lit(0.5)) / F.lit(float(1 << 53))))
 
 
+def _weighed(docs: DataFrame, good: DataFrame, seed: int) -> DataFrame:
+    weighed = docs.withColumn("log_weight", fit(docs, good).log_weight(F.col("text")))
+    return weighed.withColumn("sampling_key", F.col("log_weight") + gumbel(seed, "doc_id"))
+
+
+def _is_drawn(keys: DataFrame, keep: int | None) -> Column:
+    """Whether a row's sampling key is among the ``keep`` largest of ``keys``."""
+    if keep is None:
+        keep = keys.where(F.col("log_weight") >= PASSAGE * math.log(GOOD_RATIO)).count()
+    least = kth_largest(keys, "sampling_key", min(keep, keys.where("sampling_key is not null").count()))
+    return F.col("sampling_key") >= F.lit(least if least is not None else float("inf"))
+
+
 def resample(docs: DataFrame, good: DataFrame, keep: int | None = None, seed: int = 42) -> DataFrame:
     """Draw ``keep`` documents in proportion to their importance weights.
 
     By default as many are kept as have n-grams that are on average at least
-    ``GOOD_RATIO`` times as likely in good text as in the raw corpus. Returns the columns of ``docs`` with ``log_weight`` and
-    ``sampling_key`` in place of any columns of these names. Null and empty
-    texts have no weight and are never drawn. Rows with equal keys (repeated
-    rows) at the cut are all kept.
+    ``GOOD_RATIO`` times as likely in good text as in the raw corpus. Where
+    good and bad text lie far apart, these are simply all good documents; ask
+    for fewer to have them drawn. Returns the columns of ``docs`` with
+    ``log_weight`` and ``sampling_key`` in place of any columns of these
+    names. Null and empty texts have no weight and are never drawn. Rows with
+    equal keys (repeated rows) at the cut are all kept.
     """
-    model = fit(docs, good)
-    weighed = docs.withColumn("log_weight", model.log_weight(F.col("text")))
-    weighed = weighed.withColumn("sampling_key", F.col("log_weight") + gumbel(seed, "doc_id"))
-    keys = written(weighed.select("log_weight", "sampling_key"), "sampling-keys")
-    if keep is None:
-        keep = keys.where(F.col("log_weight") >= PASSAGE * math.log(GOOD_RATIO)).count()
-    least = kth_largest(keys, "sampling_key", min(keep, keys.where("sampling_key is not null").count()))
-    return weighed.where(F.col("sampling_key") >= F.lit(least if least is not None else float("inf")))
+    weighed = _weighed(docs, good, seed)
+    return weighed.where(_is_drawn(written(weighed.select("log_weight", "sampling_key"), "sampling-keys"), keep))
+
+
+def draw(docs: DataFrame, good: DataFrame, keep: int | None = None, seed: int = 42) -> DataFrame:
+    """The documents that ``resample`` draws, without their texts: doc_id, log_weight, sampling_key.
+
+    Every text is weighed once only.
+    """
+    keys = written(_weighed(docs.select("doc_id", "text"), good, seed).select("doc_id", "log_weight", "sampling_key"), "sampling-keys")
+    return keys.where(_is_drawn(keys, keep))

@@ -48,8 +48,7 @@ def good_documents(labels: DataFrame) -> DataFrame:
 
 def select_quality_text(spark: SparkSession, root: str) -> DataFrame:
     """The documents that importance resampling keeps, with weight and sampling key."""
-    kept = importance.resample(_table(spark, root, "documents"), good_documents(_table(spark, root, "labels")))
-    return kept.select("doc_id", "log_weight", "sampling_key")
+    return importance.draw(_table(spark, root, "documents"), good_documents(_table(spark, root, "labels")))
 
 
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:

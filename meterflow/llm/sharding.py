@@ -20,13 +20,17 @@ UNITS_PER_SHARD = 1000
 
 
 def longest_first(sizes: dict[int, int], shards: int) -> dict[int, int]:
-    """The shard of each unit, given the units' sizes; ties go to the smaller unit and shard number."""
-    heap = [(0, shard) for shard in range(shards)]
+    """The shard of each unit, given the units' sizes.
+
+    Of equal units the smaller number comes first, and of equally loaded
+    shards the one with fewer units, then the smaller number.
+    """
+    heap = [(0, 0, shard) for shard in range(shards)]
     placed = {}
     for unit, size in sorted(sizes.items(), key=lambda x: (-x[1], x[0])):
-        load, shard = heapq.heappop(heap)
+        load, units, shard = heapq.heappop(heap)
         placed[unit] = shard
-        heapq.heappush(heap, (load + size, shard))
+        heapq.heappush(heap, (load + size, units + 1, shard))
     return placed
 
 
@@ -37,13 +41,14 @@ def deal_to_shards(rows: DataFrame, shards: int, units_per_shard: int = UNITS_PE
     stay together, null being a group like any other. Slots follow doc_id
     within parts of a shard that are numbered apart, so no task sorts a whole
     shard. A single group larger than a shard's share makes its shard larger.
+    Groups without size are spread like the rest.
     """
     spark = rows.sparkSession
     bundles = shards * units_per_shard
     groups = rows.groupBy("group").agg(F.sum("size").alias("bytes"))
     total = rows.agg(F.sum("size")).first()[0] or 0
     key = F.xxhash64("group")
-    units = groups.select(F.when(F.col("bytes") * bundles >= total, key).otherwise(F.pmod(key, F.lit(bundles))).alias("unit"), "bytes")
+    units = groups.select(F.when((F.col("bytes") > 0) & (F.col("bytes") * bundles >= total), key).otherwise(F.pmod(key, F.lit(bundles))).alias("unit"), "bytes")
     sizes = {r.unit: r.bytes for r in units.groupBy("unit").agg(F.sum("bytes").alias("bytes")).collect()}
     placed = longest_first(sizes, shards)
     # a large group's hash names it; all other hashes are found by their bundle
