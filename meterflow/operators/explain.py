@@ -127,19 +127,25 @@ def make_contributions():
 
     def contributions(tables: list[dict], x):
         """Per-row contributions, shape (rows, features), for imputed features ``x``."""
-        phi = np_.zeros_like(x, dtype=float)
+        # Whole columns are compared, looked up and added to, so that memory is read in order.
+        columns = np_.ascontiguousarray(x.T)
+        phi = np_.zeros(columns.shape)
         for tree in tables:
-            goes_left = {n: x[:, f] <= t for n, (f, t) in tree["thresholds"].items()}
+            left = {n: columns[f] <= t for n, (f, t) in tree["thresholds"].items()}
+            right = {n: ~side for n, side in left.items()}
             for features, edges, table in tree["leaves"]:
                 agree = {}
                 for n, f, gl in edges:
-                    side = goes_left[n] if gl else ~goes_left[n]
+                    side = left[n] if gl else right[n]
                     agree[f] = side if f not in agree else (agree[f] & side)
-                idx = np_.zeros(x.shape[0], dtype=np_.int64)
+                pattern = np_.min_scalar_type(len(table) - 1)
+                idx = np_.zeros(columns.shape[1], dtype=pattern)
                 for k, f in enumerate(features.tolist()):
-                    idx |= agree[f].astype(np_.int64) << k
-                phi[:, features] += table[idx]
-        return phi
+                    idx |= agree[f].astype(pattern) << pattern.type(k)
+                rows = idx.astype(np_.intp)
+                for f, values in zip(features.tolist(), np_.ascontiguousarray(table.T)):
+                    phi[f] += values.take(rows, mode="clip")
+        return phi.T
 
     return contributions
 
