@@ -1,5 +1,6 @@
 """Exact rounding of sums, averages and shares against Python decimals."""
 
+import time
 from decimal import ROUND_HALF_EVEN, ROUND_HALF_UP, Decimal
 
 from hypothesis import given, settings
@@ -110,3 +111,28 @@ def test_huge_sums_take_the_decimal_path(spark):
     total = Decimal("6000000000000.51")
     assert out.s == float(total)
     assert out.a == float((total / 3).quantize(CENT, rounding=ROUND_HALF_UP))
+
+
+def test_rounding_to_six_decimals_at_ties_and_limits(spark):
+    values = [1.0000005, -1.0000005, 2.5e-7, 5e-7, -4.9999999e-7, 0.1 + 0.2, 35184372.088831, 35184372.0888325, -99999999999.5, 1e-300]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, x double")
+    found = df.select("i", M.whole_units("x").alias("hi"), M.micro_remainder("x").alias("lo"), M.has_money("x").alias("n")).orderBy("i").collect()
+    for row, v in zip(found, values):
+        micros = int(Decimal(str(v)).quantize(Decimal("0.000001"), rounding=ROUND_HALF_UP).scaleb(6))
+        assert (row.hi * 10**6 + row.lo, row.n) == (micros, True)
+        assert row.hi * row.lo >= 0
+
+
+def test_ordinary_amounts_are_summed_without_decimals(spark):
+    amounts = spark.range(0, 2_000_000, 1, 2).select((F.col("id") / 100).alias("x"))
+
+    def seconds(column):
+        runs = []
+        for _ in range(3):
+            begun = time.perf_counter()
+            amounts.agg(F.sum(column)).collect()
+            runs.append(time.perf_counter() - begun)
+        return min(runs)
+
+    by_decimal = F.col("x").try_cast(M.FAST_MONEY).cast("long")
+    assert seconds(M.whole_units("x")) < seconds(by_decimal) / 2
