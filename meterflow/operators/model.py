@@ -39,6 +39,8 @@ from meterflow.schema import FEATURES, LABEL, PREDICTION, RAW_NAMES
 IMPUTED_PREFIX = "__imputed_"
 #: Rows in one partition of a model's input: about 10 MB.
 PARTITION_ROWS = 100_000
+#: Once training rows fill this many partitions, these grow fourfold before there are more.
+ENOUGH_PARTITIONS = 24
 HOLDOUT_PERCENT = 20
 SPLIT_SEED = 20240601
 
@@ -121,12 +123,15 @@ def robust_weight(train: DataFrame, mads: float) -> Column:
 
 
 def spread_rows(rows: DataFrame) -> DataFrame:
-    """``rows`` in partitions of about ``PARTITION_ROWS``, the same on any cluster.
+    """``rows`` in partitions of ``PARTITION_ROWS`` to four times as many, the same on any cluster.
 
     Neither the number of partitions nor the order within them depends on
     cores or on how the input was split, so equal rows give equal models.
+    Each pass of the tree learner merges statistics of every partition, so
+    large tables are learned faster from fewer, larger ones.
     """
-    parts = max(1, math.ceil(rows.count() / PARTITION_ROWS))
+    filled = rows.count() / PARTITION_ROWS
+    parts = max(1, math.ceil(min(filled, max(ENOUGH_PARTITIONS, filled / 4))))
     return rows.repartition(parts, *rows.columns).sortWithinPartitions(*rows.columns)
 
 

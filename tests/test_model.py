@@ -44,6 +44,14 @@ def test_holdout_accuracy(spark, trained):
     assert m.mae <= m.rmse and m.explained_variance >= m.r2 - 1e-12
 
 
+def test_large_tables_are_learned_from_larger_partitions(spark, monkeypatch):
+    monkeypatch.setattr(model, "PARTITION_ROWS", 10)
+    for rows, partitions in ((0, 1), (95, 10), (240, 24), (900, 24), (1990, 50)):
+        spread = model.spread_rows(spark.range(rows))
+        assert spread.rdd.getNumPartitions() == partitions
+        assert sorted(r.id for r in spread.collect()) == list(range(rows))
+
+
 def test_split_is_stable_and_label_free(spark, trained):
     features, _, _ = trained
     a = model.split(features)[1].count()
