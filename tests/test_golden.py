@@ -175,3 +175,9 @@ def test_reupload_conflicts(raw):
     assert sorted(_rows(audits.reupload_conflicts(raw, landing))) == [
         ("yellow_tripdata_2024-10.parquet", 1, 1, True), ("yellow_tripdata_2024-11.parquet", 10, 3, False),
     ]
+
+
+def test_reupload_conflicts_spreads_rows_before_counting_them(raw, capsys):
+    audits.reupload_conflicts(raw, raw).explain()
+    plan = capsys.readouterr().out  # the first step comes last
+    assert plan.rfind("REBALANCE_PARTITIONS_BY_COL") > plan.rfind("HashAggregate")
